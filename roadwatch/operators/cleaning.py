@@ -126,3 +126,108 @@ def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
     }
     flagged = raw.select(RAW_FIELDS + ["batch_file", "received_at"]).withColumns(parsed)
     return flagged.filter(F.col("No_Id") | F.col("No_Type") | F.col("No_Timestamp"))
+
+
+# Reference SQL (DuckDB dialect) over the raw table ``violation_records``:
+# the same cleaning written as plain SQL, used to check the operators above.
+
+TRIMMED_RECORDS_SQL = """
+SELECT NULLIF(trim(Violation_ID, ' '), '') AS Violation_ID,
+       NULLIF(trim("Timestamp", ' '), '') AS Timestamp_Text,
+       NULLIF(trim(Location, ' '), '') AS Location,
+       NULLIF(trim(Violation_Type, ' '), '') AS Violation_Type,
+       NULLIF(trim(Vehicle_Type, ' '), '') AS Vehicle_Type,
+       NULLIF(trim(Severity, ' '), '') AS Severity_Text,
+       NULLIF(trim(Latitude, ' '), '') AS Latitude_Text,
+       NULLIF(trim(Longitude, ' '), '') AS Longitude_Text,
+       batch_file,
+       CAST(received_at AS TIMESTAMP) AS received_at
+FROM violation_records
+"""
+
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+    "( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}|[Tt][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[Zz])') "
+    "THEN try_strptime(substr({c}, 1, 10) || ' ' || substr({c}, 12, 8), '%Y-%m-%d %H:%M:%S') END"
+)
+INTEGER_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+COORDINATE_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST({c} AS DOUBLE) "
+    "WHEN regexp_full_match({c}, '[+-]?nan', 'i') THEN 'nan'::DOUBLE "
+    "WHEN regexp_full_match({c}, '[+]?inf(inity)?', 'i') THEN 'inf'::DOUBLE "
+    "WHEN regexp_full_match({c}, '-inf(inity)?', 'i') THEN '-inf'::DOUBLE END"
+)
+
+PARSED_RECORDS_SQL = f"""
+SELECT Violation_ID,
+       {EVENT_TIME_SQL.format(c='Timestamp_Text')} AS "Timestamp",
+       COALESCE(Location, 'Unknown') AS Location,
+       Violation_Type, Vehicle_Type,
+       {INTEGER_SQL.format(c='Severity_Text')} AS Severity,
+       {COORDINATE_SQL.format(c='Latitude_Text')} AS Latitude,
+       {COORDINATE_SQL.format(c='Longitude_Text')} AS Longitude,
+       batch_file, received_at
+FROM ({TRIMMED_RECORDS_SQL}) AS trimmed
+"""
+
+CLEAN_RECORDS_SQL = f"""
+SELECT * FROM ({PARSED_RECORDS_SQL}) AS parsed
+WHERE Violation_ID IS NOT NULL AND Violation_Type IS NOT NULL AND "Timestamp" IS NOT NULL
+"""
+
+CLEAN_COLUMNS_SQL = '''Violation_ID, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude'''
+
+GEOCODED_RECORDS_SQL = f"""
+SELECT * FROM ({CLEAN_RECORDS_SQL}) AS clean WHERE isfinite(Latitude) AND isfinite(Longitude)
+"""
+
+
+def with_clean(query: str) -> str:
+    """``query`` with the clean and geocoded rows available as ``clean`` and ``geo``."""
+    return f"WITH clean AS ({CLEAN_RECORDS_SQL}), geo AS (SELECT * FROM clean WHERE isfinite(Latitude) AND isfinite(Longitude)) {query}"
+
+
+NORMALIZE_BLANKS_SQL = f"""
+SELECT Violation_ID, Timestamp_Text AS "Timestamp", Location, Violation_Type, Vehicle_Type,
+       Severity_Text AS Severity, Latitude_Text AS Latitude, Longitude_Text AS Longitude
+FROM ({TRIMMED_RECORDS_SQL}) AS t
+"""
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT Timestamp_Text, {EVENT_TIME_SQL.format(c='Timestamp_Text')} AS "Timestamp" FROM ({TRIMMED_RECORDS_SQL}) AS t
+"""
+CAST_SEVERITY_SQL = f"""
+SELECT Severity_Text, {INTEGER_SQL.format(c='Severity_Text')} AS Severity FROM ({TRIMMED_RECORDS_SQL}) AS t
+"""
+CAST_COORDINATES_SQL = f"""
+SELECT Latitude_Text, Longitude_Text,
+       {COORDINATE_SQL.format(c='Latitude_Text')} AS Latitude,
+       {COORDINATE_SQL.format(c='Longitude_Text')} AS Longitude
+FROM ({TRIMMED_RECORDS_SQL}) AS t
+"""
+CLEAN_VIOLATIONS_SQL = with_clean(f"SELECT {CLEAN_COLUMNS_SQL} FROM clean")
+FILTER_GEOCODED_SQL = with_clean(f"SELECT {CLEAN_COLUMNS_SQL} FROM geo")
+
+_QUALITY_SQL = """
+count(*) AS Rows_Read,
+count(*) FILTER (WHERE kept) AS Rows_Kept,
+count(*) FILTER (WHERE NOT kept) AS Rows_Dropped,
+count(*) FILTER (WHERE kept AND isfinite(Latitude) AND isfinite(Longitude)) AS Rows_Geocoded
+"""
+_KEPT_SQL = f"""
+SELECT *, (Violation_ID IS NOT NULL AND Violation_Type IS NOT NULL AND "Timestamp" IS NOT NULL) AS kept
+FROM ({PARSED_RECORDS_SQL}) AS p
+"""
+QUALITY_REPORT_SQL = f"SELECT {_QUALITY_SQL} FROM ({_KEPT_SQL}) AS k"
+QUALITY_BY_BATCH_FILE_SQL = f"SELECT batch_file, {_QUALITY_SQL} FROM ({_KEPT_SQL}) AS k GROUP BY batch_file"
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT r.Violation_ID, r."Timestamp", r.Location, r.Violation_Type, r.Vehicle_Type, r.Severity,
+         r.Latitude, r.Longitude, r.batch_file, CAST(r.received_at AS TIMESTAMP) AS received_at,
+         NULLIF(trim(r.Violation_ID, ' '), '') IS NULL AS No_Id,
+         NULLIF(trim(r.Violation_Type, ' '), '') IS NULL AS No_Type,
+         ({EVENT_TIME_SQL.format(c="NULLIF(trim(r.Timestamp, ' '), '')")}) IS NULL AS No_Timestamp
+  FROM violation_records AS r
+) AS f WHERE No_Id OR No_Type OR No_Timestamp
+"""
+STREAM_CLEAN_VIOLATIONS_SQL = with_clean(f"SELECT {CLEAN_COLUMNS_SQL}, batch_file, received_at FROM clean")

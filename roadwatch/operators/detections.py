@@ -44,15 +44,24 @@ def distinct_vehicle_types(labelled: DataFrame) -> DataFrame:
     return labelled.select("image_id", "Vehicle_Type").distinct()
 
 
-def image_vehicle_types(detections: DataFrame) -> DataFrame:
-    """Per frame with a vehicle: the sorted distinct vehicle names and the vehicle-box count."""
+def image_vehicle_types_per_row(detections: DataFrame) -> DataFrame:
+    """Vehicle names and vehicle-box count of each frame row that shows a vehicle.
+
+    Computed on the row's own array, so it needs no shuffle; copies of a
+    frame give equal rows.
+    """
     vehicles = _vehicle_boxes(F.col("boxes"))
     per_frame = detections.select(
         "image_id",
         F.array_sort(F.array_distinct(F.transform(vehicles, lambda b: vehicle_name(b["class_id"])))).alias("Vehicle_Types"),
         F.size(vehicles).cast("bigint").alias("Vehicle_Boxes"),
     )
-    return per_frame.filter(F.col("Vehicle_Boxes") > 0).distinct()
+    return per_frame.filter(F.col("Vehicle_Boxes") > 0)
+
+
+def image_vehicle_types(detections: DataFrame) -> DataFrame:
+    """Per frame with a vehicle: the sorted distinct vehicle names and the vehicle-box count."""
+    return image_vehicle_types_per_row(detections).distinct()
 
 
 def frame_vehicle_types(detections: DataFrame) -> DataFrame:
@@ -83,3 +92,31 @@ def images_without_vehicles(detections: DataFrame) -> DataFrame:
     has_vehicle = F.coalesce(F.exists("boxes", lambda b: is_vehicle_class(b["class_id"])), F.lit(False))
     frames = detections.filter(~has_vehicle).select("image_id", "camera_id", reason.alias("Reason"))
     return frames.distinct()
+
+
+# Reference SQL (DuckDB dialect) over ``detections``.
+
+_FRAMES_SQL = "SELECT DISTINCT image_id, camera_id, boxes FROM detections"
+_BOXES_SQL = (
+    "SELECT image_id, camera_id, b.box_id AS box_id, b.class_id AS class_id FROM ("
+    "SELECT image_id, camera_id, unnest(boxes) AS b FROM (SELECT DISTINCT image_id, camera_id, boxes FROM detections) AS f) AS u"
+)
+_NAME_SQL = "CASE class_id WHEN 2 THEN 'Car' WHEN 3 THEN 'Motorcycle' WHEN 5 THEN 'Bus' WHEN 7 THEN 'Truck' END"
+_LABELLED_SQL = f"SELECT image_id, camera_id, box_id, class_id, {_NAME_SQL} AS Vehicle_Type FROM ({_BOXES_SQL}) AS x WHERE class_id IN (2, 3, 5, 7)"
+
+FLATTEN_DETECTIONS_SQL = f"SELECT image_id, box_id, class_id FROM ({_BOXES_SQL}) AS x"
+LABEL_VEHICLES_SQL = f"SELECT image_id, box_id, class_id, Vehicle_Type FROM ({_LABELLED_SQL}) AS x"
+DISTINCT_VEHICLE_TYPES_SQL = f"SELECT DISTINCT image_id, Vehicle_Type FROM ({_LABELLED_SQL}) AS x"
+DETECTED_VEHICLE_COUNTS_SQL = (
+    f"SELECT Vehicle_Type, count(*) AS Boxes, count(DISTINCT image_id) AS Frames FROM ({_LABELLED_SQL}) AS x GROUP BY 1"
+)
+CAMERA_VEHICLE_MIX_SQL = f"SELECT camera_id, Vehicle_Type, count(*) AS Boxes FROM ({_LABELLED_SQL}) AS x GROUP BY 1, 2"
+IMAGE_VEHICLE_TYPES_SQL = (
+    "SELECT image_id, list_sort(list_distinct(list(Vehicle_Type))) AS Vehicle_Types, count(*) AS Vehicle_Boxes "
+    f"FROM ({_LABELLED_SQL}) AS x GROUP BY 1"
+)
+IMAGES_WITHOUT_VEHICLES_SQL = (
+    "SELECT image_id, camera_id, CASE WHEN boxes IS NULL THEN 'failed' WHEN len(boxes) = 0 THEN 'empty' "
+    f"ELSE 'no_vehicle' END AS Reason FROM ({_FRAMES_SQL}) AS f "
+    "WHERE boxes IS NULL OR NOT list_bool_or([COALESCE(b.class_id IN (2, 3, 5, 7), false) FOR b IN boxes]) OR len(boxes) = 0"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import day_type, grid_key, hour_of_day, rounded_coordinate, three_hour_bucket, weekday_name
 from roadwatch.operators.cleaning import filter_geocoded
+from roadwatch.operators.cleaning import with_clean as _with_clean
 
 
 def with_hour(df: DataFrame) -> DataFrame:
@@ -48,3 +49,31 @@ def with_grid_cell(df: DataFrame, precision: int = 3) -> DataFrame:
 def grid_cells(clean: DataFrame, precision: int = 3) -> DataFrame:
     """Every geocoded clean row with its map grid cell."""
     return with_grid_cell(filter_geocoded(clean), precision)
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``.
+
+HOUR_SQL = 'CAST(hour("Timestamp") AS INTEGER)'
+WEEKDAY_SQL = "strftime(\"Timestamp\", '%a')"
+BUCKET_SQL = 'CAST(CAST(floor(hour("Timestamp") / 3) * 3 AS INTEGER) AS VARCHAR)'
+DAY_TYPE_SQL = "CASE WHEN isodow(\"Timestamp\") > 5 THEN 'Weekend' ELSE 'Weekday' END"
+ROUNDED_SQL = "CAST(round(TRY_CAST({c} AS DECIMAL(18,9)), {p}) AS DOUBLE)"
+
+
+def grid_key_sql(precision: int = 3) -> str:
+    """The grid key of Latitude and Longitude rounded to ``precision`` places."""
+    lat = ROUNDED_SQL.format(c="Latitude", p=precision)
+    lon = ROUNDED_SQL.format(c="Longitude", p=precision)
+    return f"CAST({lat} AS VARCHAR) || '_' || CAST({lon} AS VARCHAR)"
+
+
+TIME_FEATURES_SQL = _with_clean(
+    f"""SELECT Violation_ID, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude,
+       {HOUR_SQL} AS Violation_Hour, {WEEKDAY_SQL} AS Violation_DayOfWeek,
+       {BUCKET_SQL} AS Time_Window_3Hr, {DAY_TYPE_SQL} AS Day_Type FROM clean"""
+)
+GRID_CELLS_SQL = _with_clean(
+    f"""SELECT Violation_ID, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude,
+       {ROUNDED_SQL.format(c='Latitude', p=3)} AS Lat_Rounded, {ROUNDED_SQL.format(c='Longitude', p=3)} AS Long_Rounded,
+       {grid_key_sql(3)} AS Geo_Grid_Cell FROM geo"""
+)

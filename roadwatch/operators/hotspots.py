@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import grid_key, hour_of_day
 from roadwatch.operators.cleaning import filter_geocoded
+from roadwatch.operators.cleaning import with_clean as _with_clean
+from roadwatch.operators.features import HOUR_SQL, grid_key_sql
 from roadwatch.schema import COUNT
 
 SMALL_GRID = 10
@@ -132,3 +134,40 @@ def hotspot_hour_profile(
 def geocoded_grid_counts(clean: DataFrame, precision: int = 3) -> DataFrame:
     """Grid counts straight from the clean table."""
     return geo_grid_counts(filter_geocoded(clean), precision)
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``.
+
+
+
+def _grid_sql(precision: int = 3) -> str:
+    return f"SELECT {grid_key_sql(precision)} AS Geo_Grid_Cell, count(*) AS Total_Violations FROM geo GROUP BY 1"
+
+
+_STATS_SQL = """count(*) AS Grid_Cells,
+       COALESCE(avg(Total_Violations), 0) AS Mean_Violations,
+       COALESCE(stddev_samp(Total_Violations), 0) AS StdDev_Violations,
+       COALESCE(avg(Total_Violations), 0) + 3.0 * COALESCE(stddev_samp(Total_Violations), 0) AS Threshold"""
+
+GEO_GRID_COUNTS_SQL = _with_clean(_grid_sql())
+HOTSPOT_THRESHOLD_SQL = _with_clean(f"SELECT {_STATS_SQL} FROM ({_grid_sql()}) AS grid")
+SIGNIFICANT_HOTSPOTS_SQL = _with_clean(
+    f"SELECT g.Geo_Grid_Cell, g.Total_Violations FROM ({_grid_sql()}) AS g, "
+    f"(SELECT {_STATS_SQL} FROM ({_grid_sql()}) AS grid) AS s "
+    "WHERE s.Grid_Cells <= 10 OR g.Total_Violations >= s.Threshold"
+)
+HOTSPOTS_AT_PRECISION_SQL = _with_clean(
+    "SELECT g.Precision, g.Geo_Grid_Cell, g.Total_Violations FROM ("
+    + " UNION ALL ".join(f"SELECT {p} AS Precision, * FROM ({_grid_sql(p)}) AS g{p}" for p in PRECISIONS)
+    + ") AS g JOIN (SELECT Precision, count(*) AS Grid_Cells, "
+    "COALESCE(avg(Total_Violations), 0) + 3.0 * COALESCE(stddev_samp(Total_Violations), 0) AS Threshold FROM ("
+    + " UNION ALL ".join(f"SELECT {p} AS Precision, * FROM ({_grid_sql(p)}) AS h{p}" for p in PRECISIONS)
+    + ") AS a GROUP BY Precision) AS s USING (Precision) WHERE s.Grid_Cells <= 10 OR g.Total_Violations >= s.Threshold"
+)
+GRID_COUNTS_BY_TYPE_SQL = _with_clean(
+    f"SELECT {grid_key_sql(3)} AS Geo_Grid_Cell, Violation_Type, count(*) AS Total_Violations FROM geo GROUP BY 1, 2"
+)
+HOTSPOT_HOUR_PROFILE_SQL = _with_clean(
+    f"SELECT {grid_key_sql(3)} AS Geo_Grid_Cell, {HOUR_SQL} AS Violation_Hour, count(*) AS Total_Violations "
+    f"FROM geo WHERE {grid_key_sql(3)} IN (SELECT Geo_Grid_Cell FROM ({SIGNIFICANT_HOTSPOTS_SQL}) AS hs) GROUP BY 1, 2"
+)

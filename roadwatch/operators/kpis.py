@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import weekday_position
+from roadwatch.operators.summaries import (
+    DAYOFWEEK_COUNTS_SQL,
+    HOURLY_COUNTS_SQL,
+    LOCATION_COUNTS_SQL,
+    TOP_LOCATIONS_SQL,
+    TYPE_COUNTS_SQL,
+)
 from roadwatch.schema import COUNT
 
 
@@ -69,3 +76,31 @@ def dashboard_kpis(type_counts: DataFrame, top_locations: DataFrame) -> DataFram
         best("type").alias("Most_Common_Violation"),
         best("place").alias("Top_Location"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``.
+
+TOTAL_VIOLATIONS_SQL = f"SELECT CAST(sum(Total_Violations) AS BIGINT) AS Total_Violations FROM ({TYPE_COUNTS_SQL}) AS t"
+MOST_COMMON_VIOLATION_SQL = (
+    f"SELECT Violation_Type, Total_Violations FROM ({TYPE_COUNTS_SQL}) AS t "
+    "ORDER BY Total_Violations DESC, Violation_Type ASC LIMIT 1"
+)
+BUSIEST_LOCATION_SQL = (
+    f"SELECT Location, Total_Violations FROM ({TOP_LOCATIONS_SQL}) AS t ORDER BY Total_Violations DESC, Location ASC LIMIT 1"
+)
+WEEKDAY_COUNTS_ORDERED_SQL = (
+    "SELECT Violation_DayOfWeek, Total_Violations, "
+    "CAST(list_position(['Mon','Tue','Wed','Thu','Fri','Sat','Sun'], Violation_DayOfWeek) AS INTEGER) AS Day_Order "
+    f"FROM ({DAYOFWEEK_COUNTS_SQL}) AS d"
+)
+PEAK_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS Summary, max(Total_Violations) AS Peak_Count FROM ({sql}) AS s{i} HAVING count(*) > 0"
+    for i, (name, sql) in enumerate(
+        [("hourly", HOURLY_COUNTS_SQL), ("dayofweek", DAYOFWEEK_COUNTS_SQL), ("type", TYPE_COUNTS_SQL), ("location", LOCATION_COUNTS_SQL)]
+    )
+)
+DASHBOARD_KPIS_SQL = (
+    f"SELECT (SELECT CAST(sum(Total_Violations) AS BIGINT) FROM ({TYPE_COUNTS_SQL}) AS a) AS Total_Violations, "
+    f"(SELECT Violation_Type FROM ({TYPE_COUNTS_SQL}) AS b ORDER BY Total_Violations DESC, Violation_Type LIMIT 1) AS Most_Common_Violation, "
+    f"(SELECT Location FROM ({LOCATION_COUNTS_SQL}) AS c ORDER BY Total_Violations DESC, Location LIMIT 1) AS Top_Location"
+)

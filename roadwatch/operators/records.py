@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.operators.cleaning import CLEAN_COLUMNS_SQL, with_clean
 from roadwatch.schema import CLEAN_COLUMNS
 
 VERSION_ORDER = ["received_at", "batch_file"] + [c for c in CLEAN_COLUMNS if c != "Violation_ID"]
@@ -71,3 +72,30 @@ def late_arrival_report(clean_with_arrival: DataFrame) -> DataFrame:
         F.count_if(F.col("us") > F.lit(24 * 3600 * 1_000_000)).alias("Late_Rows"),
         F.floor(F.max("us") / F.lit(1_000_000)).cast("bigint").alias("Max_Lateness_Seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``.
+
+_VERSION_SQL = 'received_at, batch_file, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude'
+_NULLS_LOW_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _VERSION_SQL.split(", "))
+_NULLS_LOW_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in _VERSION_SQL.split(", "))
+
+UPSERT_CLEAN_VIOLATIONS_SQL = with_clean(
+    f"SELECT {CLEAN_COLUMNS_SQL}, received_at FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY {_NULLS_LOW_DESC}) AS rn FROM clean) AS r WHERE rn = 1"
+)
+FIRST_PER_ID_SQL = with_clean(
+    f"SELECT {CLEAN_COLUMNS_SQL}, received_at FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY {_NULLS_LOW_ASC}) AS rn FROM clean) AS r WHERE rn = 1"
+)
+DUPLICATE_VIOLATION_IDS_SQL = with_clean(
+    "SELECT Violation_ID, sum(n) AS Copies, count(*) AS Versions FROM ("
+    f"SELECT {CLEAN_COLUMNS_SQL}, count(*) AS n FROM clean GROUP BY ALL) AS v GROUP BY Violation_ID HAVING sum(n) >= 2"
+)
+LATE_ARRIVAL_REPORT_SQL = with_clean(
+    'SELECT CAST("Timestamp" AS DATE) AS Event_Date, count(*) AS Rows, '
+    'count(*) FILTER (WHERE received_at < "Timestamp") AS Early_Rows, '
+    "count(*) FILTER (WHERE received_at > \"Timestamp\" + INTERVAL 24 HOUR) AS Late_Rows, "
+    "CAST(floor(max(epoch_us(received_at) - epoch_us(\"Timestamp\")) / 1000000) AS BIGINT) AS Max_Lateness_Seconds "
+    "FROM clean GROUP BY 1"
+)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.operators.cleaning import with_clean
+from roadwatch.operators.summaries import LOCATION_COUNTS_SQL
 from roadwatch.schema import COUNT
 
 # Largest register, in rows, that is shipped whole to every task.
@@ -34,3 +36,15 @@ def unmatched_locations(location_counts: DataFrame, sites: DataFrame) -> DataFra
     """Location counts whose name matches no registered site, 'Unknown' included."""
     names = broadcast_if_small(sites.select("Location").distinct())
     return location_counts.join(names, "Location", "left_anti").select("Location", COUNT)
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records`` and ``sites``.
+
+SITES_WITHOUT_VIOLATIONS_SQL = with_clean(
+    "SELECT s.Location, s.district, s.site_kind FROM sites AS s WHERE NOT EXISTS "
+    "(SELECT 1 FROM clean AS c WHERE c.Location = s.Location)"
+)
+UNMATCHED_LOCATIONS_SQL = (
+    f"SELECT l.Location, l.Total_Violations FROM ({LOCATION_COUNTS_SQL}) AS l "
+    "WHERE NOT EXISTS (SELECT 1 FROM sites AS s WHERE s.Location = l.Location)"
+)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import day_type, hour_of_day, three_hour_bucket, weekday_name
+from roadwatch.operators.cleaning import with_clean as _with_clean
+from roadwatch.operators.features import BUCKET_SQL, DAY_TYPE_SQL, HOUR_SQL, WEEKDAY_SQL
 from roadwatch.schema import COUNT, THREE_HOUR_BUCKETS
 
 CROSSTAB_KEY = "Violation_Type_Time_Window_3Hr"
@@ -102,3 +104,40 @@ def vehicle_type_counts(clean: DataFrame) -> DataFrame:
 def severity_counts(clean: DataFrame) -> DataFrame:
     """Count per severity value; unreadable severities form one null row."""
     return _count(clean, "Severity")
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``.
+
+
+
+def _count_sql(key_exprs: str, group: str, source: str = "clean") -> str:
+    return _with_clean(f"SELECT {key_exprs}, count(*) AS Total_Violations FROM {source} GROUP BY {group}")
+
+
+HOURLY_COUNTS_SQL = _count_sql(f"{HOUR_SQL} AS Violation_Hour", "1")
+DAYOFWEEK_COUNTS_SQL = _count_sql(f"{WEEKDAY_SQL} AS Violation_DayOfWeek", "1")
+TYPE_COUNTS_SQL = _count_sql("Violation_Type", "1")
+LOCATION_COUNTS_SQL = _count_sql("Location", "1")
+TYPE_DAYTYPE_COUNTS_SQL = _count_sql(f"Violation_Type, {DAY_TYPE_SQL} AS Day_Type", "1, 2")
+LOCATION_HOUR_COUNTS_SQL = _count_sql(f"Location, {HOUR_SQL} AS Violation_Hour", "1, 2")
+TYPE_HOUR_COUNTS_SQL = _count_sql(f"Violation_Type, {HOUR_SQL} AS Violation_Hour", "1, 2")
+VEHICLE_TYPE_COUNTS_SQL = _count_sql("Vehicle_Type", "1")
+SEVERITY_COUNTS_SQL = _count_sql("Severity", "1")
+TOP_LOCATIONS_SQL = _with_clean(
+    "SELECT Location, count(*) AS Total_Violations FROM clean GROUP BY 1 "
+    "ORDER BY Total_Violations DESC, Location ASC LIMIT 10"
+)
+TYPE_3HR_CROSSTAB_SQL = _with_clean(
+    "SELECT Violation_Type AS Violation_Type_Time_Window_3Hr, "
+    + ", ".join(f"count(*) FILTER (WHERE {BUCKET_SQL} = '{b}') AS \"{b}\"" for b in THREE_HOUR_BUCKETS)
+    + " FROM clean GROUP BY 1"
+)
+STREAM_LOCATION_COUNTS_SQL = _with_clean(
+    "SELECT Location, Total_Violations, CAST(CASE WHEN rk <= 10 THEN rk END AS INTEGER) AS Top_Rank FROM ("
+    "SELECT Location, count(*) AS Total_Violations, "
+    "row_number() OVER (ORDER BY count(*) DESC, Location ASC) AS rk FROM clean GROUP BY Location) AS r"
+)
+HOURLY_WINDOWS_SQL = _with_clean(
+    "SELECT date_trunc('hour', \"Timestamp\") AS Window_Start, date_trunc('hour', \"Timestamp\") + INTERVAL 1 HOUR AS Window_End, "
+    "count(*) AS Total_Violations FROM clean GROUP BY 1, 2"
+)

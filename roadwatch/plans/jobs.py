@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import day_type, grid_key, hour_of_day, three_hour_bucket, weekday_name
 from roadwatch.operators import clustering, hotspots, kpis, summaries
-from roadwatch.operators.cleaning import has_coordinates, is_complete, parse_fields
+from roadwatch.operators.cleaning import has_coordinates, is_complete, parse_fields, with_clean
+from roadwatch.operators.features import DAY_TYPE_SQL, HOUR_SQL, WEEKDAY_SQL, grid_key_sql
+from roadwatch.operators.hotspots import SIGNIFICANT_HOTSPOTS_SQL
 from roadwatch.schema import CLEAN_COLUMNS, COUNT, RAW_FIELDS
 from roadwatch.sources import storage
 
@@ -205,3 +207,26 @@ def dashboard_kpis(spark: SparkSession, standard_dir: str, top_n: int = TOP_N) -
     types = storage.load_result_or_empty(spark, standard_dir, "type_counts")
     top = storage.load_result_or_empty(spark, standard_dir, storage.top_locations_name(top_n), "top_locations")
     return kpis.dashboard_kpis(types, top)
+
+
+# Reference SQL (DuckDB dialect) over ``violation_records``: the tables each
+# job writes and their sizes.
+
+STANDARD_ANALYSIS_SQL = with_clean(
+    f"SELECT 'hourly_counts' AS Table_Name, count(DISTINCT {HOUR_SQL}) AS Row_Count FROM clean "
+    f"UNION ALL SELECT 'dayofweek_counts', count(DISTINCT {WEEKDAY_SQL}) FROM clean "
+    "UNION ALL SELECT 'type_counts', count(DISTINCT Violation_Type) FROM clean "
+    f"UNION ALL SELECT 'top_{TOP_N}_locations', least({TOP_N}, count(DISTINCT Location)) FROM clean"
+)
+ADVANCED_ANALYSIS_SQL = with_clean(
+    "SELECT 'type_3hr_crosstab' AS Table_Name, count(DISTINCT Violation_Type) AS Row_Count FROM clean "
+    f"UNION ALL SELECT 'type_daytype_counts', count(DISTINCT (Violation_Type, {DAY_TYPE_SQL})) FROM clean "
+    f"UNION ALL SELECT 'geo_grid_counts', count(DISTINCT {grid_key_sql(PRECISION)}) FROM geo "
+    f"UNION ALL SELECT 'significant_hotspots', count(*) FROM ({SIGNIFICANT_HOTSPOTS_SQL}) AS h "
+    f"UNION ALL SELECT 'kmeans_cluster_density', CASE WHEN count(*) < {K} THEN 0 "
+    f"ELSE least({K}, count(DISTINCT (Latitude, Longitude))) END FROM geo"
+)
+RUN_FULL_ANALYSIS_SQL = (
+    with_clean(f"SELECT '{storage.CLEAN_TABLE}' AS Table_Name, count(*) AS Row_Count FROM clean")
+    + f" UNION ALL SELECT * FROM ({STANDARD_ANALYSIS_SQL}) AS s UNION ALL SELECT * FROM ({ADVANCED_ANALYSIS_SQL}) AS a"
+)

@@ -57,3 +57,31 @@ RESULT_SCHEMAS = {
 }
 
 LANDING_ROW_COLUMNS = ["file_name"] + RAW_FIELDS
+
+# The raw feed table: the eight fields plus its delivery columns.
+FEED_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields
+    + [T.StructField("batch_file", T.StringType(), True), T.StructField("received_at", T.TimestampType(), True)]
+)
+
+BOX_SCHEMA = T.StructType(
+    [
+        T.StructField("box_id", T.LongType(), True),
+        T.StructField("class_id", T.IntegerType(), True),
+        T.StructField("confidence", T.DoubleType(), True),
+        T.StructField("x_min", T.FloatType(), True),
+        T.StructField("y_min", T.FloatType(), True),
+        T.StructField("x_max", T.FloatType(), True),
+        T.StructField("y_max", T.FloatType(), True),
+    ]
+)
+
+DETECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("image_id", T.LongType(), True),
+        T.StructField("camera_id", T.StringType(), True),
+        T.StructField("captured_at", T.TimestampType(), True),
+        T.StructField("image_path", T.StringType(), True),
+        T.StructField("boxes", T.ArrayType(BOX_SCHEMA), True),
+    ]
+)

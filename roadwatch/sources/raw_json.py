@@ -96,3 +96,7 @@ def parse_landing_arrays(landing: DataFrame, keep: list[str] | None = None) -> t
     good = tagged.filter(F.col("Reason").isNull()).select("file_name", *extra, F.inline(_records(F.col("payload"))))
     bad = tagged.filter(F.col("Reason").isNotNull()).select("file_name", *extra, "Reason")
     return good, bad
+
+
+# Reference SQL (DuckDB dialect): the raw fields a JSON Lines export must read back as.
+EXPORT_RAW_JSON_SQL = "SELECT " + ", ".join(f'"{c}"' for c in RAW_FIELDS) + " FROM violation_records"
