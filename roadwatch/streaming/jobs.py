@@ -10,7 +10,8 @@ with the same checkpoint neither loses nor repeats a row:
 * running counts are stateful aggregations; after every micro-batch the
   complete current result replaces the published table, which a replayed
   batch simply writes again;
-* per-id first versions keep one flag per id in the state store.
+* per-id first versions are published per micro-batch, checked against the
+  ids published by earlier batches.
 
 ``available_now=True`` processes everything present and stops, which turns
 each query into an incremental batch job; with ``False`` it keeps running.
@@ -18,18 +19,17 @@ each query into an incremental batch job; with ``False`` it keeps running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.errors import AnalysisException
 
 from roadwatch.functions import grid_key, hour_of_day
 from roadwatch.operators import cleaning, detections, hotspots, summaries
-from roadwatch.operators.records import VERSION_ORDER
-from roadwatch.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, COUNT, DETECTIONS_SCHEMA, FEED_SCHEMA
+from roadwatch.operators.records import first_per_id
+from roadwatch.schema import CLEAN_COLUMNS, COUNT, DETECTIONS_SCHEMA, FEED_SCHEMA
 from roadwatch.sources.storage import result_path
 
 WATERMARK_DELAY = "6 hours"
@@ -206,58 +206,44 @@ def stream_hourly_windows_watermarked(
 
 
 FIRST_VERSION_COLUMNS = CLEAN_COLUMNS + ["received_at"]
-_COORDINATES = ["Latitude", "Longitude"]
-# Pandas cannot tell NaN from null, so coordinates cross the Python step as
-# text (exact for every double) and are ordered by a class flag: null lowest,
-# then numbers, then NaN, as Spark orders them.
-_PASSED_SCHEMA = ", ".join(
-    [
-        f"{f.name} {'string' if f.name in _COORDINATES else f.dataType.simpleString()}"
-        for f in CLEAN_SCHEMA.fields
-    ]
-    + ["received_at timestamp"]
-)
-
-
-def _coordinate_class(c: str):
-    return F.when(F.col(c).isNull(), 0).when(F.isnan(c), 2).otherwise(1)
 
 
 def stream_dedupe_ids(feed: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Passes each violation id on once: the first clean version to arrive.
 
-    Within a micro-batch the least version (arrival time, batch file, then
-    the clean columns, nulls lowest) wins; a flag per id in the state store
-    stops every later version. No state expires.
+    Each micro-batch keeps the least version of every id in it (arrival
+    time, batch file, then the clean columns, nulls lowest; a grouped min,
+    pre-combined per task), drops ids already passed on by earlier batches
+    (an anti join with the published ids), and writes the rest into its own
+    folder ``batch=<id>``. A batch replayed after a failure rewrites only
+    its own folder and ignores it when looking up earlier ids, so no id is
+    passed on twice. No id expires.
     """
-    order = []
-    for c in VERSION_ORDER:
-        order += [f"_{c}_class", c] if c in _COORDINATES else [c]
-    columns = list(FIRST_VERSION_COLUMNS)
-    texts = [f"_{c}_text" for c in _COORDINATES]
-
-    def first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so it is shipped to the Python workers by value.
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        first = first.drop(columns=_COORDINATES).rename(columns=dict(zip(texts, _COORDINATES)))
-        yield first[columns]
-
-    rows = cleaned(feed).select(
-        *CLEAN_COLUMNS,
-        "batch_file",
-        "received_at",
-        *[_coordinate_class(c).alias(f"_{c}_class") for c in _COORDINATES],
-        *[F.col(c).cast("string").alias(f"_{c}_text") for c in _COORDINATES],
-    )
-    firsts = rows.groupBy("Violation_ID").applyInPandasWithState(
-        first_version, _PASSED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    typed = firsts.withColumns({c: F.col(c).try_cast("double") for c in _COORDINATES})
-    return append_to_files(typed, f"{out}/first_versions", f"{out}/_checkpoints/first_versions", available_now)
+    table = f"{out}/first_versions"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_per_id(batch)
+        earlier = _published_ids(batch.sparkSession, table, batch_id)
+        if earlier is not None:
+            firsts = firsts.join(earlier, "Violation_ID", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    rows = cleaned(feed).select(CLEAN_COLUMNS + ["batch_file", "received_at"])
+    writer = rows.writeStream.option("checkpointLocation", f"{out}/_checkpoints/first_versions").foreachBatch(publish)
+    return _trigger(writer, available_now).start()
+
+
+def _published_ids(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
+    try:
+        published = spark.read.parquet(table)
+    except AnalysisException:
+        return None
+    return published.filter(F.col("batch") < before_batch).select("Violation_ID")
+
+
+def first_versions(spark: SparkSession, out: str) -> DataFrame:
+    """The ids passed on so far by :func:`stream_dedupe_ids`, with their first version."""
+    return spark.read.parquet(f"{out}/first_versions").select(FIRST_VERSION_COLUMNS)
 
 
 def stream_image_vehicle_types(frames: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:

@@ -67,7 +67,7 @@ def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> Dat
 def stream_dedupe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream-dedupe")
     jobs.await_all(jobs.stream_dedupe_ids(_feed(spark, data_dir), out))
-    return spark.read.parquet(f"{out}/first_versions")
+    return jobs.first_versions(spark, out)
 
 
 def stream_image_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
