@@ -83,8 +83,8 @@ def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def has_coordinates():
-    """True when both coordinates are present and finite."""
-    return is_finite(F.col("Latitude")) & is_finite(F.col("Longitude"))
+    """True when both coordinates are present and finite (never null)."""
+    return F.coalesce(is_finite(F.col("Latitude")) & is_finite(F.col("Longitude")), F.lit(False))
 
 
 def filter_geocoded(df: DataFrame) -> DataFrame:

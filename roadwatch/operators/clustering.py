@@ -34,10 +34,25 @@ def has_at_least(df: DataFrame, n: int) -> bool:
     return df.limit(n).count() >= n
 
 
+def spread_points(points: DataFrame) -> DataFrame:
+    """The points over at least the cluster's default parallelism.
+
+    Every k-means iteration is one pass over the cached points, so a
+    source read in fewer splits than there are cores (one large file)
+    would run all iterations in a few tasks; the two coordinate columns
+    are cheap to redistribute once. Sources that are already split widely
+    are left as they are.
+    """
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < parallelism:
+        return points.repartition(parallelism)
+    return points
+
+
 def fit_kmeans(geocoded: DataFrame, k: int = K, seed: int = SEED) -> KMeansModel:
     """Fits MLlib k-means on the two coordinate columns of geocoded rows."""
     points = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol=FEATURES).transform(
-        geocoded.select("Latitude", "Longitude")
+        spread_points(geocoded.select("Latitude", "Longitude"))
     )
     return KMeans(k=k, seed=seed, featuresCol=FEATURES).fit(points)
 
@@ -130,7 +145,7 @@ def kmeans_cost_by_k(clean: DataFrame, ks: Sequence[int] = range(2, 11), seed: i
     The coordinates are persisted once for all fits; the costs and cluster
     counts of every fit come from a single aggregation over the points.
     """
-    geocoded = filter_geocoded(clean).select("Latitude", "Longitude").persist(StorageLevel.MEMORY_AND_DISK)
+    geocoded = spread_points(filter_geocoded(clean).select("Latitude", "Longitude")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits = [(k, ordered_centres(fit_kmeans(geocoded, k, seed))) for k in ks if has_at_least(geocoded, k)]
     finally:

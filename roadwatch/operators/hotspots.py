@@ -59,12 +59,12 @@ def significant_hotspots(
 ) -> DataFrame:
     """Cells whose count reaches the threshold; all cells on a small grid.
 
-    Largest first, ties by cell.
+    Largest first, ties by cell. Both statistics come from one scalar
+    subquery over the same grid aggregate, so its shuffles are reused by
+    the main plan.
     """
-    stats = hotspot_threshold(grid, multiplier)
-    cells = stats.select("Grid_Cells").scalar()
-    threshold = stats.select("Threshold").scalar()
-    keep = (cells <= F.lit(small_grid)) | (F.col(COUNT) >= threshold)
+    stats = hotspot_threshold(grid, multiplier).select(F.struct("Grid_Cells", "Threshold")).scalar()
+    keep = (stats.getField("Grid_Cells") <= F.lit(small_grid)) | (F.col(COUNT) >= stats.getField("Threshold"))
     return grid.filter(keep).orderBy(F.desc(COUNT), F.asc("Geo_Grid_Cell"))
 
 
@@ -118,8 +118,9 @@ def hotspot_hour_profile(
     """Hour-of-day counts of each hotspot cell.
 
     Cell-by-hour counts are aggregated once; the grid and its hotspots are
-    derived from them, and the profile keeps the hotspot cells with a semi
-    join whose strategy adaptive execution picks from the measured size.
+    derived from them, and the profile keeps the hotspot cells with a join
+    after the aggregation, so every branch reuses the same shuffle; adaptive
+    execution picks the join strategy from the measured size.
     """
     pairs = geocoded.select(
         grid_key(F.col("Latitude"), F.col("Longitude"), precision).alias("Geo_Grid_Cell"),
@@ -128,7 +129,7 @@ def hotspot_hour_profile(
     by_hour = pairs.groupBy("Geo_Grid_Cell", "Violation_Hour").agg(F.count(F.lit(1)).alias(COUNT))
     grid = by_hour.groupBy("Geo_Grid_Cell").agg(F.sum(COUNT).alias(COUNT))
     hot = significant_hotspots(grid, multiplier, small_grid).select("Geo_Grid_Cell")
-    return by_hour.join(hot, "Geo_Grid_Cell", "left_semi")
+    return by_hour.join(hot, "Geo_Grid_Cell").select("Geo_Grid_Cell", "Violation_Hour", COUNT)
 
 
 def geocoded_grid_counts(clean: DataFrame, precision: int = 3) -> DataFrame:
