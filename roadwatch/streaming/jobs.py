@@ -223,7 +223,7 @@ def stream_dedupe_ids(feed: DataFrame, out: str, available_now: bool = True) ->
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_id(batch)
-        earlier = _published_ids(batch.sparkSession, table, batch_id)
+        earlier = _published_keys(batch.sparkSession, table, batch_id, "Violation_ID")
         if earlier is not None:
             firsts = firsts.join(earlier, "Violation_ID", "left_anti")
         firsts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -233,12 +233,13 @@ def stream_dedupe_ids(feed: DataFrame, out: str, available_now: bool = True) ->
     return _trigger(writer, available_now).start()
 
 
-def _published_ids(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
+def _published_keys(spark: SparkSession, table: str, before_batch: int, key: str) -> DataFrame | None:
+    """Keys written to ``table`` by the batches before ``before_batch``, if any."""
     try:
         published = spark.read.parquet(table)
     except AnalysisException:
         return None
-    return published.filter(F.col("batch") < before_batch).select("Violation_ID")
+    return published.filter(F.col("batch") < before_batch).select(key)
 
 
 def first_versions(spark: SparkSession, out: str) -> DataFrame:
@@ -247,9 +248,32 @@ def first_versions(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_image_vehicle_types(frames: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Vehicle types of each frame on arrival; a second copy of a frame is dropped."""
-    per_frame = detections.image_vehicle_types_per_row(frames).dropDuplicates(["image_id"])
-    return append_to_files(per_frame, f"{out}/image_vehicle_types", f"{out}/_checkpoints/image_vehicle_types", available_now)
+    """Vehicle types of each frame on arrival; a second copy of a frame is dropped.
+
+    Each micro-batch computes the per-frame values on the rows themselves,
+    removes copies within the batch with a pre-aggregated distinct (so the
+    copies of one frame never gather in one task), drops frames published
+    by earlier batches, and writes the rest into its own ``batch=<id>``
+    folder, which a replayed batch rewrites.
+    """
+    table = f"{out}/image_vehicle_types"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        per_frame = detections.image_vehicle_types(batch)
+        earlier = _published_keys(batch.sparkSession, table, batch_id, "image_id")
+        if earlier is not None:
+            per_frame = per_frame.join(earlier, "image_id", "left_anti")
+        per_frame.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = frames.select("image_id", "boxes").writeStream.option(
+        "checkpointLocation", f"{out}/_checkpoints/image_vehicle_types"
+    ).foreachBatch(publish)
+    return _trigger(writer, available_now).start()
+
+
+def frame_vehicle_types(spark: SparkSession, out: str) -> DataFrame:
+    """The frames published so far by :func:`stream_image_vehicle_types`."""
+    return spark.read.parquet(f"{out}/image_vehicle_types").select("image_id", "Vehicle_Types", "Vehicle_Boxes")
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

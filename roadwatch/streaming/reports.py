@@ -74,7 +74,7 @@ def stream_image_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
     out = work_dir(spark, "stream-frames")
     jobs.await_all(jobs.stream_image_vehicle_types(jobs.detections_stream(spark, data_dir), out))
-    return spark.read.parquet(f"{out}/image_vehicle_types")
+    return jobs.frame_vehicle_types(spark, out)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,10 +100,13 @@ def test_frames_stream_drops_second_copies(spark, tmp_dir):
     first = [(1, "CAM1", None, "/f/1", [box(10, 2)]), (2, "CAM1", None, "/f/2", [box(20, 0)])]
     land(spark, source, "detections_1.parquet", first, DETECTIONS_SCHEMA)
     land(spark, source, "detections_2.parquet", first[:1] + [(3, "CAM2", None, "/f/3", [box(30, 7), box(31, 7)])], DETECTIONS_SCHEMA)
-    jobs.await_all(jobs.stream_image_vehicle_types(jobs.detections_stream(spark, source, max_files_per_trigger=1), out))
-    got = sorted((r.image_id, tuple(r.Vehicle_Types), r.Vehicle_Boxes) for r in spark.read.parquet(f"{out}/image_vehicle_types").collect())
+    run = lambda: jobs.await_all(jobs.stream_image_vehicle_types(jobs.detections_stream(spark, source, max_files_per_trigger=1), out))
+    run()
+    land(spark, source, "detections_3.parquet", first, DETECTIONS_SCHEMA)
+    run()
+    got = sorted((r.image_id, tuple(r.Vehicle_Types), r.Vehicle_Boxes) for r in jobs.frame_vehicle_types(spark, out).collect())
     assert got == [(1, ("Car",), 1), (3, ("Truck",), 2)]
-    batch = spark.read.parquet(*glob.glob(os.path.join(source, "detections_*.parquet")))
+    batch = spark.read.parquet(*glob.glob(os.path.join(source, "detections_[12].parquet")))
     assert sorted((r.image_id, tuple(r.Vehicle_Types), r.Vehicle_Boxes) for r in detections.image_vehicle_types(batch).collect()) == got
 
 
