@@ -82,6 +82,25 @@ def camera_vehicle_mix(labelled_with_camera: DataFrame) -> DataFrame:
     return labelled_with_camera.groupBy("camera_id", "Vehicle_Type").agg(F.count(F.lit(1)).alias("Boxes"))
 
 
+def camera_hourly_frames(detections: DataFrame) -> DataFrame:
+    """Frames and vehicle boxes per camera and hour of capture (null hour without a clock).
+
+    Each frame row yields its own values; copies are removed with a
+    pre-aggregated distinct before counting, so a busy camera or a much
+    copied frame is combined per task.
+    """
+    vehicles = F.coalesce(F.size(_vehicle_boxes(F.col("boxes"))), F.lit(0))
+    per_frame = detections.select(
+        "image_id",
+        "camera_id",
+        F.hour("captured_at").alias("Capture_Hour"),
+        F.greatest(vehicles, F.lit(0)).cast("bigint").alias("n"),
+    ).distinct()
+    return per_frame.groupBy("camera_id", "Capture_Hour").agg(
+        F.count(F.lit(1)).alias("Frames"), F.sum("n").cast("bigint").alias("Vehicle_Boxes")
+    )
+
+
 def images_without_vehicles(detections: DataFrame) -> DataFrame:
     """Frames that yield no vehicle, with the reason: failed, empty or no_vehicle."""
     reason = (
@@ -120,3 +139,8 @@ IMAGES_WITHOUT_VEHICLES_SQL = (
     f"ELSE 'no_vehicle' END AS Reason FROM ({_FRAMES_SQL}) AS f "
     "WHERE boxes IS NULL OR NOT list_bool_or([COALESCE(b.class_id IN (2, 3, 5, 7), false) FOR b IN boxes]) OR len(boxes) = 0"
 )
+CAMERA_HOURLY_FRAMES_SQL = (
+    "SELECT camera_id, CAST(hour(CAST(captured_at AS TIMESTAMP)) AS INTEGER) AS Capture_Hour, count(*) AS Frames, "
+    "CAST(sum(n) AS BIGINT) AS Vehicle_Boxes FROM (SELECT DISTINCT image_id, camera_id, captured_at, "
+    "COALESCE(len(list_filter(boxes, lambda b: b.class_id IN (2, 3, 5, 7))), 0) AS n FROM detections) AS f GROUP BY 1, 2"
+)

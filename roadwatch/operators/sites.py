@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.operators.cleaning import with_clean
+from roadwatch.functions import parse_coordinate
+from roadwatch.operators.cleaning import COORDINATE_SQL, filter_geocoded, with_clean
 from roadwatch.operators.summaries import LOCATION_COUNTS_SQL
 from roadwatch.schema import COUNT
 
 # Largest register, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
+# Mean Earth radius in metres, for great-circle distances.
+EARTH_RADIUS_M = 6_371_000.0
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -38,6 +41,50 @@ def unmatched_locations(location_counts: DataFrame, sites: DataFrame) -> DataFra
     return location_counts.join(names, "Location", "left_anti").select("Location", COUNT)
 
 
+def district_counts(location_counts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Violations per district of the site register; unregistered places under a null district.
+
+    Works on the per-location counts, so the join sees one row per place
+    rather than every violation; the register side is broadcast only after
+    its size is checked.
+    """
+    register = broadcast_if_small(sites.select("Location", "district"))
+    joined = location_counts.join(register, "Location", "left")
+    return joined.groupBy("district").agg(
+        F.count("district").alias("Sites"), F.sum(COUNT).cast("bigint").alias(COUNT)
+    )
+
+
+def _haversine_m(lat1, lon1, lat2, lon2):
+    rad = F.lit(3.141592653589793 / 180.0)
+    dlat = (lat2 - lat1) * rad / 2
+    dlon = (lon2 - lon1) * rad / 2
+    a = F.sin(dlat) * F.sin(dlat) + F.cos(lat1 * rad) * F.cos(lat2 * rad) * F.sin(dlon) * F.sin(dlon)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
+
+
+def site_coordinate_drift(clean: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per surveyed site with geocoded violations: how far their mean point lies from the survey.
+
+    Geocoded rows are reduced to one mean point per location before the
+    join with the register; the distance is the great-circle distance in
+    metres.
+    """
+    points = filter_geocoded(clean).groupBy("Location").agg(
+        F.count(F.lit(1)).alias("Violations"),
+        F.avg("Latitude").alias("Mean_Latitude"),
+        F.avg("Longitude").alias("Mean_Longitude"),
+    )
+    surveyed = sites.select(
+        "Location",
+        parse_coordinate(F.btrim(F.col("Latitude"), F.lit(" "))).alias("Site_Latitude"),
+        parse_coordinate(F.btrim(F.col("Longitude"), F.lit(" "))).alias("Site_Longitude"),
+    ).filter(F.col("Site_Latitude").isNotNull() & F.col("Site_Longitude").isNotNull())
+    joined = points.join(broadcast_if_small(surveyed), "Location")
+    drift = _haversine_m(F.col("Site_Latitude"), F.col("Site_Longitude"), F.col("Mean_Latitude"), F.col("Mean_Longitude"))
+    return joined.withColumn("Drift_Metres", drift)
+
+
 # Reference SQL (DuckDB dialect) over ``violation_records`` and ``sites``.
 
 SITES_WITHOUT_VIOLATIONS_SQL = with_clean(
@@ -48,3 +95,19 @@ UNMATCHED_LOCATIONS_SQL = (
     f"SELECT l.Location, l.Total_Violations FROM ({LOCATION_COUNTS_SQL}) AS l "
     "WHERE NOT EXISTS (SELECT 1 FROM sites AS s WHERE s.Location = l.Location)"
 )
+_TRIMMED_LATITUDE = "trim(Latitude, ' ')"
+_TRIMMED_LONGITUDE = "trim(Longitude, ' ')"
+DISTRICT_COUNTS_SQL = (
+    f"SELECT s.district, count(s.district) AS Sites, CAST(sum(l.Total_Violations) AS BIGINT) AS Total_Violations "
+    f"FROM ({LOCATION_COUNTS_SQL}) AS l LEFT JOIN sites AS s ON s.Location = l.Location GROUP BY s.district"
+)
+SITE_COORDINATE_DRIFT_SQL = with_clean(
+    "SELECT p.Location, p.Violations, p.Mean_Latitude, p.Mean_Longitude, s.Site_Latitude, s.Site_Longitude, "
+    f"2 * {EARTH_RADIUS_M} * asin(sqrt(pow(sin(radians(p.Mean_Latitude - s.Site_Latitude) / 2), 2) + "
+    "cos(radians(s.Site_Latitude)) * cos(radians(p.Mean_Latitude)) * pow(sin(radians(p.Mean_Longitude - s.Site_Longitude) / 2), 2))) AS Drift_Metres "
+    "FROM (SELECT Location, count(*) AS Violations, avg(Latitude) AS Mean_Latitude, avg(Longitude) AS Mean_Longitude "
+    "FROM geo GROUP BY Location) AS p JOIN (SELECT Location, "
+    f"{COORDINATE_SQL.format(c=_TRIMMED_LATITUDE)} AS Site_Latitude, "
+    f"{COORDINATE_SQL.format(c=_TRIMMED_LONGITUDE)} AS Site_Longitude "
+    "FROM sites) AS s ON s.Location = p.Location WHERE s.Site_Latitude IS NOT NULL AND s.Site_Longitude IS NOT NULL"
+)

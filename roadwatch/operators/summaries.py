@@ -101,6 +101,11 @@ def vehicle_type_counts(clean: DataFrame) -> DataFrame:
     return _count(clean, "Vehicle_Type")
 
 
+def severity_by_type(clean: DataFrame) -> DataFrame:
+    """Count per violation type and severity; unreadable severities under null."""
+    return _count(clean, "Violation_Type", "Severity")
+
+
 def severity_counts(clean: DataFrame) -> DataFrame:
     """Count per severity value; unreadable severities form one null row."""
     return _count(clean, "Severity")
@@ -123,6 +128,7 @@ LOCATION_HOUR_COUNTS_SQL = _count_sql(f"Location, {HOUR_SQL} AS Violation_Hour",
 TYPE_HOUR_COUNTS_SQL = _count_sql(f"Violation_Type, {HOUR_SQL} AS Violation_Hour", "1, 2")
 VEHICLE_TYPE_COUNTS_SQL = _count_sql("Vehicle_Type", "1")
 SEVERITY_COUNTS_SQL = _count_sql("Severity", "1")
+SEVERITY_BY_TYPE_SQL = _count_sql("Violation_Type, Severity", "1, 2")
 TOP_LOCATIONS_SQL = _with_clean(
     "SELECT Location, count(*) AS Total_Violations FROM clean GROUP BY 1 "
     "ORDER BY Total_Violations DESC, Location ASC LIMIT 10"

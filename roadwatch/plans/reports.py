@@ -398,3 +398,22 @@ def advanced_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_full_analysis(spark, raw_records(spark, data_dir), work_dir(spark, "full"))
+
+
+# Further reports ------------------------------------------------------------------
+
+
+def severity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.severity_by_type(clean_records(spark, data_dir))
+
+
+def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites.district_counts(location_counts(spark, data_dir), read_input(spark, data_dir, "sites"))
+
+
+def site_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sites.site_coordinate_drift(clean_records(spark, data_dir), read_input(spark, data_dir, "sites"))
+
+
+def camera_hourly_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detections.camera_hourly_frames(_detections(spark, data_dir))

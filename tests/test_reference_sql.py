@@ -64,6 +64,10 @@ CASES = {
     "standard_analysis": (reports.standard_analysis, jobs.STANDARD_ANALYSIS_SQL),
     "advanced_analysis": (reports.advanced_analysis, jobs.ADVANCED_ANALYSIS_SQL),
     "run_full_analysis": (reports.run_full_analysis, jobs.RUN_FULL_ANALYSIS_SQL),
+    "severity_by_type": (reports.severity_by_type, summaries.SEVERITY_BY_TYPE_SQL),
+    "district_counts": (reports.district_counts, sites.DISTRICT_COUNTS_SQL),
+    "site_coordinate_drift": (reports.site_coordinate_drift, sites.SITE_COORDINATE_DRIFT_SQL),
+    "camera_hourly_frames": (reports.camera_hourly_frames, detections.CAMERA_HOURLY_FRAMES_SQL),
     "stream_hourly_counts": (stream_reports.stream_hourly_counts, summaries.HOURLY_COUNTS_SQL),
     "stream_type_counts": (stream_reports.stream_type_counts, summaries.TYPE_COUNTS_SQL),
     "stream_grid_counts": (stream_reports.stream_grid_counts, hotspots.GEO_GRID_COUNTS_SQL),
