@@ -50,11 +50,21 @@ def spread_points(points: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(geocoded: DataFrame, k: int = K, seed: int = SEED) -> KMeansModel:
-    """Fits MLlib k-means on the two coordinate columns of geocoded rows."""
+    """Fits MLlib k-means on the two coordinate columns of geocoded rows.
+
+    The assembled points are persisted for the fit: seeding, every
+    iteration and the training summary each pass over them, and without a
+    stored copy each pass would re-read and re-parse the source. A lost
+    copy is recomputed from its lineage.
+    """
     points = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol=FEATURES).transform(
         spread_points(geocoded.select("Latitude", "Longitude"))
     )
-    return KMeans(k=k, seed=seed, featuresCol=FEATURES).fit(points)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return KMeans(k=k, seed=seed, featuresCol=FEATURES).fit(points)
+    finally:
+        points.unpersist()
 
 
 def ordered_centres(model: KMeansModel) -> list[tuple[float, float]]:

@@ -294,12 +294,10 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the feed into an empty keyed table, then merges it again unchanged."""
-    base = work_dir(spark, "upsert")
-    raw = raw_records(spark, data_dir)
-    upsert.merge_into(raw, None, f"{base}/v1")
-    upsert.merge_into(raw, f"{base}/v1", f"{base}/v2")
-    return upsert.current_rows(spark, f"{base}/v2")
+    """Merges the whole feed into a new keyed table and returns its rows."""
+    table = f"{work_dir(spark, 'upsert')}/clean_by_id"
+    upsert.merge_into(raw_records(spark, data_dir), None, table)
+    return upsert.current_rows(spark, table)
 
 
 # Site register ------------------------------------------------------------------

@@ -96,3 +96,13 @@ def test_first_and_latest_versions(spark):
     assert all(latest[k] - first[k] == datetime.timedelta(hours=1) for k in first)
     dups = records.duplicate_violation_ids(cleaning.clean(feed(spark, rows + rows + later)))
     assert {(r.Copies, r.Versions) for r in dups.collect()} == {(3, 2)}
+
+
+def test_merging_the_same_input_again_changes_nothing(spark, tmp_dir):
+    rows = make_rows(40)
+    raw = feed(spark, rows + rows)
+    upsert.merge_into(raw, None, f"{tmp_dir}/v1")
+    upsert.merge_into(raw, f"{tmp_dir}/v1", f"{tmp_dir}/v2")
+    first = sorted(upsert.current_rows(spark, f"{tmp_dir}/v1").collect())
+    assert first == sorted(upsert.current_rows(spark, f"{tmp_dir}/v2").collect())
+    assert len(first) == 40
