@@ -178,11 +178,6 @@ WHERE Violation_ID IS NOT NULL AND Violation_Type IS NOT NULL AND "Timestamp" IS
 
 CLEAN_COLUMNS_SQL = '''Violation_ID, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude'''
 
-GEOCODED_RECORDS_SQL = f"""
-SELECT * FROM ({CLEAN_RECORDS_SQL}) AS clean WHERE isfinite(Latitude) AND isfinite(Longitude)
-"""
-
-
 def with_clean(query: str) -> str:
     """``query`` with the clean and geocoded rows available as ``clean`` and ``geo``."""
     return f"WITH clean AS ({CLEAN_RECORDS_SQL}), geo AS (SELECT * FROM clean WHERE isfinite(Latitude) AND isfinite(Longitude)) {query}"

@@ -64,11 +64,6 @@ def image_vehicle_types(detections: DataFrame) -> DataFrame:
     return image_vehicle_types_per_row(detections).distinct()
 
 
-def frame_vehicle_types(detections: DataFrame) -> DataFrame:
-    """distinct_vehicle_types computed per frame row, without exploding boxes."""
-    return image_vehicle_types(detections).select("image_id", F.explode("Vehicle_Types").alias("Vehicle_Type"))
-
-
 def detected_vehicle_counts(labelled: DataFrame) -> DataFrame:
     """Per vehicle type: its boxes and the distinct frames showing it."""
     per_frame = labelled.groupBy("Vehicle_Type", "image_id").agg(F.count(F.lit(1)).alias("n"))

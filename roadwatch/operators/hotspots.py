@@ -132,11 +132,6 @@ def hotspot_hour_profile(
     return by_hour.join(hot, "Geo_Grid_Cell").select("Geo_Grid_Cell", "Violation_Hour", COUNT)
 
 
-def geocoded_grid_counts(clean: DataFrame, precision: int = 3) -> DataFrame:
-    """Grid counts straight from the clean table."""
-    return geo_grid_counts(filter_geocoded(clean), precision)
-
-
 # Reference SQL (DuckDB dialect) over ``violation_records``.
 
 

@@ -40,12 +40,17 @@ def busiest_location(top_locations: DataFrame) -> DataFrame:
     return _first_by_count(top_locations, "Location")
 
 
+def peak_count(counts: DataFrame) -> DataFrame:
+    """One row: the largest Total_Violations of a summary; null when it is empty."""
+    return counts.agg(F.max(COUNT).alias("Peak_Count"))
+
+
 def peak_counts(hourly: DataFrame, dayofweek: DataFrame, types: DataFrame, locations: DataFrame) -> DataFrame:
     """The largest count of each summary that has rows."""
     parts = [("hourly", hourly), ("dayofweek", dayofweek), ("type", types), ("location", locations)]
     peaks = None
     for name, df in parts:
-        one = df.agg(F.max(COUNT).alias("Peak_Count")).select(F.lit(name).alias("Summary"), "Peak_Count")
+        one = peak_count(df).select(F.lit(name).alias("Summary"), "Peak_Count")
         peaks = one if peaks is None else peaks.unionByName(one)
     return peaks.filter(F.col("Peak_Count").isNotNull())
 
@@ -55,6 +60,9 @@ def weekday_counts_ordered(dayofweek_counts: DataFrame) -> DataFrame:
     return dayofweek_counts.withColumn("Day_Order", weekday_position(F.col("Violation_DayOfWeek"))).orderBy("Day_Order")
 
 
+order_weekdays = weekday_counts_ordered
+
+
 def dashboard_kpis(type_counts: DataFrame, top_locations: DataFrame) -> DataFrame:
     """One row: total violations, most common type and top location.
 

@@ -21,7 +21,9 @@ from roadwatch.operators.cleaning import has_coordinates, is_complete, parse_fie
 from roadwatch.operators.features import DAY_TYPE_SQL, HOUR_SQL, WEEKDAY_SQL, grid_key_sql
 from roadwatch.operators.hotspots import SIGNIFICANT_HOTSPOTS_SQL
 from roadwatch.schema import CLEAN_COLUMNS, COUNT, RAW_FIELDS
+from roadwatch.session import configure_session
 from roadwatch.sources import storage
+from roadwatch.sources.raw_json import read_raw_json
 
 TOP_N = 10
 K = 5
@@ -199,6 +201,25 @@ def run_full_analysis(
     return row_counts(spark, written).unionByName(standard).unionByName(advanced)
 
 
+def run_pipeline(
+    spark: SparkSession,
+    raw_path: str,
+    out_dir: str,
+    top_n: int = TOP_N,
+    k: int = K,
+    multiplier: float = MULTIPLIER,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The whole job from landed JSON files at ``raw_path``; one row per table written.
+
+    ``multi_line=True`` reads each file as one JSON array; JSON Lines input
+    (``multi_line=False``) can be split across tasks.
+    """
+    configure_session(spark)
+    raw = read_raw_json(spark, raw_path, multi_line).select(RAW_FIELDS)
+    return run_full_analysis(spark, raw, out_dir, top_n, k, multiplier)
+
+
 def dashboard_kpis(spark: SparkSession, standard_dir: str, top_n: int = TOP_N) -> DataFrame:
     """Headline figures from the stored type and top-location tables.
 

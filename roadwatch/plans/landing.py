@@ -18,38 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.schema import RAW_FIELDS
-from roadwatch.sources.raw_json import ARRAY_OF_RECORDS, classify_payload
+from roadwatch.sources.raw_json import parse_landing_arrays, split_tagged, tag_payloads
 
 LANDING_SCHEMA = "file_name string, received_at timestamp, payload string"
 ROW_COLUMNS = ["file_name", "received_at"] + RAW_FIELDS
 
 
 def _split(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    tagged = landing.select(
-        "file_name",
-        "received_at",
-        classify_payload().alias("Reason"),
-        F.from_json("payload", ARRAY_OF_RECORDS).alias("records"),
-    )
-    good = tagged.filter(F.col("Reason").isNull()).select("file_name", "received_at", F.inline("records"))
-    bad = tagged.filter(F.col("Reason").isNotNull()).select("file_name", "received_at", "Reason")
-    return good, bad
+    return parse_landing_arrays(landing, keep=["received_at"])
 
 
 def ingest_landing_files(landing: DataFrame, raw_store: str, quarantine: str) -> DataFrame:
     """Appends the records of well-formed files to ``raw_store`` and bad files to ``quarantine``.
 
-    Payloads are parsed once: the parsed files are kept (memory, then disk)
-    while both outputs are written. Returns the ingested rows.
+    Payloads are parsed once: the tagged, parsed files are kept (memory,
+    then disk) while both outputs are written. Returns the ingested rows.
     """
     spark = landing.sparkSession
-    staged = landing.select("file_name", "received_at", "payload").persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = tag_payloads(landing, keep=["received_at"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good, bad = _split(staged)
+        good, bad = split_tagged(tagged, keep=["received_at"])
         good.write.mode("append").parquet(raw_store)
         bad.write.mode("append").parquet(quarantine)
     finally:
-        staged.unpersist()
+        tagged.unpersist()
     return spark.read.parquet(raw_store).select(ROW_COLUMNS)
 
 

@@ -56,8 +56,6 @@ RESULT_SCHEMAS = {
     "kmeans_cluster_density": "prediction int, Violation_Count bigint",
 }
 
-LANDING_ROW_COLUMNS = ["file_name"] + RAW_FIELDS
-
 # The raw feed table: the eight fields plus its delivery columns.
 FEED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields

@@ -83,6 +83,22 @@ def classify_payload() -> F.Column:
     )
 
 
+def tag_payloads(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Each landed file with its quarantine reason (null when it is one complete
+    JSON array) and its parsed records; the payload text itself is dropped."""
+    return landing.select(
+        "file_name", *list(keep or []), classify_payload().alias("Reason"), _records(F.col("payload")).alias("records")
+    )
+
+
+def split_tagged(tagged: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The parsed records of well-formed files, and the quarantined files with their reason."""
+    extra = list(keep or [])
+    good = tagged.filter(F.col("Reason").isNull()).select("file_name", *extra, F.inline("records"))
+    bad = tagged.filter(F.col("Reason").isNotNull()).select("file_name", *extra, "Reason")
+    return good, bad
+
+
 def parse_landing_arrays(landing: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Splits landed files into parsed records and quarantined files.
 
@@ -91,11 +107,7 @@ def parse_landing_arrays(landing: DataFrame, keep: list[str] | None = None) -> t
     empty, missing) gives no rows and is returned in the second frame with
     file_name and Reason.
     """
-    extra = list(keep or [])
-    tagged = landing.select("file_name", *extra, "payload", classify_payload().alias("Reason"))
-    good = tagged.filter(F.col("Reason").isNull()).select("file_name", *extra, F.inline(_records(F.col("payload"))))
-    bad = tagged.filter(F.col("Reason").isNotNull()).select("file_name", *extra, "Reason")
-    return good, bad
+    return split_tagged(tag_payloads(landing, keep), keep)
 
 
 # Reference SQL (DuckDB dialect): the raw fields a JSON Lines export must read back as.

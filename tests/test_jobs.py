@@ -106,3 +106,25 @@ def test_merging_the_same_input_again_changes_nothing(spark, tmp_dir):
     first = sorted(upsert.current_rows(spark, f"{tmp_dir}/v1").collect())
     assert first == sorted(upsert.current_rows(spark, f"{tmp_dir}/v2").collect())
     assert len(first) == 40
+
+
+def test_pipeline_from_json_files(spark, tmp_dir):
+    import json
+
+    rows = make_rows(30)
+    # Made-up records written as one JSON array file.
+    records = [dict(zip(["Violation_ID", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity", "Latitude", "Longitude"], r[:8])) for r in rows]
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/feed.json", "w") as f:
+        json.dump(records, f, indent=4)
+    sizes = table_sizes(jobs.run_pipeline(spark, f"{tmp_dir}/in", f"{tmp_dir}/out"))
+    assert sizes["cleaned_traffic_violations"] == 30 and sizes["type_counts"] == 2
+
+
+def test_clean_job_observes_the_quality_counts(spark, tmp_dir):
+    rows = make_rows(50) + [(None,) + make_rows(1)[0][1:]]
+    raw = feed(spark, rows)
+    report = jobs.clean_job(raw, f"{tmp_dir}/clean")
+    expected = cleaning.quality_report(raw).collect()[0]
+    assert tuple(jobs.quality_frame(spark, report).collect()[0]) == tuple(expected)
+    assert spark.read.parquet(f"{tmp_dir}/clean").count() == report.rows_kept == 50

@@ -75,3 +75,15 @@ def test_missing_result_table_is_none(spark, tmp_dir):
     assert storage.load_result(spark, tmp_dir, "type_counts") is None
     empty = storage.load_result_or_empty(spark, tmp_dir, "type_counts")
     assert empty.count() == 0 and empty.columns == ["Violation_Type", "Total_Violations"]
+
+
+def test_json_folder_stream_ingests_each_file_once(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "drops")
+    out = os.path.join(tmp_dir, "out")
+    write_files(folder, {"a.json": FILES["a.json"], "b.json": FILES["b.json"]})
+    landing.run_incremental_ingest(landing.json_folder_stream(spark, folder, 1), out)
+    write_files(folder, {"f.json": FILES["f.json"]})
+    landing.run_incremental_ingest(landing.json_folder_stream(spark, folder, 1), out)
+    landing.run_incremental_ingest(landing.json_folder_stream(spark, folder, 1), out)
+    assert sorted(r.Violation_ID for r in landing.ingested_rows(spark, out).collect()) == [" pad ", "v1", "v2"]
+    assert [os.path.basename(r.file_name) for r in landing.quarantined_files(spark, out).collect()] == ["b.json"]
