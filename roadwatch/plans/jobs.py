@@ -116,6 +116,24 @@ def standard_tables(clean: DataFrame, top_n: int = TOP_N) -> tuple[dict[str, Dat
     return tables, grouped
 
 
+SUMMARY_NAMES = {"Violation_Hour": "hourly", "Violation_DayOfWeek": "dayofweek", "Violation_Type": "type", "Location": "location"}
+
+
+def summary_peaks(clean: DataFrame) -> DataFrame:
+    """The largest count of the hourly, weekday, type and location summaries.
+
+    All four summaries come from the one grouping-sets aggregation of the
+    standard tables, so the clean rows are read once; summaries without
+    rows are absent.
+    """
+    _, grouped = standard_tables(clean)
+    keys = list(SUMMARY_NAMES)
+    name = F.lit(None).cast("string")
+    for i, key in enumerate(keys):
+        name = F.when(F.col("_set") == F.lit((1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i))), F.lit(SUMMARY_NAMES[key])).otherwise(name)
+    return grouped.groupBy(name.alias("Summary")).agg(F.max(COUNT).alias("Peak_Count"))
+
+
 def standard_analysis(spark: SparkSession, clean_path: str, out_dir: str, top_n: int = TOP_N) -> DataFrame:
     """Writes hourly, weekday, type and top-location tables; reports their sizes."""
     clean = storage.read_clean(spark, clean_path)

@@ -171,13 +171,7 @@ def weekday_counts_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_records(spark, data_dir)
-    return kpis.peak_counts(
-        summaries.hourly_counts(clean),
-        summaries.dayofweek_counts(clean),
-        summaries.type_counts(clean),
-        summaries.location_counts(clean),
-    )
+    return jobs.summary_peaks(clean_records(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,24 @@ def test_cost_by_k_is_a_brute_force_sum(spark):
     assert set(rows) == {2, 3}
     for r in rows.values():
         assert r.Cost >= 0 and 1 <= r.Clusters <= r.K
+
+
+def test_laws_on_the_feed(spark, data_root, tmp_dir):
+    import os
+
+    from roadwatch.operators import cleaning
+
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "violation_records.parquet"))
+    clean = cleaning.clean(raw)
+    geocoded = cleaning.filter_geocoded(clean).count()
+    centroids = sorted(clustering.fit_and_store(clean, f"{tmp_dir}/model").collect(), key=lambda r: r.prediction)
+    model_centres = clustering.ordered_centres(clustering.KMeansModel.load(f"{tmp_dir}/model"))
+    assert sum(r.Violation_Count for r in centroids) == geocoded
+    assert [r.prediction for r in centroids] == list(range(len(centroids))) and len(centroids) <= 5
+    for r in centroids:
+        c = model_centres[r.prediction]
+        assert math.dist((r.Center_Latitude, r.Center_Longitude), c) < 1e-3
+    assigned = clustering.assign_clusters(clean)
+    assert assigned.count() == geocoded
+    density = clustering.kmeans_cluster_density(assigned).collect()
+    assert [r.Violation_Count for r in density] == sorted((r.Violation_Count for r in density), reverse=True)

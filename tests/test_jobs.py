@@ -128,3 +128,14 @@ def test_clean_job_observes_the_quality_counts(spark, tmp_dir):
     expected = cleaning.quality_report(raw).collect()[0]
     assert tuple(jobs.quality_frame(spark, report).collect()[0]) == tuple(expected)
     assert spark.read.parquet(f"{tmp_dir}/clean").count() == report.rows_kept == 50
+
+
+def test_summary_peaks_equal_the_separate_summaries(spark):
+    from roadwatch.operators import kpis, summaries
+
+    clean = cleaning.clean(feed(spark, make_rows(90)))
+    separate = kpis.peak_counts(
+        summaries.hourly_counts(clean), summaries.dayofweek_counts(clean), summaries.type_counts(clean), summaries.location_counts(clean)
+    )
+    assert sorted(jobs.summary_peaks(clean).collect()) == sorted(separate.collect())
+    assert jobs.summary_peaks(clean.limit(0)).collect() == []
