@@ -128,3 +128,16 @@ def test_time_labels(spark):
 
 def test_raw_fields_order():
     assert RAW_FIELDS[0] == "Violation_ID" and RAW_FIELDS[-1] == "Longitude"
+
+
+def test_cleaning_is_the_same_with_ansi_mode_off(spark, small_dir):
+    import os
+
+    raw = spark.read.parquet(os.path.join(small_dir, "violation_records.parquet"))
+    before = sorted(map(repr, cleaning.clean(raw).collect()))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        after = sorted(map(repr, cleaning.clean(raw).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert before == after
