@@ -79,7 +79,17 @@ def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     after the eight clean ones.
     """
     cols = CLEAN_COLUMNS + list(keep or [])
-    return parse_fields(raw.select(RAW_FIELDS + list(keep or []))).transform(drop_incomplete).select(cols)
+    present = raw.filter(_raw_required_present())
+    return parse_fields(present.select(RAW_FIELDS + list(keep or []))).transform(drop_incomplete).select(cols)
+
+
+def _raw_required_present():
+    """The raw id, type and time are not null: implied by the cleaning drop,
+    and a plain column test the Parquet scan can use to skip data."""
+    cond = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def has_coordinates():

@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 from roadwatch.functions import is_vehicle_class, vehicle_name
 
 
-def _vehicle_boxes(boxes):
-    return F.filter(boxes, lambda b: is_vehicle_class(b["class_id"]))
+# Only the class ids (and box ids where needed) of the boxes are read, as
+# arrays of the struct fields, so the Parquet scan skips confidence and
+# geometry.
+def _class_ids():
+    return F.col("boxes.class_id")
+
+
+def _box_ids():
+    return F.col("boxes.box_id")
+
+
+def _vehicle_classes(class_ids):
+    return F.filter(class_ids, lambda c: is_vehicle_class(c))
 
 
 def flatten_detections(detections: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -27,7 +38,8 @@ def flatten_detections(detections: DataFrame, extra: list[str] | None = None) ->
     aggregate with a map-side pass.
     """
     cols = list(extra or [])
-    boxes = detections.select("image_id", *cols, F.posexplode("boxes").alias("pos", "box"))
+    pairs = F.arrays_zip(_box_ids().alias("box_id"), _class_ids().alias("class_id"))
+    boxes = detections.select("image_id", *cols, F.posexplode(pairs).alias("pos", "box"))
     flat = boxes.select(
         "image_id", *cols, "pos", F.col("box.box_id").alias("box_id"), F.col("box.class_id").alias("class_id")
     )
@@ -50,10 +62,10 @@ def image_vehicle_types_per_row(detections: DataFrame) -> DataFrame:
     Computed on the row's own array, so it needs no shuffle; copies of a
     frame give equal rows.
     """
-    vehicles = _vehicle_boxes(F.col("boxes"))
+    vehicles = _vehicle_classes(_class_ids())
     per_frame = detections.select(
         "image_id",
-        F.array_sort(F.array_distinct(F.transform(vehicles, lambda b: vehicle_name(b["class_id"])))).alias("Vehicle_Types"),
+        F.array_sort(F.array_distinct(F.transform(vehicles, vehicle_name))).alias("Vehicle_Types"),
         F.size(vehicles).cast("bigint").alias("Vehicle_Boxes"),
     )
     return per_frame.filter(F.col("Vehicle_Boxes") > 0)
@@ -84,7 +96,7 @@ def camera_hourly_frames(detections: DataFrame) -> DataFrame:
     pre-aggregated distinct before counting, so a busy camera or a much
     copied frame is combined per task.
     """
-    vehicles = F.coalesce(F.size(_vehicle_boxes(F.col("boxes"))), F.lit(0))
+    vehicles = F.coalesce(F.size(_vehicle_classes(_class_ids())), F.lit(0))
     per_frame = detections.select(
         "image_id",
         "camera_id",
@@ -103,7 +115,7 @@ def images_without_vehicles(detections: DataFrame) -> DataFrame:
         .when(F.size("boxes") == 0, F.lit("empty"))
         .otherwise(F.lit("no_vehicle"))
     )
-    has_vehicle = F.coalesce(F.exists("boxes", lambda b: is_vehicle_class(b["class_id"])), F.lit(False))
+    has_vehicle = F.coalesce(F.exists(_class_ids(), is_vehicle_class), F.lit(False))
     frames = detections.filter(~has_vehicle).select("image_id", "camera_id", reason.alias("Reason"))
     return frames.distinct()
 
