@@ -48,17 +48,17 @@ def fill_location(df: DataFrame, default: str = UNKNOWN_LOCATION) -> DataFrame:
     return df.withColumn("Location", F.coalesce(F.col("Location"), F.lit(default)))
 
 
-def is_complete():
-    """True when id, type and event time are all present."""
+def is_complete(required: list[str] = REQUIRED_COLUMNS):
+    """True when every required column (id, type and event time) is present."""
     cond = F.lit(True)
-    for c in REQUIRED_COLUMNS:
+    for c in required:
         cond = cond & F.col(c).isNotNull()
     return cond
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drops each row whose id, type or event time is null."""
-    return df.filter(is_complete())
+def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Drops each row with a null in a required column (by default id, type or event time)."""
+    return df.filter(is_complete(required))
 
 
 def parse_fields(raw: DataFrame) -> DataFrame:
@@ -86,10 +86,7 @@ def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def _raw_required_present():
     """The raw id, type and time are not null: implied by the cleaning drop,
     and a plain column test the Parquet scan can use to skip data."""
-    cond = F.lit(True)
-    for c in REQUIRED_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return is_complete(REQUIRED_COLUMNS)
 
 
 def has_coordinates():

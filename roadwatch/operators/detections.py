@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions import is_vehicle_class, vehicle_name
+from roadwatch.functions import VEHICLE_CLASSES, is_vehicle_class, vehicle_name
 
 
 # Only the class ids (and box ids where needed) of the boxes are read, as
@@ -46,9 +46,11 @@ def flatten_detections(detections: DataFrame, extra: list[str] | None = None) ->
     return flat.distinct().select("image_id", *cols, "box_id", "class_id")
 
 
-def label_vehicles(boxes: DataFrame) -> DataFrame:
-    """Keeps vehicle boxes (classes 2, 3, 5, 7) and names their type."""
-    return boxes.filter(is_vehicle_class(F.col("class_id"))).withColumn("Vehicle_Type", vehicle_name(F.col("class_id")))
+def label_vehicles(boxes: DataFrame, classes: dict[int, str] = VEHICLE_CLASSES) -> DataFrame:
+    """Keeps vehicle boxes (by default classes 2, 3, 5, 7) and names their type."""
+    return boxes.filter(is_vehicle_class(F.col("class_id"), classes)).withColumn(
+        "Vehicle_Type", vehicle_name(F.col("class_id"), classes)
+    )
 
 
 def distinct_vehicle_types(labelled: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def image_vehicle_types_per_row(detections: DataFrame) -> DataFrame:
     vehicles = _vehicle_classes(_class_ids())
     per_frame = detections.select(
         "image_id",
-        F.array_sort(F.array_distinct(F.transform(vehicles, vehicle_name))).alias("Vehicle_Types"),
+        F.array_sort(F.array_distinct(F.transform(vehicles, lambda c: vehicle_name(c)))).alias("Vehicle_Types"),
         F.size(vehicles).cast("bigint").alias("Vehicle_Boxes"),
     )
     return per_frame.filter(F.col("Vehicle_Boxes") > 0)
@@ -115,7 +117,7 @@ def images_without_vehicles(detections: DataFrame) -> DataFrame:
         .when(F.size("boxes") == 0, F.lit("empty"))
         .otherwise(F.lit("no_vehicle"))
     )
-    has_vehicle = F.coalesce(F.exists(_class_ids(), is_vehicle_class), F.lit(False))
+    has_vehicle = F.coalesce(F.exists(_class_ids(), lambda c: is_vehicle_class(c)), F.lit(False))
     frames = detections.filter(~has_vehicle).select("image_id", "camera_id", reason.alias("Reason"))
     return frames.distinct()
 

@@ -101,6 +101,12 @@ def vehicle_type_counts(clean: DataFrame) -> DataFrame:
     return _count(clean, "Vehicle_Type")
 
 
+def type_trend_by_week(clean: DataFrame) -> DataFrame:
+    """Count per violation type and calendar week (weeks start on Monday)."""
+    weeks = clean.select(F.to_date(F.date_trunc("week", F.col("Timestamp"))).alias("Week_Start"), "Violation_Type")
+    return _count(weeks, "Week_Start", "Violation_Type")
+
+
 def severity_by_type(clean: DataFrame) -> DataFrame:
     """Count per violation type and severity; unreadable severities under null."""
     return _count(clean, "Violation_Type", "Severity")
@@ -129,6 +135,7 @@ TYPE_HOUR_COUNTS_SQL = _count_sql(f"Violation_Type, {HOUR_SQL} AS Violation_Hour
 VEHICLE_TYPE_COUNTS_SQL = _count_sql("Vehicle_Type", "1")
 SEVERITY_COUNTS_SQL = _count_sql("Severity", "1")
 SEVERITY_BY_TYPE_SQL = _count_sql("Violation_Type, Severity", "1, 2")
+TYPE_TREND_BY_WEEK_SQL = _count_sql("CAST(date_trunc('week', \"Timestamp\") AS DATE) AS Week_Start, Violation_Type", "1, 2")
 TOP_LOCATIONS_SQL = _with_clean(
     "SELECT Location, count(*) AS Total_Violations FROM clean GROUP BY 1 "
     "ORDER BY Total_Violations DESC, Location ASC LIMIT 10"

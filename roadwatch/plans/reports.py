@@ -395,6 +395,10 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Further reports ------------------------------------------------------------------
 
 
+def type_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.type_trend_by_week(clean_records(spark, data_dir))
+
+
 def severity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.severity_by_type(clean_records(spark, data_dir))
 

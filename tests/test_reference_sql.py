@@ -65,6 +65,7 @@ CASES = {
     "advanced_analysis": (reports.advanced_analysis, jobs.ADVANCED_ANALYSIS_SQL),
     "run_full_analysis": (reports.run_full_analysis, jobs.RUN_FULL_ANALYSIS_SQL),
     "severity_by_type": (reports.severity_by_type, summaries.SEVERITY_BY_TYPE_SQL),
+    "type_trend_by_week": (reports.type_trend_by_week, summaries.TYPE_TREND_BY_WEEK_SQL),
     "district_counts": (reports.district_counts, sites.DISTRICT_COUNTS_SQL),
     "site_coordinate_drift": (reports.site_coordinate_drift, sites.SITE_COORDINATE_DRIFT_SQL),
     "camera_hourly_frames": (reports.camera_hourly_frames, detections.CAMERA_HOURLY_FRAMES_SQL),
