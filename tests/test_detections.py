@@ -3,6 +3,7 @@ from roadwatch.schema import DETECTIONS_SCHEMA
 
 
 def frames(spark, rows):
+    """Made-up detector output for the test: (image_id, camera, class ids of its boxes)."""
     full = []
     for image_id, camera, boxes in rows:
         box_rows = None if boxes is None else [(image_id * 100 + i, c, 0.9, 0.0, 0.0, 1.0, 1.0) for i, c in enumerate(boxes)]

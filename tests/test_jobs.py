@@ -15,6 +15,7 @@ def feed(spark, rows):
 
 
 def make_rows(n, with_coordinates=True):
+    """Made-up feed rows for the tests: sites, types and points on a small grid."""
     start = datetime.datetime(2026, 3, 2, 0, 0, 0)
     rows = []
     for i in range(n):
