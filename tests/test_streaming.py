@@ -123,3 +123,29 @@ def test_landing_ingest_resumes_each_file_once(spark, tmp_dir):
         landing.run_incremental_ingest(landing.landing_table_stream(spark, source, 1)(), out)
     assert sorted(r.Violation_ID for r in landing.ingested_rows(spark, out).collect()) == ["a", "b", "c"]
     assert [(r.file_name, r.Reason) for r in landing.quarantined_files(spark, out).collect()] == [("f3", "not_an_array")]
+
+
+def test_location_counts_with_ranks_resume(spark, tmp_dir):
+    everything, out = run_twice(spark, tmp_dir, jobs.stream_location_counts)
+    counts = summaries.location_counts(cleaning.clean(everything))
+    expected = {r.Location: r.Total_Violations for r in counts.collect()}
+    top = [r.Location for r in summaries.top_locations(counts).collect()]
+    got = spark.read.parquet(result_path(out, "location_counts")).collect()
+    assert {r.Location: r.Total_Violations for r in got} == expected
+    assert {r.Location: r.Top_Rank for r in got if r.Top_Rank is not None} == {loc: i + 1 for i, loc in enumerate(top)}
+
+
+def test_grid_and_window_counts_resume(spark, tmp_dir):
+    everything, out = run_twice(spark, tmp_dir, lambda feed, o: [jobs.stream_grid_counts(feed, o), jobs.stream_hourly_windows(feed, o)])
+    clean = cleaning.clean(everything)
+    grid = hotspots.geo_grid_counts(cleaning.filter_geocoded(clean))
+    assert sorted_rows(spark.read.parquet(result_path(out, "geo_grid_counts"))) == sorted_rows(grid)
+    windows = spark.read.parquet(result_path(out, "hourly_windows")).collect()
+    assert sum(r.Total_Violations for r in windows) == clean.count()
+    assert all((r.Window_End - r.Window_Start).total_seconds() == 3600 and r.Window_Start.minute == 0 for r in windows)
+
+
+def test_hourly_counts_resume(spark, tmp_dir):
+    everything, out = run_twice(spark, tmp_dir, jobs.stream_hourly_counts)
+    expected = summaries.hourly_counts(cleaning.clean(everything))
+    assert sorted_rows(spark.read.parquet(result_path(out, "hourly_counts"))) == sorted_rows(expected)
