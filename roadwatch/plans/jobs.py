@@ -85,33 +85,57 @@ def row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     return out
 
 
-def standard_tables(clean: DataFrame, top_n: int = TOP_N) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four standard tables, all from one grouping-sets aggregation.
+LABELS = ["Violation_Hour", "Violation_DayOfWeek", "Violation_Type", "Location", "Time_Window_3Hr", "Day_Type", "Geo_Grid_Cell"]
+STANDARD_SETS = [["Violation_Hour"], ["Violation_DayOfWeek"], ["Violation_Type"], ["Location"]]
+ADVANCED_SETS = [["Violation_Type", "Time_Window_3Hr"], ["Violation_Type", "Day_Type"], ["Geo_Grid_Cell"]]
 
-    Returns the tables and the shared grouped frame, which the caller may
-    persist while writing.
-    """
+
+def labelled_rows(clean: DataFrame, precision: int = PRECISION) -> DataFrame:
+    """The label columns the analyses group by; the cell only for geocoded rows."""
     ts = F.col("Timestamp")
-    labelled = clean.select(
+    geocoded = has_coordinates() if {"Latitude", "Longitude"} <= set(clean.columns) else F.lit(False)
+    return clean.select(
         hour_of_day(ts).alias("Violation_Hour"),
         weekday_name(ts).alias("Violation_DayOfWeek"),
         "Violation_Type",
         "Location",
-    )
-    keys = ["Violation_Hour", "Violation_DayOfWeek", "Violation_Type", "Location"]
-    grouped = labelled.groupingSets([[k] for k in keys], *keys).agg(
-        F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set")
+        three_hour_bucket(hour_of_day(ts)).alias("Time_Window_3Hr"),
+        day_type(ts).alias("Day_Type"),
+        F.when(geocoded, grid_key(F.col("Latitude"), F.col("Longitude"), precision)).alias("Geo_Grid_Cell"),
     )
 
-    def one(key: str) -> DataFrame:
-        bit = 1 << (len(keys) - 1 - keys.index(key))
-        return grouped.filter(F.col("_set") == F.lit((1 << len(keys)) - 1 - bit)).select(key, COUNT)
 
+def grouped_counts(labelled: DataFrame, sets: list[list[str]]):
+    """Counts for several groupings in one aggregation over grouping sets.
+
+    Returns the grouped frame (to persist while it is used) and a function
+    giving the counts of one of the sets.
+    """
+    keys = [k for k in LABELS if any(k in g for g in sets)]
+    grouped = labelled.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
+
+    def pick(group: list[str]) -> DataFrame:
+        # grouping_id sets one bit per key left out, the first key highest.
+        set_id = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in group)
+        return grouped.filter(F.col("_set") == F.lit(set_id)).select(*group, COUNT)
+
+    return grouped, pick
+
+
+def standard_tables(clean: DataFrame, top_n: int = TOP_N, pick=None) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The four standard tables, all from one grouping-sets aggregation.
+
+    Returns the tables and the shared grouped frame, which the caller may
+    persist while writing (None when the caller passes its own ``pick``).
+    """
+    grouped = None
+    if pick is None:
+        grouped, pick = grouped_counts(labelled_rows(clean), STANDARD_SETS)
     tables = {
-        "hourly_counts": one("Violation_Hour").orderBy("Violation_Hour"),
-        "dayofweek_counts": one("Violation_DayOfWeek"),
-        "type_counts": one("Violation_Type").orderBy(F.desc(COUNT), F.asc("Violation_Type")),
-        storage.top_locations_name(top_n): summaries.top_locations(one("Location"), top_n),
+        "hourly_counts": pick(["Violation_Hour"]).orderBy("Violation_Hour"),
+        "dayofweek_counts": pick(["Violation_DayOfWeek"]),
+        "type_counts": pick(["Violation_Type"]).orderBy(F.desc(COUNT), F.asc("Violation_Type")),
+        storage.top_locations_name(top_n): summaries.top_locations(pick(["Location"]), top_n),
     }
     return tables, grouped
 
@@ -122,16 +146,18 @@ SUMMARY_NAMES = {"Violation_Hour": "hourly", "Violation_DayOfWeek": "dayofweek",
 def summary_peaks(clean: DataFrame) -> DataFrame:
     """The largest count of the hourly, weekday, type and location summaries.
 
-    All four summaries come from the one grouping-sets aggregation of the
-    standard tables, so the clean rows are read once; summaries without
-    rows are absent.
+    All four summaries come from one grouping-sets aggregation, so the clean
+    rows are read once; summaries without rows are absent.
     """
-    _, grouped = standard_tables(clean)
-    keys = list(SUMMARY_NAMES)
-    name = F.lit(None).cast("string")
-    for i, key in enumerate(keys):
-        name = F.when(F.col("_set") == F.lit((1 << len(keys)) - 1 - (1 << (len(keys) - 1 - i))), F.lit(SUMMARY_NAMES[key])).otherwise(name)
-    return grouped.groupBy(name.alias("Summary")).agg(F.max(COUNT).alias("Peak_Count"))
+    _, pick = grouped_counts(labelled_rows(clean), STANDARD_SETS)
+    peaks = [
+        pick([key]).agg(F.max(COUNT).alias("Peak_Count")).select(F.lit(name).alias("Summary"), "Peak_Count")
+        for key, name in SUMMARY_NAMES.items()
+    ]
+    out = peaks[0]
+    for p in peaks[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("Peak_Count").isNotNull())
 
 
 def standard_analysis(spark: SparkSession, clean_path: str, out_dir: str, top_n: int = TOP_N) -> DataFrame:
@@ -147,30 +173,17 @@ def standard_analysis(spark: SparkSession, clean_path: str, out_dir: str, top_n:
 
 
 def advanced_tables(
-    clean: DataFrame, k: int = K, multiplier: float = MULTIPLIER, precision: int = PRECISION
-) -> tuple[dict[str, DataFrame], DataFrame]:
+    clean: DataFrame, k: int = K, multiplier: float = MULTIPLIER, precision: int = PRECISION, pick=None
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
     """The five advanced tables; the counts come from one grouping-sets aggregation."""
-    ts = F.col("Timestamp")
-    geocoded = has_coordinates() if {"Latitude", "Longitude"} <= set(clean.columns) else F.lit(False)
-    cell = F.when(geocoded, grid_key(F.col("Latitude"), F.col("Longitude"), precision))
-    labelled = clean.select(
-        "Violation_Type",
-        three_hour_bucket(hour_of_day(ts)).alias("Time_Window_3Hr"),
-        day_type(ts).alias("Day_Type"),
-        cell.alias("Geo_Grid_Cell"),
-    )
-    keys = ["Violation_Type", "Time_Window_3Hr", "Day_Type", "Geo_Grid_Cell"]
-    grouped = labelled.groupingSets(
-        [["Violation_Type", "Time_Window_3Hr"], ["Violation_Type", "Day_Type"], ["Geo_Grid_Cell"]], *keys
-    ).agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
-    # grouping_id sets a bit, most significant first, for each key left out.
-    by_bucket = grouped.filter(F.col("_set") == 0b0011)
-    by_day_type = grouped.filter(F.col("_set") == 0b0101).select("Violation_Type", "Day_Type", COUNT)
-    grid = grouped.filter((F.col("_set") == 0b1110) & F.col("Geo_Grid_Cell").isNotNull()).select("Geo_Grid_Cell", COUNT)
+    grouped = None
+    if pick is None:
+        grouped, pick = grouped_counts(labelled_rows(clean, precision), ADVANCED_SETS)
+    grid = pick(["Geo_Grid_Cell"]).filter(F.col("Geo_Grid_Cell").isNotNull())
     assigned = clustering.assign_clusters(clean, k)
     tables = {
-        "type_3hr_crosstab": summaries.crosstab_from_pairs(by_bucket),
-        "type_daytype_counts": by_day_type.orderBy(F.desc(COUNT), "Violation_Type", "Day_Type"),
+        "type_3hr_crosstab": summaries.crosstab_from_pairs(pick(["Violation_Type", "Time_Window_3Hr"])),
+        "type_daytype_counts": pick(["Violation_Type", "Day_Type"]).orderBy(F.desc(COUNT), "Violation_Type", "Day_Type"),
         "geo_grid_counts": grid,
         "significant_hotspots": hotspots.significant_hotspots(grid, multiplier),
         "kmeans_cluster_density": clustering.kmeans_cluster_density(assigned),
@@ -208,15 +221,25 @@ def run_full_analysis(
     """Cleans the feed, then runs both analyses; one row per table written.
 
     ``out_dir`` receives the clean table and the standard and advanced
-    result folders under their usual names.
+    result folders under their usual names. The counts of both analyses
+    come from one grouping-sets aggregation, so the clean table is scanned
+    once for them (k-means makes its own passes over the coordinates).
     """
     base = out_dir.rstrip("/")
     clean_path = storage.result_path(base, storage.CLEAN_TABLE)
     clean_job(raw, clean_path)
-    written = {storage.CLEAN_TABLE: clean_path}
-    standard = standard_analysis(spark, clean_path, f"{base}/{storage.STANDARD_DIR}", top_n)
-    advanced = advanced_analysis(spark, clean_path, f"{base}/{storage.ADVANCED_DIR}", k, multiplier)
-    return row_counts(spark, written).unionByName(standard).unionByName(advanced)
+    clean = storage.read_clean(spark, clean_path)
+    grouped, pick = grouped_counts(labelled_rows(clean), STANDARD_SETS + ADVANCED_SETS)
+    standard, _ = standard_tables(clean, top_n, pick)
+    advanced, _ = advanced_tables(clean, k, multiplier, PRECISION, pick)
+    grouped.persist()
+    try:
+        written = {storage.CLEAN_TABLE: clean_path}
+        written.update(storage.write_results(standard, f"{base}/{storage.STANDARD_DIR}"))
+        written.update(storage.write_results(advanced, f"{base}/{storage.ADVANCED_DIR}"))
+    finally:
+        grouped.unpersist()
+    return row_counts(spark, written)
 
 
 def run_pipeline(

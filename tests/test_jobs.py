@@ -140,3 +140,30 @@ def test_summary_peaks_equal_the_separate_summaries(spark):
     )
     assert sorted(jobs.summary_peaks(clean).collect()) == sorted(separate.collect())
     assert jobs.summary_peaks(clean.limit(0)).collect() == []
+
+
+def test_full_run_tables_equal_the_single_operators(spark, tmp_dir):
+    from roadwatch.operators import hotspots, summaries
+
+    raw = feed(spark, make_rows(300))
+    jobs.run_full_analysis(spark, raw, tmp_dir)
+    clean = cleaning.clean(raw)
+    geo = cleaning.filter_geocoded(clean)
+    std = os.path.join(tmp_dir, storage.STANDARD_DIR)
+    adv = os.path.join(tmp_dir, storage.ADVANCED_DIR)
+    stored = lambda base, name: spark.read.parquet(storage.result_path(base, name))
+    expected = {
+        (std, "hourly_counts"): summaries.hourly_counts(clean),
+        (std, "dayofweek_counts"): summaries.dayofweek_counts(clean),
+        (std, "type_counts"): summaries.type_counts(clean),
+        (std, "top_10_locations"): summaries.top_locations(summaries.location_counts(clean)),
+        (adv, "type_3hr_crosstab"): summaries.type_3hr_crosstab(clean),
+        (adv, "type_daytype_counts"): summaries.type_daytype_counts(clean),
+        (adv, "geo_grid_counts"): hotspots.geo_grid_counts(geo),
+        (adv, "significant_hotspots"): hotspots.significant_hotspots(hotspots.geo_grid_counts(geo)),
+    }
+    for (base, name), df in expected.items():
+        got = stored(base, name)
+        assert got.columns == df.columns, name
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), name
+    assert [r.Violation_Hour for r in stored(std, "hourly_counts").collect()] == list(range(24))
