@@ -10,8 +10,9 @@ with the same checkpoint neither loses nor repeats a row:
 * running counts are stateful aggregations; after every micro-batch the
   complete current result replaces the published table, which a replayed
   batch simply writes again;
-* per-id first versions are published per micro-batch, checked against the
-  ids published by earlier batches.
+* per-id first versions and per-frame values are stateful aggregations
+  that also keep the first micro-batch an id appeared in, so each batch
+  publishes only the ids that are new in it.
 
 ``available_now=True`` processes everything present and stops, which turns
 each query into an incremental batch job; with ``False`` it keeps running.
@@ -24,11 +25,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from roadwatch.functions import grid_key, hour_of_day
 from roadwatch.operators import cleaning, detections, hotspots, summaries
-from roadwatch.operators.records import first_per_id
+from roadwatch.operators.records import VERSION_ORDER
 from roadwatch.schema import CLEAN_COLUMNS, COUNT, DETECTIONS_SCHEMA, FEED_SCHEMA
 from roadwatch.sources.storage import result_path
 
@@ -211,37 +211,35 @@ FIRST_VERSION_COLUMNS = CLEAN_COLUMNS + ["received_at"]
 def stream_dedupe_ids(feed: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Passes each violation id on once: the first clean version to arrive.
 
-    Each micro-batch keeps the least version of every id in it (arrival
-    time, batch file, then the clean columns, nulls lowest; a grouped min,
-    pre-combined per task), drops ids already passed on by earlier batches
-    (an anti join with the published ids), and writes the rest into its own
-    folder ``batch=<id>``. A batch replayed after a failure rewrites only
-    its own folder and ignores it when looking up earlier ids, so no id is
-    passed on twice. No id expires.
+    A stateful aggregation per id keeps the least version seen (arrival
+    time, batch file, then the clean columns, nulls lowest) and the first
+    and last micro-batch time the id appeared in; Spark pre-combines it per
+    task and keeps it in the state store, so each batch costs in proportion
+    to its own rows. In update mode every batch hands over the ids it
+    touched; those whose first and last batch times are equal are new, and
+    their least version (the least of this batch's rows) is written into
+    the batch's own ``batch=<id>`` folder. A replayed batch reuses its
+    recorded batch time and state version, and rewrites only its folder.
+    No id expires.
     """
     table = f"{out}/first_versions"
+    version = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    rows = cleaned(feed).withColumn("_batch_time", F.current_timestamp())
+    per_id = rows.groupBy("Violation_ID").agg(
+        F.min(version).alias("v"), F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen")
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_id(batch)
-        earlier = _published_keys(batch.sparkSession, table, batch_id, "Violation_ID")
-        if earlier is not None:
-            firsts = firsts.join(earlier, "Violation_ID", "left_anti")
+        new = batch.filter(F.col("first_seen") == F.col("last_seen"))
+        firsts = new.select("Violation_ID", *[F.col(f"v.{c}").alias(c) for c in VERSION_ORDER]).select(FIRST_VERSION_COLUMNS)
         firsts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    rows = cleaned(feed).select(CLEAN_COLUMNS + ["batch_file", "received_at"])
-    writer = rows.writeStream.option("checkpointLocation", f"{out}/_checkpoints/first_versions").foreachBatch(publish)
+    writer = per_id.writeStream.outputMode("update").option(
+        "checkpointLocation", f"{out}/_checkpoints/first_versions"
+    ).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
-def _published_keys(spark: SparkSession, table: str, before_batch: int, key: str) -> DataFrame | None:
-    """Keys written to ``table`` by the batches before ``before_batch``, if any."""
-    try:
-        published = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    return published.filter(F.col("batch") < before_batch).select(key)
-
-
 def first_versions(spark: SparkSession, out: str) -> DataFrame:
     """The ids passed on so far by :func:`stream_dedupe_ids`, with their first version."""
     return spark.read.parquet(f"{out}/first_versions").select(FIRST_VERSION_COLUMNS)
@@ -250,22 +248,26 @@ def first_versions(spark: SparkSession, out: str) -> DataFrame:
 def stream_image_vehicle_types(frames: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Vehicle types of each frame on arrival; a second copy of a frame is dropped.
 
-    Each micro-batch computes the per-frame values on the rows themselves,
-    removes copies within the batch with a pre-aggregated distinct (so the
-    copies of one frame never gather in one task), drops frames published
-    by earlier batches, and writes the rest into its own ``batch=<id>``
+    The per-frame values are computed on each row; a stateful aggregation
+    per frame (pre-combined per task, so the copies of one frame never
+    gather in one place) keeps them with the first and last micro-batch
+    time the frame appeared in. Frames whose first and last times are equal
+    are new in the batch and are written into its own ``batch=<id>``
     folder, which a replayed batch rewrites.
     """
     table = f"{out}/image_vehicle_types"
+    per_row = detections.image_vehicle_types_per_row(frames).withColumn("_batch_time", F.current_timestamp())
+    per_frame = per_row.groupBy("image_id").agg(
+        F.min(F.struct("Vehicle_Types", "Vehicle_Boxes")).alias("v"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_frame = detections.image_vehicle_types(batch)
-        earlier = _published_keys(batch.sparkSession, table, batch_id, "image_id")
-        if earlier is not None:
-            per_frame = per_frame.join(earlier, "image_id", "left_anti")
-        per_frame.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        new = batch.filter(F.col("first_seen") == F.col("last_seen"))
+        new.select("image_id", "v.Vehicle_Types", "v.Vehicle_Boxes").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = frames.select("image_id", "boxes").writeStream.option(
+    writer = per_frame.writeStream.outputMode("update").option(
         "checkpointLocation", f"{out}/_checkpoints/image_vehicle_types"
     ).foreachBatch(publish)
     return _trigger(writer, available_now).start()
