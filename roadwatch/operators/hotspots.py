@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import grid_key, hour_of_day
-from roadwatch.operators.cleaning import filter_geocoded
 from roadwatch.operators.cleaning import with_clean as _with_clean
 from roadwatch.operators.features import HOUR_SQL, grid_key_sql
 from roadwatch.schema import COUNT
