@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time shapes: 'yyyy-MM-dd HH:mm:ss' and 'yyyy-MM-ddTHH:mm:ssZ'
-# (T and Z in either case). The calendar check is left to the parser.
+# (T and Z in either case). The calendar check is left to the timestamp builder.
 EVENT_TIME_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}[Zz])$"
 )
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # An optionally signed run of decimal digits.
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
@@ -44,13 +43,19 @@ def blank_to_null(c: Column) -> Column:
 def parse_event_time(c: Column) -> Column:
     """Parses a trimmed event-time text into a timestamp of its wall clock.
 
-    Both accepted shapes are brought to one layout and parsed strictly, so
-    impossible dates and times (30 February, hour 24) give null. The fields
-    are read in the session time zone, which the jobs pin to UTC.
+    After the shape check, the six fields are read as integers and built
+    into a timestamp, which rejects impossible dates and times (30 February,
+    hour 24); second 60, which the builder would carry into the next
+    minute, is rejected first. The fields are read in the session time
+    zone, which the jobs pin to UTC.
     """
-    normalized = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
+
+    second = field(18, 2)
     return F.when(
-        c.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(normalized, F.lit(EVENT_TIME_FORMAT))
+        c.rlike(EVENT_TIME_SHAPE) & (second < F.lit(60)),
+        F.try_make_timestamp(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), second),
     ).cast("timestamp")
 
 
