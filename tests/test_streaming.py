@@ -149,3 +149,18 @@ def test_hourly_counts_resume(spark, tmp_dir):
     everything, out = run_twice(spark, tmp_dir, jobs.stream_hourly_counts)
     expected = summaries.hourly_counts(cleaning.clean(everything))
     assert sorted_rows(spark.read.parquet(result_path(out, "hourly_counts"))) == sorted_rows(expected)
+
+
+def test_dedupe_runs_on_the_rocksdb_state_store(spark, tmp_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        everything, out = run_twice(spark, tmp_dir, jobs.stream_dedupe_ids)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    expected = records.first_per_id(cleaning.clean(everything, keep=["received_at", "batch_file"]))
+    assert sorted_rows(jobs.first_versions(spark, out)) == sorted_rows(expected)
