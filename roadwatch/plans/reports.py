@@ -27,14 +27,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed table."""
     return read_input(spark, data_dir, "violation_records")
 
 
 def clean_records(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The clean violation rows of the raw feed, optionally with extra raw columns."""
     return cleaning.clean(raw_records(spark, data_dir), keep)
 
 
 def geocoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows with a usable coordinate pair."""
     return cleaning.filter_geocoded(clean_records(spark, data_dir))
 
 
@@ -42,20 +45,24 @@ def geocoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight raw fields space-trimmed, blanks as null."""
     return cleaning.normalize_blanks(raw_records(spark, data_dir).select(RAW_FIELDS))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's trimmed event-time text and its parsed timestamp."""
     text = normalize_blanks(spark, data_dir).select(F.col("Timestamp").alias("Timestamp_Text"))
     return text.withColumn("Timestamp", parse_event_time(F.col("Timestamp_Text")))
 
 
 def cast_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's trimmed severity text and its integer value."""
     text = normalize_blanks(spark, data_dir).select(F.col("Severity").alias("Severity_Text"))
     return text.withColumn("Severity", parse_int(F.col("Severity_Text")))
 
 
 def cast_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's trimmed coordinate texts and their double values."""
     text = normalize_blanks(spark, data_dir).select(
         F.col("Latitude").alias("Latitude_Text"), F.col("Longitude").alias("Longitude_Text")
     )
@@ -75,14 +82,17 @@ def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows with a usable coordinate pair."""
     return geocoded_records(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, kept, dropped and kept geocoded."""
     return cleaning.quality_report(raw_records(spark, data_dir))
 
 
 def quality_by_batch_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts per feed batch file."""
     return cleaning.quality_by_batch_file(raw_records(spark, data_dir))
 
 
@@ -97,10 +107,12 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows with hour, weekday, 3-hour bucket and day type."""
     return features.time_features(clean_records(spark, data_dir))
 
 
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocoded rows with their rounded coordinates and grid cell."""
     return features.grid_cells(clean_records(spark, data_dir))
 
 
@@ -108,46 +120,57 @@ def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per hour of day."""
     return summaries.hourly_counts(clean_records(spark, data_dir))
 
 
 def dayofweek_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per weekday."""
     return summaries.dayofweek_counts(clean_records(spark, data_dir))
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per type, largest first."""
     return summaries.type_counts(clean_records(spark, data_dir))
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per location."""
     return summaries.location_counts(clean_records(spark, data_dir))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest locations, ties by name."""
     return summaries.top_locations(location_counts(spark, data_dir))
 
 
 def type_3hr_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations by type and 3-hour bucket."""
     return summaries.type_3hr_crosstab(clean_records(spark, data_dir))
 
 
 def type_daytype_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations by type and weekday or weekend."""
     return summaries.type_daytype_counts(clean_records(spark, data_dir))
 
 
 def location_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations by location and hour."""
     return summaries.location_hour_counts(clean_records(spark, data_dir))
 
 
 def type_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations by type and hour."""
     return summaries.type_hour_counts(clean_records(spark, data_dir))
 
 
 def vehicle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per recorded vehicle type."""
     return summaries.vehicle_type_counts(clean_records(spark, data_dir))
 
 
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per severity value."""
     return summaries.severity_counts(clean_records(spark, data_dir))
 
 
@@ -155,22 +178,27 @@ def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total of the per-type counts."""
     return kpis.total_violations(type_counts(spark, data_dir))
 
 
 def most_common_violation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type with the most clean violations."""
     return kpis.most_common_violation(type_counts(spark, data_dir))
 
 
 def busiest_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location with the most clean violations."""
     return kpis.busiest_location(top_locations(spark, data_dir))
 
 
 def weekday_counts_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday counts with their calendar position."""
     return kpis.weekday_counts_ordered(dayofweek_counts(spark, data_dir))
 
 
 def peak_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest count of each dashboard summary."""
     return jobs.summary_peaks(clean_records(spark, data_dir))
 
 
@@ -198,26 +226,32 @@ def read_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded violations per grid cell."""
     return hotspots.geo_grid_counts(geocoded_records(spark, data_dir))
 
 
 def hotspot_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busy-cell threshold and its statistics."""
     return hotspots.hotspot_threshold(geo_grid_counts(spark, data_dir))
 
 
 def significant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells that reach the threshold."""
     return hotspots.significant_hotspots(geo_grid_counts(spark, data_dir))
 
 
 def hotspots_at_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspot cells at four grid sizes."""
     return hotspots.hotspots_at_precision(geocoded_records(spark, data_dir))
 
 
 def grid_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded violations per grid cell and type."""
     return hotspots.grid_counts_by_type(geocoded_records(spark, data_dir))
 
 
 def hotspot_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day counts of each hotspot cell."""
     return hotspots.hotspot_hour_profile(geocoded_records(spark, data_dir))
 
 
@@ -225,10 +259,12 @@ def hotspot_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded rows labelled with their k-means cluster."""
     return clustering.assign_clusters(clean_records(spark, data_dir))
 
 
 def kmeans_cluster_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per k-means cluster, largest first."""
     return clustering.kmeans_cluster_density(assign_clusters(spark, data_dir))
 
 
@@ -250,6 +286,7 @@ def kmeans_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cost for k from 2 to 10."""
     return clustering.kmeans_cost_by_k(clean_records(spark, data_dir))
 
 
@@ -257,22 +294,27 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct locations."""
     return approx.approx_distinct_locations(clean_records(spark, data_dir))
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct violation ids."""
     return approx.approx_distinct_ids(clean_records(spark, data_dir))
 
 
 def approx_location_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations with at least one percent of the rows, estimated."""
     return approx.approx_location_heavy_hitters(clean_records(spark, data_dir))
 
 
 def approx_cell_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the per-cell counts."""
     return approx.approx_cell_count_quantiles(geo_grid_counts(spark, data_dir))
 
 
 def approx_hourly_counts_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-hour counts estimated from a one-percent sample."""
     return approx.approx_hourly_counts_sampled(clean_records(spark, data_dir))
 
 
@@ -280,10 +322,12 @@ def approx_hourly_counts_sampled(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_violation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids on several clean rows, with copies and versions."""
     return records.duplicate_violation_ids(clean_records(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, how late the records arrived."""
     return records.late_arrival_report(clean_records(spark, data_dir, ["received_at"]))
 
 
@@ -298,10 +342,12 @@ def upsert_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sites_without_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sites that no clean row names."""
     return sites.sites_without_violations(read_input(spark, data_dir, "sites"), clean_records(spark, data_dir))
 
 
 def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record locations missing from the site register."""
     return sites.unmatched_locations(location_counts(spark, data_dir), read_input(spark, data_dir, "sites"))
 
 
@@ -313,31 +359,38 @@ def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per detected box of each distinct frame."""
     return detections.flatten_detections(_detections(spark, data_dir))
 
 
 def label_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle boxes with their vehicle type."""
     return detections.label_vehicles(flatten_detections(spark, data_dir))
 
 
 def distinct_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicle types of each frame."""
     return detections.distinct_vehicle_types(label_vehicles(spark, data_dir))
 
 
 def image_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frame with a vehicle: its sorted vehicle types and vehicle-box count."""
     return detections.image_vehicle_types(_detections(spark, data_dir))
 
 
 def detected_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle boxes and frames per vehicle type."""
     return detections.detected_vehicle_counts(label_vehicles(spark, data_dir))
 
 
 def camera_vehicle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle boxes per camera and type."""
     flat = detections.flatten_detections(_detections(spark, data_dir), extra=["camera_id"])
     return detections.camera_vehicle_mix(detections.label_vehicles(flat))
 
 
 def images_without_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames without a vehicle, with the reason."""
     return detections.images_without_vehicles(_detections(spark, data_dir))
 
 
@@ -345,6 +398,7 @@ def images_without_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of the landed files, read whole as the JSON reader does."""
     return raw_json.parse_whole_files(read_input(spark, data_dir, "landing_files"))
 
 
@@ -375,6 +429,7 @@ def export_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the feed, writes the standard tables and reports their sizes."""
     out = work_dir(spark, "standard")
     clean_path = storage.result_path(out, storage.CLEAN_TABLE)
     jobs.clean_job(raw_records(spark, data_dir), clean_path)
@@ -382,6 +437,7 @@ def standard_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advanced_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the feed, writes the advanced tables and reports their sizes."""
     out = work_dir(spark, "advanced")
     clean_path = storage.result_path(out, storage.CLEAN_TABLE)
     jobs.clean_job(raw_records(spark, data_dir), clean_path)
@@ -389,6 +445,7 @@ def advanced_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job over the feed; one row per table written."""
     return jobs.run_full_analysis(spark, raw_records(spark, data_dir), work_dir(spark, "full"))
 
 
@@ -396,20 +453,25 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per type and calendar week."""
     return summaries.type_trend_by_week(clean_records(spark, data_dir))
 
 
 def severity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per type and severity."""
     return summaries.severity_by_type(clean_records(spark, data_dir))
 
 
 def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations per district of the site register."""
     return sites.district_counts(location_counts(spark, data_dir), read_input(spark, data_dir, "sites"))
 
 
 def site_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between each surveyed site and its violations' mean point."""
     return sites.site_coordinate_drift(clean_records(spark, data_dir), read_input(spark, data_dir, "sites"))
 
 
 def camera_hourly_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames and vehicle boxes per camera and capture hour."""
     return detections.camera_hourly_frames(_detections(spark, data_dir))

@@ -23,6 +23,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed cleaned as a stream, each row appended once."""
     out = work_dir(spark, "stream-clean")
     jobs.await_all(jobs.stream_clean_violations(_feed(spark, data_dir), out))
     return spark.read.parquet(f"{out}/clean").select(CLEAN_COLUMNS + ["batch_file", "received_at"])
@@ -35,42 +36,51 @@ def _published(spark: SparkSession, data_dir: str, job, name: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-hour counts of the streamed feed."""
     return _published(spark, data_dir, jobs.stream_hourly_counts, "hourly_counts")
 
 
 def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-type counts of the streamed feed."""
     return _published(spark, data_dir, jobs.stream_type_counts, "type_counts")
 
 
 def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-location counts with the current top-ten rank."""
     return _published(spark, data_dir, jobs.stream_location_counts, "location_counts")
 
 
 def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-grid-cell counts of the streamed geocoded rows."""
     return _published(spark, data_dir, jobs.stream_grid_counts, "geo_grid_counts")
 
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot cells re-evaluated after each streamed batch."""
     return _published(spark, data_dir, jobs.stream_hotspots, "significant_hotspots")
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per one-hour event-time window, late rows included."""
     return _published(spark, data_dir, jobs.stream_hourly_windows, "hourly_windows")
 
 
 def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per one-hour window, rows behind the watermark discarded."""
     out = work_dir(spark, "stream-windows-watermarked")
     jobs.await_all(jobs.stream_hourly_windows_watermarked(_feed(spark, data_dir), out))
     return spark.read.parquet(f"{out}/hourly_windows_watermarked")
 
 
 def stream_dedupe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each violation id passed on once, with its first version."""
     out = work_dir(spark, "stream-dedupe")
     jobs.await_all(jobs.stream_dedupe_ids(_feed(spark, data_dir), out))
     return jobs.first_versions(spark, out)
 
 
 def stream_image_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle types of each streamed frame, second copies dropped."""
     configure_session(spark)
     out = work_dir(spark, "stream-frames")
     jobs.await_all(jobs.stream_image_vehicle_types(jobs.detections_stream(spark, data_dir), out))
@@ -78,6 +88,7 @@ def stream_image_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files parsed as they arrive, each file once."""
     configure_session(spark)
     out = work_dir(spark, "stream-landing")
     landing.run_incremental_ingest(landing.landing_table_stream(spark, data_dir)(), out)
