@@ -8,6 +8,8 @@ no range checks and no de-duplication.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,15 +74,28 @@ def parse_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean(raw: DataFrame, keep: list[str] | None = None, metrics_name: str | None = None) -> DataFrame:
     """The clean violation table: eight typed columns, one row per kept record.
 
     ``keep`` names extra raw columns (such as ``received_at``) to carry along
     after the eight clean ones.
+
+    The parsed rows are observed under ``metrics_name`` (by default a fresh
+    ``clean_<id>``): ``candidates``, the rows whose raw id, type and time are
+    present, and ``kept``, the rows that survive cleaning. Query listeners
+    (batch or streaming) receive them with each run. The observation also
+    sits between the parsing and the final filter, so the optimizer keeps
+    the filter above the parsed values instead of parsing each row again
+    inside it.
     """
     cols = CLEAN_COLUMNS + list(keep or [])
     present = raw.filter(_raw_required_present())
-    return parse_fields(present.select(RAW_FIELDS + list(keep or []))).transform(drop_incomplete).select(cols)
+    parsed = parse_fields(present.select(RAW_FIELDS + list(keep or []))).observe(
+        metrics_name or f"clean_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_if(is_complete()).alias("kept"),
+    )
+    return parsed.transform(drop_incomplete).select(cols)
 
 
 def _raw_required_present():
