@@ -16,6 +16,9 @@ Two forms of input are supported:
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,9 @@ ARRAY_OF_RECORDS = T.ArrayType(RAW_SCHEMA)
 BLANK_SHAPE = r"^\s*$"
 # Text that starts with '[' and ends with ']', white space aside.
 ARRAY_SHAPE = r"^\s*\[[\s\S]*\]\s*$"
+# ']' then '[' with only white space between: outside a string this is not
+# valid JSON, so only such files can be two arrays written back to back.
+BACK_TO_BACK_SHAPE = r"\]\s*\["
 
 
 def read_raw_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -83,11 +89,43 @@ def classify_payload() -> F.Column:
     )
 
 
+def _whole_document_is_array():
+    """A vectorised check that each text is exactly one JSON array.
+
+    Spark's JSON parsers stop after the first value, so this is the one
+    place that needs a full-document parse; it only ever sees the few files
+    whose text could hold two arrays back to back. Built here so the
+    function is shipped to the Python workers by value.
+    """
+    def one_array(text) -> bool:
+        try:
+            return isinstance(json.loads(text), list)
+        except (TypeError, ValueError):
+            return False
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(one_array).astype(bool)
+
+    return check
+
+
 def tag_payloads(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each landed file with its quarantine reason (null when it is one complete
-    JSON array) and its parsed records; the payload text itself is dropped."""
-    return landing.select(
-        "file_name", *list(keep or []), classify_payload().alias("Reason"), _records(F.col("payload")).alias("records")
+    JSON array) and its parsed records; the payload text itself is dropped.
+
+    Files that pass the shape and parse checks but could be two arrays back
+    to back get a full-document check; all other files stay on the JVM.
+    """
+    extra = list(keep or [])
+    base = landing.select("file_name", *extra, "payload", classify_payload().alias("Reason"))
+    doubtful = F.col("Reason").isNull() & F.col("payload").rlike(BACK_TO_BACK_SHAPE)
+    clear = base.filter(~F.coalesce(doubtful, F.lit(False)))
+    checked = base.filter(F.coalesce(doubtful, F.lit(False))).withColumn(
+        "Reason", F.when(~_whole_document_is_array()(F.col("payload")), F.lit("malformed"))
+    )
+    return clear.unionByName(checked).select(
+        "file_name", *extra, "Reason", _records(F.col("payload")).alias("records")
     )
 
 

@@ -87,3 +87,17 @@ def test_json_folder_stream_ingests_each_file_once(spark, tmp_dir):
     landing.run_incremental_ingest(landing.json_folder_stream(spark, folder, 1), out)
     assert sorted(r.Violation_ID for r in landing.ingested_rows(spark, out).collect()) == [" pad ", "v1", "v2"]
     assert [os.path.basename(r.file_name) for r in landing.quarantined_files(spark, out).collect()] == ["b.json"]
+
+
+def test_back_to_back_arrays_are_quarantined(spark, tmp_dir):
+    # Made-up landed files: two arrays in one file, and a bracket pair inside a string.
+    rows = [
+        ("two.json", None, '[{"Violation_ID": "x1"}][{"Violation_ID": "x2"}]'),
+        ("spaced.json", None, '[{"Violation_ID": "y1"}]\n[{"Violation_ID": "y2"}]'),
+        ("inside.json", None, '[{"Violation_ID": "z1", "Location": "Gate ] [ 4"}]'),
+        ("nested.json", None, '[{"Violation_ID": "n1", "Extra": [[1], [2]]}]'),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, received_at timestamp, payload string")
+    good, bad = raw_json.parse_landing_arrays(df)
+    assert sorted(r.Violation_ID for r in good.collect()) == ["n1", "z1"]
+    assert {r.file_name: r.Reason for r in bad.collect()} == {"two.json": "malformed", "spaced.json": "malformed"}
