@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -124,8 +125,37 @@ def stream_type_counts(feed: DataFrame, out: str, available_now: bool = True) ->
 
 
 def stream_grid_counts(feed: DataFrame, out: str, precision: int = 3, available_now: bool = True) -> StreamingQuery:
+    """Running per-cell counts, written as the cells each micro-batch changed.
+
+    A grid can hold very many cells, so the aggregation runs in update mode.
+    Each batch writes only its changed cells, with their new totals, into
+    its own ``batch=<id>`` folder, which a replayed batch rewrites. Counts
+    only grow, so :func:`current_counts` reads the current table as the
+    largest total per cell.
+    """
     key = grid_key(F.col("Latitude"), F.col("Longitude"), precision).alias("Geo_Grid_Cell")
-    return stream_counts(feed, [key], out, "geo_grid_counts", geocoded_only=True, available_now=available_now)
+    counts = cleaning.filter_geocoded(cleaned(feed)).groupBy(key).agg(F.count(F.lit(1)).alias(COUNT))
+    table = result_path(out, "geo_grid_counts")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").option(
+        "checkpointLocation", f"{out}/_checkpoints/geo_grid_counts"
+    ).foreachBatch(publish)
+    return _trigger(writer, available_now).start()
+
+
+def current_counts(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The current totals of a table written batch by batch in update mode.
+
+    Before the first batch has run there are no counts.
+    """
+    try:
+        written = spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{key} string, {COUNT} bigint")
+    return written.groupBy(key).agg(F.max(COUNT).alias(COUNT))
 
 
 def stream_location_counts(feed: DataFrame, out: str, top_n: int = 10, available_now: bool = True) -> StreamingQuery:

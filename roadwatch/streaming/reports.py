@@ -52,7 +52,9 @@ def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-grid-cell counts of the streamed geocoded rows."""
-    return _published(spark, data_dir, jobs.stream_grid_counts, "geo_grid_counts")
+    out = work_dir(spark, "stream-geo_grid_counts")
+    jobs.await_all(jobs.stream_grid_counts(_feed(spark, data_dir), out))
+    return jobs.current_counts(spark, result_path(out, "geo_grid_counts"), "Geo_Grid_Cell")
 
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

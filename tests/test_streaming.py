@@ -139,7 +139,7 @@ def test_grid_and_window_counts_resume(spark, tmp_dir):
     everything, out = run_twice(spark, tmp_dir, lambda feed, o: [jobs.stream_grid_counts(feed, o), jobs.stream_hourly_windows(feed, o)])
     clean = cleaning.clean(everything)
     grid = hotspots.geo_grid_counts(cleaning.filter_geocoded(clean))
-    assert sorted_rows(spark.read.parquet(result_path(out, "geo_grid_counts"))) == sorted_rows(grid)
+    assert sorted_rows(jobs.current_counts(spark, result_path(out, "geo_grid_counts"), "Geo_Grid_Cell")) == sorted_rows(grid)
     windows = spark.read.parquet(result_path(out, "hourly_windows")).collect()
     assert sum(r.Total_Violations for r in windows) == clean.count()
     assert all((r.Window_End - r.Window_Start).total_seconds() == 3600 and r.Window_Start.minute == 0 for r in windows)
@@ -164,3 +164,8 @@ def test_dedupe_runs_on_the_rocksdb_state_store(spark, tmp_dir):
             spark.conf.set(key, previous)
     expected = records.first_per_id(cleaning.clean(everything, keep=["received_at", "batch_file"]))
     assert sorted_rows(jobs.first_versions(spark, out)) == sorted_rows(expected)
+
+
+def test_grid_counts_before_any_batch_are_empty(spark, tmp_dir):
+    got = jobs.current_counts(spark, result_path(tmp_dir, "geo_grid_counts"), "Geo_Grid_Cell")
+    assert got.count() == 0 and got.columns == ["Geo_Grid_Cell", "Total_Violations"]
