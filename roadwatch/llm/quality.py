@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.texts import let, total, whole_text, words_of
+from roadwatch.llm.texts import let, stored, total, whole_text, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -106,17 +106,6 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)))
 
 
-def histograms(text: Column, lang: Column) -> dict[str, Column]:
-    """The columns that the comparison with a language needs."""
-    n_words = F.size(words_of(text)).cast("long")
-    return {
-        "language": F.lower(lang.cast("string")),
-        "n_words": n_words,
-        "classes": class_histogram(text),
-        "common": common_word_histogram(text, n_words),
-    }
-
-
 def text_counts(text: Column, words: Column) -> dict[str, Column]:
     """The plain counts: word characters, symbols, repeated lines and repeated words."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -186,6 +175,5 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFr
 
     A null text counts as empty and fails. Repeated rows are judged alike.
     """
-    rows = docs.select(whole_text(text).alias("whole"), F.col(lang).alias("lang"))
-    references = language_references(rows.select(*[c.alias(n) for n, c in histograms(F.col("whole"), F.col("lang")).items()]))
-    return judge(measure(docs, text, lang), references).where("kept").select("row.*")
+    measured = stored(measure(docs, text, lang), "quality")
+    return judge(measured, language_references(measured)).where("kept").select("row.*")
