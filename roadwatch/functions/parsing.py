@@ -12,22 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All shapes end in \z: '$' would also accept a final line break.
 # Accepted event-time shapes: 'yyyy-MM-dd HH:mm:ss' and 'yyyy-MM-ddTHH:mm:ssZ'
 # (T and Z in either case). The calendar check is left to the timestamp builder.
 EVENT_TIME_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}[Zz])$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}[Zz])\z"
 )
 
 # An optionally signed run of decimal digits.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 # Plain decimal text, optionally signed and with an exponent.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Names of the non-finite values, any case, optionally signed.
-NAN_SHAPE = r"^(?i)[+-]?nan$"
-POSITIVE_INFINITY_SHAPE = r"^(?i)[+]?inf(inity)?$"
-NEGATIVE_INFINITY_SHAPE = r"^(?i)-inf(inity)?$"
+NAN_SHAPE = r"^(?i)[+-]?nan\z"
+POSITIVE_INFINITY_SHAPE = r"^(?i)[+]?inf(inity)?\z"
+NEGATIVE_INFINITY_SHAPE = r"^(?i)-inf(inity)?\z"
 
 
 def space_trim(c: Column) -> Column:

@@ -92,7 +92,7 @@ def camera_vehicle_mix(labelled_with_camera: DataFrame) -> DataFrame:
 
 
 def camera_hourly_frames(detections: DataFrame) -> DataFrame:
-    """Frames and vehicle boxes per camera and hour of capture (null hour without a clock).
+    """Frames and vehicle boxes per camera and hour of each day (null hour without a clock), so that silent hours show.
 
     Each frame row yields its own values; copies are removed with a
     pre-aggregated distinct before counting, so a busy camera or a much
@@ -102,7 +102,7 @@ def camera_hourly_frames(detections: DataFrame) -> DataFrame:
     per_frame = detections.select(
         "image_id",
         "camera_id",
-        F.hour("captured_at").alias("Capture_Hour"),
+        F.date_trunc("hour", "captured_at").alias("Capture_Hour"),
         F.greatest(vehicles, F.lit(0)).cast("bigint").alias("n"),
     ).distinct()
     return per_frame.groupBy("camera_id", "Capture_Hour").agg(
@@ -149,7 +149,7 @@ IMAGES_WITHOUT_VEHICLES_SQL = (
     "WHERE boxes IS NULL OR NOT list_bool_or([COALESCE(b.class_id IN (2, 3, 5, 7), false) FOR b IN boxes]) OR len(boxes) = 0"
 )
 CAMERA_HOURLY_FRAMES_SQL = (
-    "SELECT camera_id, CAST(hour(CAST(captured_at AS TIMESTAMP)) AS INTEGER) AS Capture_Hour, count(*) AS Frames, "
+    "SELECT camera_id, date_trunc('hour', CAST(captured_at AS TIMESTAMP)) AS Capture_Hour, count(*) AS Frames, "
     "CAST(sum(n) AS BIGINT) AS Vehicle_Boxes FROM (SELECT DISTINCT image_id, camera_id, captured_at, "
     "COALESCE(len(list_filter(boxes, lambda b: b.class_id IN (2, 3, 5, 7))), 0) AS n FROM detections) AS f GROUP BY 1, 2"
 )

@@ -68,9 +68,11 @@ def site_coordinate_drift(clean: DataFrame, sites: DataFrame) -> DataFrame:
 
     Geocoded rows are reduced to one mean point per location before the
     join with the register; the distance is the great-circle distance in
-    metres.
+    metres. Placeholder points at 0, 0 and impossible ones are left out.
     """
-    points = filter_geocoded(clean).groupBy("Location").agg(
+    on_earth = F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180)
+    placed = filter_geocoded(clean).where(on_earth & ~((F.col("Latitude") == 0) & (F.col("Longitude") == 0)))
+    points = placed.groupBy("Location").agg(
         F.count(F.lit(1)).alias("Violations"),
         F.avg("Latitude").alias("Mean_Latitude"),
         F.avg("Longitude").alias("Mean_Longitude"),
@@ -106,7 +108,8 @@ SITE_COORDINATE_DRIFT_SQL = with_clean(
     f"2 * {EARTH_RADIUS_M} * asin(sqrt(pow(sin(radians(p.Mean_Latitude - s.Site_Latitude) / 2), 2) + "
     "cos(radians(s.Site_Latitude)) * cos(radians(p.Mean_Latitude)) * pow(sin(radians(p.Mean_Longitude - s.Site_Longitude) / 2), 2))) AS Drift_Metres "
     "FROM (SELECT Location, count(*) AS Violations, avg(Latitude) AS Mean_Latitude, avg(Longitude) AS Mean_Longitude "
-    "FROM geo GROUP BY Location) AS p JOIN (SELECT Location, "
+    "FROM geo WHERE Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180 AND NOT (Latitude = 0 AND Longitude = 0) "
+    "GROUP BY Location) AS p JOIN (SELECT Location, "
     f"{COORDINATE_SQL.format(c=_TRIMMED_LATITUDE)} AS Site_Latitude, "
     f"{COORDINATE_SQL.format(c=_TRIMMED_LONGITUDE)} AS Site_Longitude "
     "FROM sites) AS s ON s.Location = p.Location WHERE s.Site_Latitude IS NOT NULL AND s.Site_Longitude IS NOT NULL"

@@ -26,13 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Taken from the session's checkpoint folder (``spark.checkpoint.dir``).
-    Only when the session names none, as in a local run or a test, a fresh
-    local folder is made and set as the checkpoint folder.
+    A local session that names none gets a fresh local folder. On a cluster
+    that would lose data, since each executor has its own disk, so there the
+    setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -16,9 +16,6 @@ Two forms of input are supported:
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +28,9 @@ ARRAY_OF_RECORDS = T.ArrayType(RAW_SCHEMA)
 BLANK_SHAPE = r"^\s*$"
 # Text that starts with '[' and ends with ']', white space aside.
 ARRAY_SHAPE = r"^\s*\[[\s\S]*\]\s*$"
-# ']' then '[' with only white space between: outside a string this is not
-# valid JSON, so only such files can be two arrays written back to back.
-BACK_TO_BACK_SHAPE = r"\]\s*\["
+# JSON proper: no single quotes and no bare NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end of file"
 
 
 def read_raw_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -78,6 +75,17 @@ def parse_whole_files(landing: DataFrame) -> DataFrame:
     return landing.select("file_name", F.inline(records))
 
 
+def _is_one_array(payload) -> F.Column:
+    """Whether the text is exactly one JSON array.
+
+    The parser stops after the first value, so the text is parsed as the
+    first element of an outer array that a mark closes: anything after the
+    array would be a further element or an error.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit(f', "{END_MARK}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == END_MARK), F.lit(False))
+
+
 def classify_payload() -> F.Column:
     """Quarantine reason of a landed file, null when it is one complete JSON array."""
     payload = F.col("payload")
@@ -85,47 +93,24 @@ def classify_payload() -> F.Column:
         F.when(payload.isNull(), F.lit("missing"))
         .when(payload.rlike(BLANK_SHAPE), F.lit("empty"))
         .when(~payload.rlike(ARRAY_SHAPE), F.lit("not_an_array"))
-        .when(_records(payload).isNull(), F.lit("malformed"))
+        .when(~_is_one_array(payload), F.lit("malformed"))
     )
 
 
-def _whole_document_is_array():
-    """A vectorised check that each text is exactly one JSON array.
-
-    Spark's JSON parsers stop after the first value, so this is the one
-    place that needs a full-document parse; it only ever sees the few files
-    whose text could hold two arrays back to back. Built here so the
-    function is shipped to the Python workers by value.
-    """
-    def one_array(text) -> bool:
-        try:
-            return isinstance(json.loads(text), list)
-        except (TypeError, ValueError):
-            return False
-
-    @F.pandas_udf("boolean")
-    def check(texts: pd.Series) -> pd.Series:
-        return texts.map(one_array).astype(bool)
-
-    return check
+def _elements(payload) -> F.Column:
+    """One record per array element; an element that is no object gives an all-null record."""
+    nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS])
+    mixed = F.transform(F.from_json(payload, "array<string>"), lambda e: F.coalesce(F.when(e.startswith("{"), F.from_json(e, RAW_SCHEMA)), nothing))
+    return F.coalesce(_records(payload), mixed)
 
 
 def tag_payloads(landing: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each landed file with its quarantine reason (null when it is one complete
     JSON array) and its parsed records; the payload text itself is dropped.
-
-    Files that pass the shape and parse checks but could be two arrays back
-    to back get a full-document check; all other files stay on the JVM.
     """
-    extra = list(keep or [])
-    base = landing.select("file_name", *extra, "payload", classify_payload().alias("Reason"))
-    doubtful = F.col("Reason").isNull() & F.col("payload").rlike(BACK_TO_BACK_SHAPE)
-    clear = base.filter(~F.coalesce(doubtful, F.lit(False)))
-    checked = base.filter(F.coalesce(doubtful, F.lit(False))).withColumn(
-        "Reason", F.when(~_whole_document_is_array()(F.col("payload")), F.lit("malformed"))
-    )
-    return clear.unionByName(checked).select(
-        "file_name", *extra, "Reason", _records(F.col("payload")).alias("records")
+    reason = classify_payload()
+    return landing.select(
+        "file_name", *(keep or []), reason.alias("Reason"), F.when(reason.isNull(), _elements(F.col("payload"))).alias("records")
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.schema import RESULT_SCHEMAS
@@ -59,7 +60,7 @@ def load_result(spark: SparkSession, base: str, name: str) -> DataFrame | None:
         df = spark.read.parquet(path)
         _ = df.schema
         return df
-    except AnalysisException as exc:
+    except (PySparkException, Py4JJavaError) as exc:
         log.warning("result table %s not available: %s", path, exc)
         return None
 

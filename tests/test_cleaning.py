@@ -141,3 +141,12 @@ def test_cleaning_is_the_same_with_ansi_mode_off(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert before == after
+
+
+def test_values_ending_in_a_line_break_are_not_parsed(spark):
+    row = spark.range(1).select(
+        *[parse_int(F.lit(f"3{end}")) for end in ("\n", "\r\n")],
+        *[parse_coordinate(F.lit(f"{value}\n")) for value in ("52.1", "NaN", "inf", "-inf")],
+        parse_event_time(F.lit("2026-03-02 10:00:00\n")),
+    ).first()
+    assert set(row) == {None}

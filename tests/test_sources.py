@@ -89,6 +89,31 @@ def test_json_folder_stream_ingests_each_file_once(spark, tmp_dir):
     assert [os.path.basename(r.file_name) for r in landing.quarantined_files(spark, out).collect()] == ["b.json"]
 
 
+def test_everything_but_one_array_is_quarantined(spark):
+    # Made-up landed files, each named for what is wrong with it.
+    texts = {
+        "comma": '[{"Violation_ID": "a"}],[{"Violation_ID": "b"}]',
+        "bracket": '[{"Violation_ID": "a"}]]',
+        "tail": '[{"Violation_ID": "a"}] oops ]',
+        "quotes": "[{'Violation_ID': 'a'}]",
+        "nan": '[{"Latitude": NaN}]',
+        "mixed": '[1, {"Violation_ID": "m"}]',
+        "text": '["x"]',
+        "nested": "[[1, 2]]",
+    }
+    df = spark.createDataFrame([(k, None, v) for k, v in texts.items()], "file_name string, received_at timestamp, payload string")
+    good, bad = raw_json.parse_landing_arrays(df)
+    assert sorted((r.file_name, r.Violation_ID or "") for r in good.collect()) == [("mixed", ""), ("mixed", "m"), ("nested", ""), ("text", "")]
+    assert {r.file_name for r in bad.collect()} == {"comma", "bracket", "tail", "quotes", "nan"}
+
+
+def test_corrupt_result_table_is_none(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/type_counts.parquet")
+    write_files(f"{tmp_dir}/type_counts.parquet", {"part-0.parquet": "made-up bytes that are no Parquet file"})
+    assert storage.load_result(spark, tmp_dir, "type_counts") is None
+    assert storage.load_result_or_empty(spark, tmp_dir, "type_counts").count() == 0
+
+
 def test_back_to_back_arrays_are_quarantined(spark, tmp_dir):
     # Made-up landed files: two arrays in one file, and a bracket pair inside a string.
     rows = [
