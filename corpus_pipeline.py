@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, decontamination, quality, queries, secrets, simhash
+from roadwatch.llm import decontamination, quality, queries, secrets, simhash
 from roadwatch.llm.texts import read_table, stored
 
 
@@ -37,8 +37,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, with their count and digests of the ids and the decoded text."""
-    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
-    return queries.bpe_digest(bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer), tokenizer, ["doc_id", "lang", "source", "ids"])
+    return queries.bpe_digest(docs.select("doc_id", "lang", "source", "text"), ["doc_id", "lang", "source", "ids"])
 
 
 STAGES = [

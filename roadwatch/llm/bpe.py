@@ -236,6 +236,10 @@ def token_strings(tokenizer_path: str) -> list[str]:
     return [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1)]
 
 
+def _text_of(ids: bytes | None, strings: list[str]) -> str:
+    return " ".join(map(strings.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with the column ``decoded``: what the tokenizer makes of the ids, special tokens included.
 
@@ -246,6 +250,26 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     def decode_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         strings = token_strings(tokenizer_path)
         for batch in batches:
-            yield pd.Series([" ".join(map(strings.__getitem__, np.frombuffer(i or b"", "<u4").tolist())) for i in batch], dtype=object)
+            yield pd.Series([_text_of(i, strings) for i in batch], dtype=object)
 
     return encoded.withColumn("decoded", F.pandas_udf(decode_batches, "string")(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` without the text, and what :func:`encode` and :func:`decode` add: ids and decoded.
+
+    One Python worker per task does both, and passes its results on in small
+    groups, so that memory holds neither a second tokenizer nor a whole batch.
+    """
+    lexicon = publish_lexicon(docs.sparkSession, docs, tokenizer_path, text)
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        words, strings = encoder(tokenizer_path, lexicon), token_strings(tokenizer_path)
+        for batch in batches:
+            for group in by_bytes(batch):
+                ids = list(words.encode(group))
+                yield pd.DataFrame({"ids": ids, "decoded": [_text_of(i, strings) for i in ids]}, dtype=object)
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "ids", "decoded")]
+    rows = docs.select(F.struct(F.lit(0), *kept).alias("row"), F.pandas_udf(both, "ids binary, decoded string")(whole_text(text)).alias("made"))
+    return rows.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in (text, "ids", "decoded")], "made.ids", "made.decoded")

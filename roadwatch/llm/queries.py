@@ -76,12 +76,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe_digest(bpe.encode(docs, tokenizer_file(WORD_TOKENIZER)), tokenizer_file(WORD_TOKENIZER), ["doc_id"])
+    return bpe_digest(docs, ["doc_id"])
 
 
-def bpe_digest(encoded: DataFrame, tokenizer_path: str, columns: list[str]) -> DataFrame:
-    """``columns`` of encoded documents, with n_tokens, ids_sha256 and decoded_sha256."""
-    return bpe.decode(encoded, tokenizer_path).select(
+def bpe_digest(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents once encoded, with n_tokens, ids_sha256 and decoded_sha256."""
+    return bpe.encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER)).select(
         *columns,
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -31,7 +31,8 @@ def test_ids_and_decoded_text_match_the_library(docs, none, words):
     got = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in bpe.decode(bpe.encode(docs, words), words).collect()}
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
     assert got == {i: (x, tokenizer.decode(x, skip_special_tokens=False)) for i, x in enumerate(ids)}
-    assert bpe.encode(none, words).count() == 0
+    assert {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in bpe.encode_and_decode(docs, words).collect()} == got
+    assert bpe.encode(none, words).count() == bpe.encode_and_decode(none, words).count() == 0
 
 
 def test_lexicon_finds_its_words_and_no_others():
