@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import hour_of_day
+from roadwatch.operators.cleaning import clean
 from roadwatch.schema import COUNT
 
 # log2 of the HyperLogLog bucket count: 2^14 buckets, about 0.8% relative error.
@@ -73,11 +74,12 @@ def approx_cell_count_quantiles(grid: DataFrame, quantiles: Sequence[float] = (0
     ).filter(F.col("Cell_Count").isNotNull())
 
 
-def approx_hourly_counts_sampled(clean: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Per-hour counts estimated from a Bernoulli sample of the rows."""
-    sample = clean.select(hour_of_day(F.col("Timestamp")).alias("Violation_Hour")).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
-    return sample.groupBy("Violation_Hour").agg(
+def approx_hourly_counts_sampled(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Clean rows per hour, estimated from a Bernoulli sample of the raw rows.
+
+    Sampling comes before cleaning, so only the sampled rows are parsed.
+    """
+    sample = clean(raw.sample(withReplacement=False, fraction=fraction, seed=seed))
+    return sample.select(hour_of_day(F.col("Timestamp")).alias("Violation_Hour")).groupBy("Violation_Hour").agg(
         (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("Estimated_Total")
     )

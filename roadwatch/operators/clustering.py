@@ -27,6 +27,9 @@ from roadwatch.schema import CLEAN_COLUMNS
 K = 5
 SEED = 1
 FEATURES = "features"
+WEIGHT = "weight"
+#: Partitions of the different points during a fit. Fixed, since the seeding depends on them.
+FIT_PARTITIONS = 32
 
 
 def has_at_least(df: DataFrame, n: int) -> bool:
@@ -34,35 +37,33 @@ def has_at_least(df: DataFrame, n: int) -> bool:
     return df.limit(n).count() >= n
 
 
-def spread_points(points: DataFrame) -> DataFrame:
-    """The points over at least the cluster's default parallelism.
+def weighted_points(geocoded: DataFrame) -> DataFrame:
+    """The different points with their number of rows, as MLlib features.
 
-    Every k-means iteration is one pass over the cached points, so a
-    source read in fewer splits than there are cores (one large file)
-    would run all iterations in a few tasks; the two coordinate columns
-    are cheap to redistribute once. Sources that are already split widely
-    are left as they are.
+    MLlib draws its first centres partition by partition. Points are therefore
+    placed and ordered by their values alone: the same rows give the same
+    clusters however the source was split and however many cores there are.
     """
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        return points.repartition(parallelism)
-    return points
+    points = geocoded.groupBy("Latitude", "Longitude").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    placed = points.repartition(FIT_PARTITIONS, "Latitude", "Longitude").sortWithinPartitions("Latitude", "Longitude")
+    return VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol=FEATURES).transform(placed)
+
+
+def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    return KMeans(k=k, seed=seed, featuresCol=FEATURES, weightCol=WEIGHT).fit(points)
 
 
 def fit_kmeans(geocoded: DataFrame, k: int = K, seed: int = SEED) -> KMeansModel:
     """Fits MLlib k-means on the two coordinate columns of geocoded rows.
 
-    The assembled points are persisted for the fit: seeding, every
-    iteration and the training summary each pass over them, and without a
-    stored copy each pass would re-read and re-parse the source. A lost
-    copy is recomputed from its lineage.
+    The points are persisted for the fit: seeding, every iteration and the
+    training summary each pass over them, and without a stored copy each pass
+    would re-read and re-parse the source. A lost copy is recomputed from its
+    lineage.
     """
-    points = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol=FEATURES).transform(
-        spread_points(geocoded.select("Latitude", "Longitude"))
-    )
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = weighted_points(geocoded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return KMeans(k=k, seed=seed, featuresCol=FEATURES).fit(points)
+        return _fit(points, k, seed)
     finally:
         points.unpersist()
 
@@ -150,32 +151,19 @@ def fit_and_store(clean: DataFrame, model_path: str, k: int = K, seed: int = SEE
 
 
 def kmeans_cost_by_k(clean: DataFrame, ks: Sequence[int] = range(2, 11), seed: int = SEED) -> DataFrame:
-    """Cost and occupied clusters of one fit per k, to choose the cluster count.
+    """Cost and occupied clusters of one fit per k, to choose the cluster count; no row for a k above the number of rows.
 
-    The coordinates are persisted once for all fits; the costs and cluster
-    counts of every fit come from a single aggregation over the points.
+    The points are persisted once for all fits, and one aggregation over them
+    gives the costs and clusters of every fit: one row, whatever the input.
     """
-    geocoded = spread_points(filter_geocoded(clean).select("Latitude", "Longitude")).persist(StorageLevel.MEMORY_AND_DISK)
+    points = weighted_points(filter_geocoded(clean)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fits = [(k, ordered_centres(fit_kmeans(geocoded, k, seed))) for k in ks if has_at_least(geocoded, k)]
+        rows = points.agg(F.sum(WEIGHT)).first()[0] or 0
+        fits = {k: nearest_centre(ordered_centres(_fit(points, k, seed))) for k in ks if rows >= k}
+        costs = [F.sum(best * F.col(WEIGHT)).alias(f"cost_{k}") for k, (_, best) in fits.items()]
+        clusters = [F.size(F.collect_set(label)).alias(f"clusters_{k}") for k, (label, _) in fits.items()]
+        found = points.agg(F.count(F.lit(1)), *costs, *clusters).first()
     finally:
-        geocoded.unpersist()
-    if not fits:
-        return geocoded.select(
-            F.lit(None).cast("int").alias("K"), F.lit(None).cast("int").alias("Clusters"), F.lit(None).cast("double").alias("Cost")
-        ).limit(0)
-    aggs = []
-    for k, centres in fits:
-        label, best = nearest_centre(centres)
-        aggs += [F.sum(best).alias(f"cost_{k}"), F.collect_set(label).alias(f"labels_{k}")]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("K"),
-                F.size(f"labels_{k}").cast("int").alias("Clusters"),
-                F.col(f"cost_{k}").cast("double").alias("Cost"),
-            )
-            for k, _ in fits
-        ]
-    )
-    return geocoded.agg(*aggs).select(F.inline(rows))
+        points.unpersist()
+    costs_by_k = [(k, found[f"clusters_{k}"], found[f"cost_{k}"]) for k in fits]
+    return clean.sparkSession.createDataFrame(costs_by_k, "K int, Clusters int, Cost double")

@@ -67,18 +67,46 @@ def significant_hotspots(
     return grid.filter(keep).orderBy(F.desc(COUNT), F.asc("Geo_Grid_Cell"))
 
 
+def judged_by_grid(
+    grids: DataFrame, keys: Sequence[str], multiplier: float = MULTIPLIER, small_grid: int = SMALL_GRID
+) -> DataFrame:
+    """The cells of each grid named by ``keys``, with ``Hot``: whether the hotspot rule keeps them within their grid."""
+    stats = grids.groupBy(*keys).agg(*_statistics(multiplier))
+    hot = (F.col("Grid_Cells") <= F.lit(small_grid)) | (F.col(COUNT) >= F.col("Threshold"))
+    return grids.join(stats, list(keys)).select(*keys, "Geo_Grid_Cell", COUNT, hot.alias("Hot"))
+
+
 def hotspots_by_grid(
     grids: DataFrame, keys: Sequence[str], multiplier: float = MULTIPLIER, small_grid: int = SMALL_GRID
 ) -> DataFrame:
-    """The hotspot rule applied separately to each grid named by ``keys``.
+    """The hotspot rule applied separately to each grid named by ``keys``."""
+    return judged_by_grid(grids, keys, multiplier, small_grid).filter("Hot").drop("Hot")
+
+
+def monthly_hotspot_changes(
+    geocoded: DataFrame, precision: int = 3, multiplier: float = MULTIPLIER, small_grid: int = SMALL_GRID
+) -> DataFrame:
+    """Per month, the cells that are hotspots in it or were in the month before, and what changed.
 
-    The statistics have one row per grid; they are joined back on the grid
-    key, and broadcast since their size is the number of grids, not cells.
+    ``Change`` is new, lasting or ended. The list stops at the last month with
+    rows. Each month's cells are also carried into the next month, so one
+    grouping puts both months' counts side by side.
     """
-    stats = grids.groupBy(*keys).agg(*_statistics(multiplier))
-    flagged = grids.join(F.broadcast(stats), list(keys))
-    keep = (F.col("Grid_Cells") <= F.lit(small_grid)) | (F.col(COUNT) >= F.col("Threshold"))
-    return flagged.filter(keep).select(*keys, "Geo_Grid_Cell", COUNT)
+    cells = geocoded.select(
+        F.trunc("Timestamp", "month").alias("Month"), grid_key(F.col("Latitude"), F.col("Longitude"), precision).alias("Geo_Grid_Cell")
+    )
+    grids = cells.groupBy("Month", "Geo_Grid_Cell").agg(F.count(F.lit(1)).alias(COUNT))
+    judged = judged_by_grid(grids, ["Month"], multiplier, small_grid)
+    none, no = F.lit(0).cast("bigint"), F.lit(False)
+    this = judged.select("Month", "Geo_Grid_Cell", F.col(COUNT).alias("n"), none.alias("previous"), F.col("Hot").alias("now"), no.alias("before"))
+    carried = judged.select(F.add_months("Month", 1), "Geo_Grid_Cell", none, COUNT, no, "Hot")
+    months = this.union(carried).groupBy("Month", "Geo_Grid_Cell").agg(
+        F.sum("n").alias(COUNT), F.sum("previous").alias("Previous_Violations"), F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    last = grids.agg(F.max("Month")).scalar()
+    change = F.when(F.col("now") & F.col("before"), "lasting").when(F.col("now"), "new").otherwise("ended")
+    kept = months.filter((F.col("now") | F.col("before")) & (F.col("Month") <= last))
+    return kept.select("Month", "Geo_Grid_Cell", change.alias("Change"), COUNT, "Previous_Violations")
 
 
 def hotspots_at_precision(
@@ -166,3 +194,18 @@ HOTSPOT_HOUR_PROFILE_SQL = _with_clean(
     f"SELECT {grid_key_sql(3)} AS Geo_Grid_Cell, {HOUR_SQL} AS Violation_Hour, count(*) AS Total_Violations "
     f"FROM geo WHERE {grid_key_sql(3)} IN (SELECT Geo_Grid_Cell FROM ({SIGNIFICANT_HOTSPOTS_SQL}) AS hs) GROUP BY 1, 2"
 )
+MONTHLY_HOTSPOT_CHANGES_SQL = _with_clean(
+    f"""SELECT * FROM (
+WITH grid AS (SELECT CAST(date_trunc('month', "Timestamp") AS DATE) AS Month, {grid_key_sql(3)} AS Cell, count(*) AS n FROM geo GROUP BY 1, 2),
+limits AS (SELECT Month, count(*) AS cells, avg(n) + 3.0 * COALESCE(stddev_samp(n), 0) AS Threshold FROM grid GROUP BY 1),
+hot AS (SELECT Month, Cell FROM grid JOIN limits USING (Month) WHERE cells <= 10 OR n >= Threshold),
+old AS (SELECT CAST(Month + INTERVAL 1 MONTH AS DATE) AS Month, Cell FROM hot)
+SELECT m.Month, m.Cell AS Geo_Grid_Cell,
+       CASE WHEN (m.Month, m.Cell) NOT IN (SELECT (Month, Cell) FROM old) THEN 'new'
+            WHEN (m.Month, m.Cell) IN (SELECT (Month, Cell) FROM hot) THEN 'lasting' ELSE 'ended' END AS Change,
+       COALESCE(g.n, 0) AS Total_Violations, COALESCE(p.n, 0) AS Previous_Violations
+FROM (FROM hot UNION FROM old) AS m
+LEFT JOIN grid AS g ON g.Month = m.Month AND g.Cell = m.Cell
+LEFT JOIN grid AS p ON p.Month = m.Month - INTERVAL 1 MONTH AND p.Cell = m.Cell
+WHERE m.Month <= (SELECT max(Month) FROM grid)) AS changes"""
+)

@@ -10,7 +10,7 @@ and merging in any batching gives the same answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.cleaning import CLEAN_COLUMNS_SQL, with_clean
@@ -74,6 +74,25 @@ def late_arrival_report(clean_with_arrival: DataFrame) -> DataFrame:
     )
 
 
+def repeat_locations_by_vehicle(current: DataFrame, seconds: int = 600) -> DataFrame:
+    """Places and vehicle types with records at most ``seconds`` after the one before.
+
+    Rows without a place or vehicle type are left out. A busy place would fill
+    one task, so its records are first counted per second and then compared
+    day by day; the last records of a day are shown to the next day as well.
+    """
+    day = 24 * 3600
+    named = current.filter((F.col("Location") != "Unknown") & F.col("Vehicle_Type").isNotNull())
+    times = named.groupBy("Location", "Vehicle_Type", F.unix_timestamp("Timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    home, seen_until = F.floor(F.col("at") / day), F.floor((F.col("at") + seconds) / day)
+    by_day = times.select("*", home.alias("home"), F.explode(F.sequence(home, seen_until)).alias("day"))
+    before = F.lag("at").over(Window.partitionBy("Location", "Vehicle_Type", "day").orderBy("at"))
+    close = F.coalesce(F.col("at") - before <= seconds, F.lit(False)).cast("bigint")
+    judged = by_day.withColumn("repeats", F.col("n") - 1 + close).filter("day = home")
+    groups = judged.groupBy("Location", "Vehicle_Type").agg(F.sum("n").alias("Records"), F.sum("repeats").alias("Repeats"))
+    return groups.filter("Repeats > 0")
+
+
 # Reference SQL (DuckDB dialect) over ``violation_records``.
 
 _VERSION_SQL = 'received_at, batch_file, "Timestamp", Location, Violation_Type, Vehicle_Type, Severity, Latitude, Longitude'
@@ -99,3 +118,9 @@ LATE_ARRIVAL_REPORT_SQL = with_clean(
     "CAST(floor(max(epoch_us(received_at) - epoch_us(\"Timestamp\")) / 1000000) AS BIGINT) AS Max_Lateness_Seconds "
     "FROM clean GROUP BY 1"
 )
+REPEAT_LOCATIONS_BY_VEHICLE_SQL = (
+    "SELECT Location, Vehicle_Type, count(*) AS Records, count(*) FILTER (WHERE gap <= 600) AS Repeats FROM ("
+    'SELECT *, epoch("Timestamp") - lag(epoch("Timestamp")) OVER (PARTITION BY Location, Vehicle_Type ORDER BY "Timestamp") AS gap '
+    f"FROM ({UPSERT_CLEAN_VIOLATIONS_SQL}) AS u WHERE Location <> 'Unknown' AND Vehicle_Type IS NOT NULL) AS g "
+    "GROUP BY 1, 2 HAVING count(*) FILTER (WHERE gap <= 600) > 0"
+)

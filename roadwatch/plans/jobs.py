@@ -3,13 +3,14 @@
 Each analysis reads the clean table once. Its grouped counts are computed
 in one aggregation over grouping sets (one shuffle of pre-aggregated rows
 instead of one scan and shuffle per table), kept in memory while the tables
-are written, and released afterwards. Every job replaces the tables it
-writes, writes skipped tables empty with their schema so no table from an
-earlier run survives, and lets every error propagate.
+are written, and released afterwards. Skipped tables are written empty with
+their schema, and every error propagates. The two analyses replace the tables
+they write; the full jobs write a new folder per run and publish it at the end.
 """
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from roadwatch.operators import clustering, hotspots, kpis, summaries
 from roadwatch.operators.cleaning import has_coordinates, is_complete, parse_fields, with_clean
 from roadwatch.operators.features import DAY_TYPE_SQL, HOUR_SQL, WEEKDAY_SQL, grid_key_sql
 from roadwatch.operators.hotspots import SIGNIFICANT_HOTSPOTS_SQL
+from roadwatch.plans import landing
 from roadwatch.schema import CLEAN_COLUMNS, COUNT, RAW_FIELDS
 from roadwatch.session import configure_session
 from roadwatch.sources import storage
@@ -105,6 +107,11 @@ def labelled_rows(clean: DataFrame, precision: int = PRECISION) -> DataFrame:
     )
 
 
+def grouping_number(keys: list[str], group: list[str]) -> int:
+    """The grouping id of ``group``: one bit per key that it leaves out, the first key highest."""
+    return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in group)
+
+
 def grouped_counts(labelled: DataFrame, sets: list[list[str]]):
     """Counts for several groupings in one aggregation over grouping sets.
 
@@ -115,9 +122,7 @@ def grouped_counts(labelled: DataFrame, sets: list[list[str]]):
     grouped = labelled.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("_set"))
 
     def pick(group: list[str]) -> DataFrame:
-        # grouping_id sets one bit per key left out, the first key highest.
-        set_id = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in group)
-        return grouped.filter(F.col("_set") == F.lit(set_id)).select(*group, COUNT)
+        return grouped.filter(F.col("_set") == F.lit(grouping_number(keys, group))).select(*group, COUNT)
 
     return grouped, pick
 
@@ -146,18 +151,14 @@ SUMMARY_NAMES = {"Violation_Hour": "hourly", "Violation_DayOfWeek": "dayofweek",
 def summary_peaks(clean: DataFrame) -> DataFrame:
     """The largest count of the hourly, weekday, type and location summaries.
 
-    All four summaries come from one grouping-sets aggregation, so the clean
-    rows are read once; summaries without rows are absent.
+    All four summaries come from one grouping-sets aggregation, which a second
+    one reduces to its peaks, so the clean rows are read once; summaries
+    without rows are absent.
     """
-    _, pick = grouped_counts(labelled_rows(clean), STANDARD_SETS)
-    peaks = [
-        pick([key]).agg(F.max(COUNT).alias("Peak_Count")).select(F.lit(name).alias("Summary"), "Peak_Count")
-        for key, name in SUMMARY_NAMES.items()
-    ]
-    out = peaks[0]
-    for p in peaks[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("Peak_Count").isNotNull())
+    grouped, _ = grouped_counts(labelled_rows(clean), STANDARD_SETS)
+    keys = list(SUMMARY_NAMES)
+    name = F.coalesce(*[F.when(F.col("_set") == grouping_number(keys, [key]), F.lit(SUMMARY_NAMES[key])) for key in keys])
+    return grouped.groupBy("_set").agg(F.max(COUNT).alias("Peak_Count")).select(name.alias("Summary"), "Peak_Count")
 
 
 def standard_analysis(spark: SparkSession, clean_path: str, out_dir: str, top_n: int = TOP_N) -> DataFrame:
@@ -210,24 +211,15 @@ def advanced_analysis(
     return row_counts(spark, written)
 
 
-def run_full_analysis(
-    spark: SparkSession,
-    raw: DataFrame,
-    out_dir: str,
-    top_n: int = TOP_N,
-    k: int = K,
-    multiplier: float = MULTIPLIER,
-) -> DataFrame:
-    """Cleans the feed, then runs both analyses; one row per table written.
+def _clean_and_analyse(spark: SparkSession, raw: DataFrame, run: str, top_n: int, k: int, multiplier: float) -> dict[str, str]:
+    """Writes the clean table, its cleaning report and both analyses into ``run``; the paths of the tables by name.
 
-    ``out_dir`` receives the clean table and the standard and advanced
-    result folders under their usual names. The counts of both analyses
-    come from one grouping-sets aggregation, so the clean table is scanned
-    once for them (k-means makes its own passes over the coordinates).
+    The counts of both analyses come from one grouping-sets aggregation, so
+    the clean table is scanned once for them (k-means makes its own passes
+    over the coordinates).
     """
-    base = out_dir.rstrip("/")
-    clean_path = storage.result_path(base, storage.CLEAN_TABLE)
-    clean_job(raw, clean_path)
+    clean_path = storage.result_path(run, storage.CLEAN_TABLE)
+    storage.write_result(quality_frame(spark, clean_job(raw, clean_path)), run, storage.CLEANING_REPORT)
     clean = storage.read_clean(spark, clean_path)
     grouped, pick = grouped_counts(labelled_rows(clean), STANDARD_SETS + ADVANCED_SETS)
     standard, _ = standard_tables(clean, top_n, pick)
@@ -235,13 +227,63 @@ def run_full_analysis(
     grouped.persist()
     try:
         written = {storage.CLEAN_TABLE: clean_path}
-        written.update(storage.write_results(standard, f"{base}/{storage.STANDARD_DIR}"))
-        written.update(storage.write_results(advanced, f"{base}/{storage.ADVANCED_DIR}"))
+        written.update(storage.write_results(standard, f"{run}/{storage.STANDARD_DIR}"))
+        written.update(storage.write_results(advanced, f"{run}/{storage.ADVANCED_DIR}"))
     finally:
         grouped.unpersist()
+    return written
+
+
+def run_full_analysis(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    top_n: int = TOP_N,
+    k: int = K,
+    multiplier: float = MULTIPLIER,
+) -> DataFrame:
+    """Cleans the feed, then runs both analyses; one row per table written.
+
+    Each run writes into a new folder under ``out_dir`` and is published once
+    all its tables are there. Readers take the folder that
+    :func:`storage.current_run` names, so they never see tables of a failed
+    run, nor tables of different runs side by side.
+    """
+    run = storage.new_run(out_dir)
+    written = _clean_and_analyse(spark, raw, run, top_n, k, multiplier)
+    storage.publish_run(spark, out_dir, run)
     return row_counts(spark, written)
 
 
+def run_landing_analysis(
+    spark: SparkSession,
+    files: DataFrame,
+    out_dir: str,
+    top_n: int = TOP_N,
+    k: int = K,
+    multiplier: float = MULTIPLIER,
+) -> DataFrame:
+    """The whole job from a table of landed JSON files; one row per table written.
+
+    Quarantined files and parsed records become tables of the run too.
+    ``Violations`` adds up the counts in each table (clean rows for the clean
+    table), so that a table which lost rows on the way stands out.
+    """
+    run = storage.new_run(out_dir)
+    landed = {name: storage.result_path(run, name) for name in ("quarantined_files", "raw_violation_records")}
+    raw = landing.ingest_landing_files(files, landed["raw_violation_records"], landed["quarantined_files"])
+    written = _clean_and_analyse(spark, raw, run, top_n, k, multiplier)
+    storage.publish_run(spark, out_dir, run)
+    totals = [violations_in(spark.read.parquet(path)).select(F.lit(name).alias("Table_Name"), "Violations") for name, path in written.items()]
+    return row_counts(spark, landed | written).join(functools.reduce(DataFrame.union, totals), "Table_Name", "left")
+
+
+def violations_in(table: DataFrame) -> DataFrame:
+    """One row: the sum of all counts in a result table, or the rows of a table without counts."""
+    counts = [F.coalesce(F.sum(f"`{name}`"), F.lit(0)) for name, kind in table.dtypes if kind == "bigint"]
+    return table.agg((sum(counts[1:], counts[0]) if counts else F.count(F.lit(1))).cast("bigint").alias("Violations"))
+
+
 def run_pipeline(
     spark: SparkSession,
     raw_path: str,

@@ -75,9 +75,11 @@ def cast_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the feed into a stored clean table and returns that table."""
-    path = storage.result_path(work_dir(spark, "clean"), storage.CLEAN_TABLE)
-    jobs.clean_job(raw_records(spark, data_dir), path)
+    """Cleans the feed into a stored clean table, with a report of its row counts beside it, and returns that table."""
+    out = work_dir(spark, "clean")
+    path = storage.result_path(out, storage.CLEAN_TABLE)
+    report = jobs.clean_job(raw_records(spark, data_dir), path)
+    storage.write_result(jobs.quality_frame(spark, report), out, storage.CLEANING_REPORT)
     return storage.read_clean(spark, path)
 
 
@@ -255,6 +257,11 @@ def hotspot_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.hotspot_hour_profile(geocoded_records(spark, data_dir))
 
 
+def monthly_hotspot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotspot cells of each month that are new, lasting or ended since the month before."""
+    return hotspots.monthly_hotspot_changes(geocoded_records(spark, data_dir))
+
+
 # Clustering ---------------------------------------------------------------------
 
 
@@ -315,7 +322,7 @@ def approx_cell_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_hourly_counts_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-hour counts estimated from a one-percent sample."""
-    return approx.approx_hourly_counts_sampled(clean_records(spark, data_dir))
+    return approx.approx_hourly_counts_sampled(raw_records(spark, data_dir))
 
 
 # Versions and arrival --------------------------------------------------------------
@@ -332,12 +339,25 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the whole feed into a new keyed table and returns its rows."""
+    """Merges the feed into a stored keyed table in two deliveries, the later one twice, and returns its rows.
+
+    The repeated merge stands for a delivery that is loaded again after a failure.
+    """
     table = f"{work_dir(spark, 'upsert')}/clean_by_id"
-    upsert.merge_into(raw_records(spark, data_dir), None, table)
+    raw = raw_records(spark, data_dir)
+    arrival = F.unix_micros("received_at")
+    middle = raw.agg(F.avg(arrival)).first()[0] or 0
+    for delivery in (arrival < middle, arrival >= middle, arrival >= middle):
+        upsert.merge_into(raw.where(delivery), table)
     return upsert.current_rows(spark, table)
 
 
+def repeat_locations_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that record the same vehicle type again within ten minutes."""
+    current = records.latest_per_id(clean_records(spark, data_dir, ["received_at", "batch_file"]))
+    return records.repeat_locations_by_vehicle(current)
+
+
 # Site register ------------------------------------------------------------------
 
 
@@ -449,6 +469,11 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_full_analysis(spark, raw_records(spark, data_dir), work_dir(spark, "full"))
 
 
+def run_landing_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job from the landed JSON files; one row per table written."""
+    return jobs.run_landing_analysis(spark, read_input(spark, data_dir, "landing_files"), work_dir(spark, "landing-analysis"))
+
+
 # Further reports ------------------------------------------------------------------
 
 

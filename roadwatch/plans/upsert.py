@@ -1,11 +1,12 @@
-"""Merging the feed into a clean table keyed by violation id.
-
-Each merge reads the previous snapshot of the table (if any), adds the
-newly cleaned rows, keeps the latest version of every id and writes the
-result as a new snapshot; readers use the newest snapshot. Raw rows that
-fail cleaning never reach the merge, so they cannot replace or remove a
-row. Because "latest" is a total order over versions, merging the same
-input again, or in several batches in arrival order, gives the same table.
+"""A clean table keyed by violation id, to which deliveries are merged.
+
+The table is a folder of deliveries. A merge cleans one delivery, keeps the
+latest version of each of its ids and appends those rows, so its cost follows
+the delivery and not the history. Readers take the latest version of every id
+over all deliveries. Because "latest" is a total order over versions, merging
+the same input again, or in several batches in any order, gives the same
+table. Raw rows that fail cleaning never reach the merge, so they cannot
+replace or remove a row.
 """
 
 from __future__ import annotations
@@ -13,24 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators.cleaning import clean
-from roadwatch.operators.records import latest_per_id_with_batch
-from roadwatch.schema import CLEAN_COLUMNS
+from roadwatch.operators.records import latest_per_id, latest_per_id_with_batch
 
 
-def merge_into(raw: DataFrame, previous: str | None, output: str) -> None:
-    """Writes to ``output`` the snapshot ``previous`` merged with the raw rows.
+def merge_into(raw: DataFrame, table: str) -> None:
+    """Merges a delivery of raw rows into ``table``, which the first merge creates."""
+    latest_per_id_with_batch(clean(raw, keep=["received_at", "batch_file"])).write.mode("append").parquet(table)
 
-    The merge is one grouped reduction keyed by id over the union of both
-    sides; the snapshot keeps batch_file so it can take part in later
-    merges.
-    """
-    incoming = clean(raw, keep=["received_at", "batch_file"])
-    rows = incoming
-    if previous is not None:
-        rows = raw.sparkSession.read.parquet(previous).select(incoming.columns).unionByName(incoming)
-    latest_per_id_with_batch(rows).write.mode("overwrite").parquet(output)
 
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """One row per id, its latest version: the eight clean columns and received_at."""
+    return latest_per_id(spark.read.parquet(table))
 
-def current_rows(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The table's rows: the eight clean columns and received_at."""
-    return spark.read.parquet(snapshot).select(CLEAN_COLUMNS + ["received_at"])
+
+def compact(spark: SparkSession, table: str, output: str) -> None:
+    """Writes ``table`` to the new folder ``output`` with one row per id, for later merges and faster reads."""
+    latest_per_id_with_batch(spark.read.parquet(table)).write.parquet(output)

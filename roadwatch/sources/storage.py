@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.schema import RESULT_SCHEMAS
 
 log = logging.getLogger(__name__)
 
 CLEAN_TABLE = "cleaned_traffic_violations"
+CLEANING_REPORT = "cleaning_report"
 STANDARD_DIR = "traffic_analysis_results"
 ADVANCED_DIR = "advanced_traffic_analysis"
 
@@ -27,6 +30,23 @@ def top_locations_name(top_n: int) -> str:
     return f"top_{top_n}_locations"
 
 
+def new_run(base: str) -> str:
+    """A new folder under ``base`` for the tables of one run."""
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def publish_run(spark: SparkSession, base: str, run: str) -> None:
+    """Makes ``run`` the one whose tables readers of ``base`` see."""
+    entry = spark.range(1).select(F.lit(run.rsplit("/", 1)[-1]).alias("Run"), F.current_timestamp().alias("Published_At"))
+    entry.write.mode("append").parquet(f"{base.rstrip('/')}/published_runs")
+
+
+def current_run(spark: SparkSession, base: str) -> str:
+    """The folder of the run published last under ``base``; raises if there is none."""
+    runs = spark.read.parquet(f"{base.rstrip('/')}/published_runs")
+    return f"{base.rstrip('/')}/{runs.agg(F.max_by('Run', 'Published_At')).first()[0]}"
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Scans the clean table; raises if it is missing or unreadable."""
     return spark.read.parquet(path)

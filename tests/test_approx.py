@@ -10,11 +10,16 @@ from roadwatch.operators import approx, cleaning, hotspots, summaries
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def clean(request, spark, data_root):
+def raw(request, spark, data_root):
     path = os.path.join(data_root, request.param, "violation_records.parquet")
     if not os.path.exists(path):
         pytest.skip("table not present")
-    return cleaning.clean(spark.read.parquet(path)).cache()
+    return spark.read.parquet(path)
+
+
+@pytest.fixture(scope="module")
+def clean(raw):
+    return cleaning.clean(raw).cache()
 
 
 def test_distinct_estimates_within_five_percent(clean):
@@ -46,15 +51,14 @@ def test_cell_count_quantiles_rank_bounds(clean):
         assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_sampled_hourly_counts_within_bound(clean):
+def test_sampled_hourly_counts_within_bound(raw, clean):
     exact = {r.Violation_Hour: r.Total_Violations for r in summaries.hourly_counts(clean).collect()}
-    got = {r.Violation_Hour: r.Estimated_Total for r in approx.approx_hourly_counts_sampled(clean).collect()}
+    got = {r.Violation_Hour: r.Estimated_Total for r in approx.approx_hourly_counts_sampled(raw).collect()}
     for hour, c in exact.items():
         bound = 4 * math.sqrt(100 * c) + 100
         assert abs(got.get(hour, 0.0) - c) <= bound
     assert set(got) <= set(exact)
 
 
-def test_sample_is_a_real_sample(clean):
-    df = clean.select(F.lit(1).alias("x"))
-    assert approx.approx_hourly_counts_sampled(clean, fraction=1.0).agg(F.sum("Estimated_Total")).collect()[0][0] == df.count()
+def test_sample_of_everything_counts_every_clean_row(raw, clean):
+    assert approx.approx_hourly_counts_sampled(raw, fraction=1.0).agg(F.sum("Estimated_Total")).collect()[0][0] == clean.count()

@@ -49,7 +49,19 @@ def test_cost_by_k_is_a_brute_force_sum(spark):
     rows = {r.K: r for r in clustering.kmeans_cost_by_k(df, ks=[2, 3]).collect()}
     assert set(rows) == {2, 3}
     for r in rows.values():
-        assert r.Cost >= 0 and 1 <= r.Clusters <= r.K
+        centres = clustering.ordered_centres(clustering.fit_kmeans(df, r.K))
+        nearest = [min((math.dist(p, c), i) for i, c in enumerate(centres)) for p in pts]
+        assert math.isclose(r.Cost, sum(d * d for d, _ in nearest), rel_tol=1e-9)
+        assert r.Clusters == len({i for _, i in nearest})
+    assert clustering.kmeans_cost_by_k(df.limit(2), ks=[3]).count() == 0
+
+
+def test_clusters_do_not_depend_on_how_the_source_is_split(spark):
+    pts = [((i * 0.37) % 5.0, (i * 0.91) % 7.0) for i in range(400)] + [(0.0, 0.0)] * 200
+    df = clean_points(spark, pts)
+    fits = [clustering.ordered_centres(clustering.fit_kmeans(df.repartition(n))) for n in (2, 5, 16)]
+    for other in fits[1:]:
+        assert all(math.dist(a, b) < 1e-9 for a, b in zip(fits[0], other, strict=True))
 
 
 def test_laws_on_the_feed(spark, data_root, tmp_dir):

@@ -53,11 +53,42 @@ def test_rerun_without_coordinates_leaves_no_stale_geo_tables(spark, tmp_dir):
     jobs.run_full_analysis(spark, feed(spark, make_rows(200)), tmp_dir)
     sizes = table_sizes(jobs.run_full_analysis(spark, feed(spark, make_rows(50, with_coordinates=False)), tmp_dir))
     assert sizes["geo_grid_counts"] == sizes["significant_hotspots"] == sizes["kmeans_cluster_density"] == 0
-    advanced = os.path.join(tmp_dir, storage.ADVANCED_DIR)
+    advanced = os.path.join(storage.current_run(spark, tmp_dir), storage.ADVANCED_DIR)
     assert spark.read.parquet(storage.result_path(advanced, "kmeans_cluster_density")).columns == ["prediction", "Violation_Count"]
     assert spark.read.parquet(storage.result_path(advanced, "geo_grid_counts")).count() == 0
 
 
+def test_readers_see_one_complete_run(spark, tmp_dir, monkeypatch):
+    raw = feed(spark, make_rows(50))
+    jobs.run_full_analysis(spark, raw, tmp_dir)
+    first = storage.current_run(spark, tmp_dir)
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.clustering, "assign_clusters", fail)
+        with pytest.raises(RuntimeError):
+            jobs.run_full_analysis(spark, raw.limit(7), tmp_dir)
+    assert storage.current_run(spark, tmp_dir) == first
+    jobs.run_full_analysis(spark, raw, tmp_dir, top_n=5)
+    standard = os.listdir(os.path.join(storage.current_run(spark, tmp_dir), storage.STANDARD_DIR))
+    assert "top_5_locations.parquet" in standard and "top_10_locations.parquet" not in standard
+
+
+def test_landing_run_accounts_for_every_record(spark, small_dir, tmp_dir):
+    files = spark.read.parquet(os.path.join(small_dir, "landing_files.parquet"))
+    rows = {r.Table_Name: r for r in jobs.run_landing_analysis(spark, files, tmp_dir).collect()}
+    clean = rows["cleaned_traffic_violations"].Row_Count
+    assert len(rows) == 12 and clean > 0
+    assert rows["quarantined_files"].Violations is rows["raw_violation_records"].Violations is None
+    for name in ("cleaned_traffic_violations", "hourly_counts", "dayofweek_counts", "type_counts", "type_3hr_crosstab", "type_daytype_counts"):
+        assert rows[name].Violations == clean, name
+    (report,) = spark.read.parquet(storage.result_path(storage.current_run(spark, tmp_dir), storage.CLEANING_REPORT)).collect()
+    assert report.Rows_Read == rows["raw_violation_records"].Row_Count and report.Rows_Kept == clean
+    assert rows["geo_grid_counts"].Violations == rows["kmeans_cluster_density"].Violations == report.Rows_Geocoded
+
+
 def test_unreadable_clean_table_fails_the_job(spark, tmp_dir):
     with pytest.raises(AnalysisException):
         jobs.standard_analysis(spark, f"{tmp_dir}/missing.parquet", f"{tmp_dir}/out")
@@ -78,12 +109,14 @@ def test_merging_in_batches_equals_one_merge(spark, tmp_dir):
     # Made-up corrections: later deliveries of the same ids with new values.
     later = [r[:5] + ("5",) + r[6:8] + ("batch9", r[9] + datetime.timedelta(days=2)) for r in rows[:20]]
     everything = feed(spark, rows + later)
-    upsert.merge_into(everything, None, f"{tmp_dir}/one")
-    upsert.merge_into(feed(spark, rows), None, f"{tmp_dir}/a")
-    upsert.merge_into(feed(spark, later), f"{tmp_dir}/a", f"{tmp_dir}/b")
-    upsert.merge_into(feed(spark, later), f"{tmp_dir}/b", f"{tmp_dir}/c")
+    upsert.merge_into(everything, f"{tmp_dir}/one")
+    for delivery in (rows, later, later):
+        upsert.merge_into(feed(spark, delivery), f"{tmp_dir}/many")
+    upsert.compact(spark, f"{tmp_dir}/many", f"{tmp_dir}/compact")
     one = sorted(upsert.current_rows(spark, f"{tmp_dir}/one").collect())
-    assert one == sorted(upsert.current_rows(spark, f"{tmp_dir}/c").collect())
+    assert one == sorted(upsert.current_rows(spark, f"{tmp_dir}/many").collect())
+    assert one == sorted(upsert.current_rows(spark, f"{tmp_dir}/compact").collect())
+    assert spark.read.parquet(f"{tmp_dir}/compact").count() == 60
     assert len(one) == 60
     assert sum(1 for r in one if r.Severity == 5 and r.Violation_ID in {f"id{i}" for i in range(20)}) == 20
 
@@ -102,10 +135,10 @@ def test_first_and_latest_versions(spark):
 def test_merging_the_same_input_again_changes_nothing(spark, tmp_dir):
     rows = make_rows(40)
     raw = feed(spark, rows + rows)
-    upsert.merge_into(raw, None, f"{tmp_dir}/v1")
-    upsert.merge_into(raw, f"{tmp_dir}/v1", f"{tmp_dir}/v2")
-    first = sorted(upsert.current_rows(spark, f"{tmp_dir}/v1").collect())
-    assert first == sorted(upsert.current_rows(spark, f"{tmp_dir}/v2").collect())
+    upsert.merge_into(raw, f"{tmp_dir}/table")
+    first = sorted(upsert.current_rows(spark, f"{tmp_dir}/table").collect())
+    upsert.merge_into(raw, f"{tmp_dir}/table")
+    assert first == sorted(upsert.current_rows(spark, f"{tmp_dir}/table").collect())
     assert len(first) == 40
 
 
@@ -149,8 +182,8 @@ def test_full_run_tables_equal_the_single_operators(spark, tmp_dir):
     jobs.run_full_analysis(spark, raw, tmp_dir)
     clean = cleaning.clean(raw)
     geo = cleaning.filter_geocoded(clean)
-    std = os.path.join(tmp_dir, storage.STANDARD_DIR)
-    adv = os.path.join(tmp_dir, storage.ADVANCED_DIR)
+    std = os.path.join(storage.current_run(spark, tmp_dir), storage.STANDARD_DIR)
+    adv = os.path.join(storage.current_run(spark, tmp_dir), storage.ADVANCED_DIR)
     stored = lambda base, name: spark.read.parquet(storage.result_path(base, name))
     expected = {
         (std, "hourly_counts"): summaries.hourly_counts(clean),

@@ -48,6 +48,8 @@ CASES = {
     "hotspots_at_precision": (reports.hotspots_at_precision, hotspots.HOTSPOTS_AT_PRECISION_SQL),
     "grid_counts_by_type": (reports.grid_counts_by_type, hotspots.GRID_COUNTS_BY_TYPE_SQL),
     "hotspot_hour_profile": (reports.hotspot_hour_profile, hotspots.HOTSPOT_HOUR_PROFILE_SQL),
+    "monthly_hotspot_changes": (reports.monthly_hotspot_changes, hotspots.MONTHLY_HOTSPOT_CHANGES_SQL),
+    "repeat_locations_by_vehicle": (reports.repeat_locations_by_vehicle, records.REPEAT_LOCATIONS_BY_VEHICLE_SQL),
     "duplicate_violation_ids": (reports.duplicate_violation_ids, records.DUPLICATE_VIOLATION_IDS_SQL),
     "late_arrival_report": (reports.late_arrival_report, records.LATE_ARRIVAL_REPORT_SQL),
     "upsert_clean_violations": (reports.upsert_clean_violations, records.UPSERT_CLEAN_VIOLATIONS_SQL),
