@@ -30,7 +30,7 @@ from roadwatch.llm.texts import by_bytes, whole_text
 #: A word is frequent if it is at least one in so many. There can be no more frequent words than this.
 ONE_IN = 250_000
 #: Merged words that a worker remembers; the memory is bounded, the ids do not depend on it.
-MAX_KNOWN = 600_000
+MAX_KNOWN = 100_000
 
 #: The tokenizer's own rule for words, which the direct way below follows.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -133,16 +133,23 @@ def byte_letters() -> dict[int, str]:
 class Encoder:
     """Encodes whole texts exactly as the tokenizers library does, but each word only once."""
 
-    def __init__(self, tokenizer_path: str, lexicon: str | None = None) -> None:
+    def __init__(self, tokenizer_path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.direct = json.dumps(SPLIT) in self.tokenizer.to_str()
         self.letters = byte_letters()
-        self.lexicon = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")) if lexicon else None
+        self.lexicon_name: str | None = None
+        self.lexicon: Lexicon | None = None
         self.merged: dict[str, bytes] = {}
 
+    def use(self, lexicon: str | None) -> None:
+        """Looks words up in the published file ``lexicon`` from now on. The ids do not depend on it."""
+        if lexicon != self.lexicon_name:
+            self.lexicon = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")) if lexicon else None
+            self.lexicon_name = lexicon
+
     def is_plain(self, text: str) -> bool:
         """Whether ``WORD`` finds the tokenizer's words in the text's lower case."""
         return self.direct and "<|" not in text and PLAIN.fullmatch(text) is not None
@@ -192,9 +199,18 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @functools.cache
+def _shared_encoder(tokenizer_path: str) -> Encoder:
+    return Encoder(tokenizer_path)
+
+
 def encoder(tokenizer_path: str, lexicon: str | None = None) -> Encoder:
-    """One encoder per worker process, tokenizer and lexicon."""
-    return Encoder(tokenizer_path, lexicon)
+    """The worker process's one encoder for a tokenizer, which turns to ``lexicon``.
+
+    Spark reuses workers, so an encoder for each lexicon would pile up.
+    """
+    shared = _shared_encoder(tokenizer_path)
+    shared.use(lexicon)
+    return shared
 
 
 def publish_lexicon(spark: SparkSession, docs: DataFrame, tokenizer_path: str, text: str = "text") -> str:
