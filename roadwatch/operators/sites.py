@@ -1,10 +1,9 @@
 """Matching record locations against the site register.
 
 Names match only as exact text (code points; case, spaces and Unicode form
-all count). The register is a fixed-size table; it is broadcast only after
-its row count has been checked, and joined by shuffle otherwise. Clean rows
-are reduced to their distinct locations before any join, so the join never
-sees the raw row volume or a hot location's rows.
+all count). Clean rows are reduced to their distinct locations before any
+join, so the join never sees the raw row volume or a hot location's rows.
+Adaptive execution broadcasts the register while it is small enough.
 """
 
 from __future__ import annotations
@@ -17,17 +16,10 @@ from roadwatch.operators.cleaning import COORDINATE_SQL, filter_geocoded, with_c
 from roadwatch.operators.summaries import LOCATION_COUNTS_SQL
 from roadwatch.schema import COUNT
 
-# Largest register, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
 # Mean Earth radius in metres, for great-circle distances.
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def sites_without_violations(sites: DataFrame, clean: DataFrame) -> DataFrame:
     """Registered sites whose exact name no clean row carries."""
     register = sites.select("Location", "district", "site_kind")
@@ -37,7 +29,7 @@ def sites_without_violations(sites: DataFrame, clean: DataFrame) -> DataFrame:
 
 def unmatched_locations(location_counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Location counts whose name matches no registered site, 'Unknown' included."""
-    names = broadcast_if_small(sites.select("Location").distinct())
+    names = sites.select("Location").distinct()
     return location_counts.join(names, "Location", "left_anti").select("Location", COUNT)
 
 
@@ -45,10 +37,9 @@ def district_counts(location_counts: DataFrame, sites: DataFrame) -> DataFrame:
     """Violations per district of the site register; unregistered places under a null district.
 
     Works on the per-location counts, so the join sees one row per place
-    rather than every violation; the register side is broadcast only after
-    its size is checked.
+    rather than every violation.
     """
-    register = broadcast_if_small(sites.select("Location", "district"))
+    register = sites.select("Location", "district")
     joined = location_counts.join(register, "Location", "left")
     return joined.groupBy("district").agg(
         F.count("district").alias("Sites"), F.sum(COUNT).cast("bigint").alias(COUNT)
@@ -82,7 +73,7 @@ def site_coordinate_drift(clean: DataFrame, sites: DataFrame) -> DataFrame:
         parse_coordinate(F.btrim(F.col("Latitude"), F.lit(" "))).alias("Site_Latitude"),
         parse_coordinate(F.btrim(F.col("Longitude"), F.lit(" "))).alias("Site_Longitude"),
     ).filter(F.col("Site_Latitude").isNotNull() & F.col("Site_Longitude").isNotNull())
-    joined = points.join(broadcast_if_small(surveyed), "Location")
+    joined = points.join(surveyed, "Location")
     drift = _haversine_m(F.col("Site_Latitude"), F.col("Site_Longitude"), F.col("Mean_Latitude"), F.col("Mean_Longitude"))
     return joined.withColumn("Drift_Metres", drift)
 
