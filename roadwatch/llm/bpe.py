@@ -30,7 +30,7 @@ from roadwatch.llm.texts import by_bytes, whole_text
 #: A word is frequent if it is at least one in so many. There can be no more frequent words than this.
 ONE_IN = 250_000
 #: Merged words that a worker remembers; the memory is bounded, the ids do not depend on it.
-MAX_KNOWN = 100_000
+MAX_KNOWN = 600_000
 
 #: The tokenizer's own rule for words, which the direct way below follows.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
