@@ -1,8 +1,8 @@
 """Quality rules: plain text counts, and how far a document diverges from its language.
 
 Every document gets a histogram over character classes and one over common
-words. The references are the mean histograms of all long enough documents
-of the same language. A document whose Jensen-Shannon distance from either
+words. The references are the mean histograms of all long enough texts of
+the same language, each different text counted once. A document whose Jensen-Shannon distance from either
 reference is too large is no ordinary prose: strings of symbols, shouted
 text, or menus and keyword lists without function words.
 """
@@ -125,6 +125,7 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     return counted.withColumns(
         {
             "language": F.lower(F.col("lang").cast("string")),
+            "text_hash": F.xxhash64("whole", F.crc32("whole")),
             "classes": class_histogram(F.col("whole")),
             "common": common_word_histogram(F.col("whole"), F.col("n_words")),
         }
@@ -134,7 +135,9 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
 def language_references(measured: DataFrame) -> DataFrame:
     """The mean histograms of each language with common words listed: at most one row per such language.
 
-    Every document with enough words counts once, whatever its length.
+    Every different text with enough words counts once, whatever its length
+    and however many copies there are: a text that is repeated often must not
+    decide what is normal.
     """
 
     def mean_of(name: str, size: int) -> Column:
@@ -143,7 +146,8 @@ def language_references(measured: DataFrame) -> DataFrame:
 
     n_common = max(map(len, COMMON_WORDS.values())) + 1
     usable = measured.where((F.col("n_words") >= MIN_WORDS_TO_COMPARE) & F.col("language").isin(*COMMON_WORDS))
-    means = usable.groupBy("language").agg(
+    texts = usable.select("language", "text_hash", "classes", "common").distinct()
+    means = texts.groupBy("language").agg(
         F.count("*").alias("n"), mean_of("classes", len(CHARACTER_CLASSES) + 1), mean_of("common", n_common)
     )
     return means.where(F.col("n") >= MIN_REFERENCE_DOCUMENTS).drop("n")

@@ -82,3 +82,12 @@ def test_secrets_and_redaction(docs, none):
     assert texts[13] == 'BASE = "[REDACTED]"\ndb_password = BASE\n' and texts[12] == '[REDACTED]" [REDACTED]'
     assert all(texts[i] == TEXTS[i] for i in texts if i not in (12, 13))
     assert secrets.redact_secrets(none).where(F.col("text").isNotNull()).count() == 0
+
+
+def test_copies_of_one_text_do_not_decide_what_is_normal(spark):
+    words = "the cat of a house and its dog in some garden is with that hen for one walk on wet grass to".split()
+    prose = [" ".join(random.Random(i).choices(words, k=100)) for i in range(40)]
+    # Made-up junk whose copies are a third of all rows.
+    junk = " ".join(f"{word.upper()}%%{k}" for k, word in enumerate(prose[0].split()))
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, *[junk] * 20])], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(table).collect()} == set(range(40))
