@@ -6,19 +6,22 @@ documents asks for the shard where most of them lie; a shard accepts groups
 up to its quota, and the others ask again elsewhere. Documents without links
 then fill the shards, so that their counts differ by one at most.
 
-Groups larger than a small share of a shard are linked in parts, so that no
-task and no shard has to take a whole group.
+Groups larger than a small share of a shard are placed before the others, each
+as a whole: in one shard if one has room, else in as few as possible. Their
+rows are numbered in parts, so that no task has to take a whole group.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.texts import stored, whole_text
 
 ROUNDS = 3
-#: Linked documents that are moved as one at most.
+#: Rows of one group that a task numbers at most; larger groups are placed first.
 MAX_PART = 20_000
 #: Rows that one bucket of the numbering holds on average.
 BUCKET_ROWS = 10_000
@@ -30,10 +33,32 @@ def _at(values: list[int], index: Column) -> Column:
     return F.get(F.array(*[F.lit(v).cast("long") for v in values]), index)
 
 
-def _propagate(nodes: DataFrame, capacity: list[int]) -> DataFrame:
-    """Adds ``shard`` to linked groups (node, votes: array of (n, shard)); null where no shard had room."""
-    shards = len(capacity)
-    room = list(capacity)
+def place_large(sizes: dict[int, int], room: list[int]) -> list[dict[str, int]]:
+    """Shards for large groups (group: rows), largest first; takes the rows out of ``room``.
+
+    Rows ``first`` to ``end`` (exclusive) of a group go to ``shard``. A group
+    lies in the fullest shard that can take it whole. If none can, it fills
+    the emptiest shards in turn until one can take what is left.
+    """
+    pieces = []
+    for group, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        first = 0
+        while first < size:
+            fitting = [s for s in range(len(room)) if room[s] >= size - first]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            end = min(size, first + room[shard])
+            pieces.append({"group": group, "first": first, "end": end, "shard": shard})
+            room[shard] -= end - first
+            first = end
+    return pieces
+
+
+def _propagate(nodes: DataFrame, room: list[int]) -> DataFrame:
+    """Adds ``shard`` to linked groups (node, votes: array of (n, shard)); null where no shard had room.
+
+    Takes the placed rows out of ``room``.
+    """
+    shards = len(room)
     placed = nodes.withColumn("shard", F.lit(None).cast("int"))
     quota = F.pmod(F.xxhash64("node", F.lit("quota")), F.lit(QUOTA_BUCKETS)).cast("int")
     for turn in range(ROUNDS):
@@ -91,25 +116,36 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     buckets = max(64, total // BUCKET_ROWS)
 
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.lit(shards)).cast("int")
-    copies = rows.groupBy("group").count().where("count > 1").select("group", F.ceil(F.col("count") / part_rows).alias("parts"))
+    copies = stored(rows.groupBy("group").count().where("count > 1"), "shard-groups")
+    parts = F.ceil(F.col("count") / part_rows)
     linked = rows.join(copies, "group", "left").withColumns({
-        "linked": F.col("parts").isNotNull(),
-        "node": F.when(F.col("parts").isNull(), F.xxhash64("group", "id")).otherwise(F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("parts")))),
+        "linked": F.col("count").isNotNull(),
+        "large": F.coalesce(F.col("count") > part_rows, F.lit(False)),
+        "node": F.when(F.col("count").isNull(), F.xxhash64("group", "id")).otherwise(F.xxhash64("group", F.pmod(F.xxhash64("id"), parts))),
         "start": start,
     })
-    linked = stored(linked.drop("group", "parts"), "shard-links")
-    votes = linked.where("linked").groupBy("node", "start").count()
+    linked = stored(linked.drop("count"), "shard-links")
+    room = list(capacity)
+    # Few rows: a large group has more than part_rows documents.
+    pieces = place_large({r["group"]: r["count"] for r in copies.where(F.col("count") > part_rows).collect()}, room)
+    listed = F.from_json(F.lit(json.dumps(pieces)), "array<struct<group: long, first: long, end: long, shard: int>>")
+    plan = docs.sparkSession.range(1).select(F.inline(listed)).withColumnRenamed("group", "planned")
+    inside = (F.col("group") == F.col("planned")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end"))
+    large = _numbered(linked.where("large"), ["group"], buckets, "place").join(F.broadcast(plan), inside)
+
+    others = linked.where("not large")
+    votes = others.where("linked").groupBy("node", "start").count()
     nodes = votes.groupBy("node").agg(F.sum("count").alias("size"), F.collect_list(F.struct(F.col("count").alias("n"), F.col("start").alias("shard"))).alias("votes"))
-    homes = _propagate(nodes, capacity).where(F.col("shard").isNotNull()).select("node", "shard")
-    homed = stored(linked.join(homes, "node", "left"), "shard-homes")
+    homes = _propagate(nodes, room).where(F.col("shard").isNotNull()).select("node", "shard")
+    columns = ["key", "size", "text_crc32", "id", "node", "shard"]
+    homed = stored(others.join(homes, "node", "left").select(*columns).union(large.select(*columns)), "shard-homes")
 
     settled = _numbered(homed.where(F.col("shard").isNotNull()), ["shard"], buckets, "slot")
-    taken = {r.shard: r["count"] for r in homes.join(nodes, "node").groupBy("shard").agg(F.sum("size").alias("count")).collect()}
+    taken = [capacity[s] - room[s] for s in range(shards)]
     # The rest is numbered throughout and fills what each shard has left.
-    room = [capacity[s] - taken.get(s, 0) for s in range(shards)]
     ends = [sum(room[: s + 1]) for s in range(shards)]
     rest = _numbered(homed.where(F.col("shard").isNull()).withColumn("all", F.lit(0)), ["all"], buckets, "place").drop("all")
     shard = sum((F.col("place") >= end).cast("int") for end in ends)
-    filled = rest.withColumn("shard", shard).withColumn("slot", F.col("place") - _at([0, *ends[:-1]], F.col("shard")) + _at([taken.get(s, 0) for s in range(shards)], F.col("shard")))
+    filled = rest.withColumn("shard", shard).withColumn("slot", F.col("place") - _at([0, *ends[:-1]], F.col("shard")) + _at(taken, F.col("shard")))
     columns = [F.col("key").alias(key), "size", "text_crc32", "shard", "slot"]
     return settled.select(*columns).union(filled.select(*columns))

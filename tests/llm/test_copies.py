@@ -69,3 +69,11 @@ def test_shards_are_even_and_keep_copies_together(spark, none):
         homes.setdefault(texts[r.doc_id], set()).add(r.shard)
     assert sum(len(homes[f"pair {i}"]) > 1 for i in range(200)) <= 7
     assert sharding.assign_shards(none, 7).count() == 0
+
+
+def test_large_groups_take_as_few_shards_as_possible(spark):
+    texts = ["third"] * 320 + ["most of a shard"] * 50 + ["half a shard"] * 30 + [f"single {i}" for i in range(560)]
+    rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 16).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(16) for k in range(60)]
+    homes = {t: len({r.shard for r in rows if texts[r.doc_id] == t}) for t in ("third", "most of a shard", "half a shard")}
+    assert homes == {"third": 6, "most of a shard": 1, "half a shard": 1}
