@@ -28,9 +28,10 @@ MIN_ASSIGNED = 12
 MIN_ACCESS = 18
 
 #: One assignment: a name, an operator, and a quoted string, a bare value or another name.
+#: Values of any length are taken to their end; possessive repeats keep the search linear.
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]{0,100})["']?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*"""
-    r"""(?:"(?P<double>[^"\\\n]{1,4096})"|'(?P<single>[^'\\\n]{1,4096})'|(?P<bare>[^\s"',;(){}\[\]<>]{1,4096}))""",
+    r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"',;(){}\[\]<>]++))""",
     re.ASCII,
 )
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*", re.ASCII)
@@ -89,7 +90,11 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The spans of the fixed patterns, and those that only the assignments show; sorted by start, then kind."""
+    """The spans of the fixed patterns, and those that only the assignments show; sorted by start, then kind.
+
+    A literal that a fixed pattern covers in part is reported whole, so that
+    redaction leaves no rest of it.
+    """
     lower = text.lower() if "=" in text or ":" in text else ""
     base = [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in lower for word in ("passw", "secret", "token", "api")) or "ſ" in text:
@@ -98,7 +103,7 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
         base += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     added = []
     if lower and any(word.split()[0] in lower for word in SENSITIVE_NAMES):
-        added = [("assign", a, b) for a, b in assigned_secrets(text) if not any(s < b and e > a for _, s, e in base)]
+        added = [("assign", a, b) for a, b in assigned_secrets(text) if not any(s <= a and b <= e for _, s, e in base)]
 
     def order(span: tuple[str, int, int]) -> tuple[int, int]:
         return span[1], KINDS.index(span[0])

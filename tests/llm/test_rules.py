@@ -91,3 +91,18 @@ def test_copies_of_one_text_do_not_decide_what_is_normal(spark):
     junk = " ".join(f"{word.upper()}%%{k}" for k, word in enumerate(prose[0].split()))
     table = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, *[junk] * 20])], "doc_id long, text string, lang string")
     assert {r.doc_id for r in quality.keep_good(table).collect()} == set(range(40))
+
+
+def test_secrets_are_redacted_to_their_end():
+    # Made-up credentials: very long, with escapes, and with characters that end the fixed pattern early.
+    long = "aB3x9Kq7Lm" * 600
+    texts = {
+        f"credentials={long} end": "credentials=[REDACTED] end",
+        f'credentials = "{long}" end': 'credentials = "[REDACTED]" end',
+        r'db_pwd = "aB3\\x9Kq7Lm" end': 'db_pwd = "[REDACTED]" end',
+        r"auth_pwd = 'aB3\'x9Kq7Lm' end": "auth_pwd = '[REDACTED]' end",
+        'password = "hunter2XyZ99q!tail7" end': '[REDACTED]" end',
+    }
+    for text, want in texts.items():
+        base, added = secrets.scan(text)
+        assert secrets.redact(text, base + added) == want
