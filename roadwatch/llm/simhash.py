@@ -163,6 +163,15 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def component_minima(coded: DataFrame, order: Column, distance: int) -> DataFrame:
+    """For every fingerprint in the column ``code`` the least ``order`` of all rows in its component: code and component."""
+    codes = stored(coded.groupBy("code").agg(F.min(order).alias("first")), "codes")
+    member = connected(link_codes(codes, distance))
+    rooted = codes.join(member, codes.code == member.node, "left").select("code", "first", F.coalesce("root", "code").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
+    return rooted.join(smallest, "root").select("code", "component")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, distance: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` (signed) and ``component``: the smallest key that near-duplicate links reach.
 
@@ -171,20 +180,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int, distance: int, key: str
     smallest key is null only if it has no other. Every row is kept.
     """
     coded = stored(docs.select(F.col(key).alias("key"), fingerprints(whole_text(text), shingle_words).alias("code")), "fingerprints")
-    codes = stored(coded.groupBy("code").agg(F.min("key").alias("first")), "codes")
-    member = connected(link_codes(codes, distance))
-    rooted = codes.join(member, codes.code == member.node, "left").select("code", "first", F.coalesce("root", "code").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    components = rooted.join(smallest, "root").select("code", "component")
+    components = component_minima(coded, F.col("key"), distance)
     return coded.join(components, "code").select(F.col("key").alias(key), F.col("code").alias("fingerprint"), "component")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, distance: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of every near-duplicate component, with the columns of ``docs``.
+    """Exactly one row of every near-duplicate component, with the columns of ``docs``: the one with the smallest key.
 
-    Keys must be unique. Documents with a null key are kept only if their
-    component has no other.
+    Rows are told apart by a number of their own, so keys may repeat or be
+    null: of rows with the same key in a component one stays, and different
+    texts under one key do not displace each other. A row with a null key is
+    kept only if its component has no other.
     """
-    found = near_duplicates(docs, shingle_words, distance, key, text)
-    repeats = found.where(~F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("_repeat"))
-    return docs.join(repeats, docs[key].eqNullSafe(repeats["_repeat"]), "left_anti")
+    numbered = docs.select(
+        F.struct("*").alias("row"), fingerprints(whole_text(text), shingle_words).alias("code"), F.monotonically_increasing_id().alias("id")
+    )
+    rows = stored(numbered, "numbered-documents")
+    coded = rows.select("code", "id", F.col("row")[key].alias("key"))
+    kept = component_minima(coded, F.struct(F.col("key").isNull(), "key", "id"), distance).select("code", F.col("component.id").alias("kept"))
+    repeats = coded.join(kept, "code").where("id != kept").select("id")
+    return rows.join(repeats, "id", "left_anti").select("row.*")

@@ -77,3 +77,10 @@ def test_large_groups_take_as_few_shards_as_possible(spark):
     assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(16) for k in range(60)]
     homes = {t: len({r.shard for r in rows if texts[r.doc_id] == t}) for t in ("third", "most of a shard", "half a shard")}
     assert homes == {"third": 6, "most of a shard": 1, "half a shard": 1}
+
+
+def test_one_row_stays_of_repeated_rows(spark):
+    other = "Quite another text about ships that sail over the sea at night. "
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (1, other), (None, "lone words here"), (None, "lone words here"), (None, PROSE)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, PROSE), (1, other), (None, "lone words here")], key=str)
