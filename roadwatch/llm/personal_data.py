@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, payment cards and phone numbers in their
 usual form are found by pattern. They seed a bootstrapped search for others:
 the two words before a seed form a lexical pattern, and patterns and
 instances score each other over a bipartite graph for a few rounds. A
-pattern is trusted as far as the tokens it introduces are known identifiers.
+pattern is trusted unless it also introduces identifiers of other kinds or
+ordinary tokens with digits; values it alone could explain do not speak
+against it.
 Tokens of a fitting shape that trusted patterns introduce, or that are known
 identifiers from elsewhere, are added.
 """
@@ -35,6 +37,10 @@ ROUNDS = 3
 #: A pattern needs this many different known identifiers behind it.
 MIN_SEEDS = 5
 MIN_SCORE = 0.9
+#: The kind of tokens that have no identifier's shape.
+ORDINARY = "ordinary"
+#: Share of ordinary numbers that look like an identifier by chance: one in ten passes a card's check digit.
+CHANCE = 0.1
 
 
 def _digits(found: Column) -> Column:
@@ -95,7 +101,7 @@ def _context(text: Column, start: Column) -> Column:
 
 
 def mentions(text: Column, known: Column) -> Column:
-    """Every identifier and every token that could be one, with its context: (kind, start, end, value, context, seed)."""
+    """Every identifier and every other token with a digit or an at sign: (kind, start, end, value, context, seed)."""
 
     def mention(kind: Column, start: Column, value: Column, seed: bool) -> Column:
         return F.struct(
@@ -113,10 +119,10 @@ def mentions(text: Column, known: Column) -> Column:
         spans_of(text, TOKEN),
         lambda t: (t["end"] - t["start"] <= MAX_IDENTIFIER) & ~F.exists(known, lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])),
     )
-    shaped = F.filter(F.transform(free, bare), lambda t: _shape(t["value"]).isNotNull())
+    tokens = F.filter(F.transform(free, bare), lambda t: t["value"] != "")
     return F.concat(
         F.transform(known, lambda k: mention(k["kind"], k["start"], k["found"], True)),
-        F.transform(shaped, lambda t: mention(_shape(t["value"]), t["start"], t["value"], False)),
+        F.transform(tokens, lambda t: mention(F.coalesce(_shape(t["value"]), F.lit(ORDINARY)), t["start"], t["value"], False)),
     )
 
 
@@ -124,19 +130,27 @@ def score_instances(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scores of instances (kind, value) and of patterns (kind, context), from 0 to 1.
 
     ``found`` has one row per mention. Each pair counts once, however often
-    it occurs. A pattern's score is the mean score of its instances, counting
-    one unknown more; an instance's is the chance that at least one of its
-    trusted patterns is right. Seeds keep the score 1.
+    it occurs. A pattern's score is the share of its known instances among
+    these and its errors: identifiers of other kinds, ordinary tokens, and as
+    many as chance explains, at least one. Unseen instances are no errors,
+    but if they far outnumber the known ones, those may be known by chance.
+    An instance's score is the chance that at least one of its trusted
+    patterns is right. Seeds keep the score 1.
     """
     pairs = stored(found.groupBy("kind", "context", "value").agg(F.max("seed").alias("seed")), "identifier-graph")
     instances = pairs.groupBy("kind", "value").agg(F.max("seed").cast("double").alias("score"))
+    settled = pairs.where((F.col("context") != "") & (F.col("seed") | (F.col("kind") == ORDINARY))).groupBy("context").agg(F.count("*").alias("settled"))
+    errors = F.col("settled") - F.col("seeds") + F.greatest(F.lit(1.0), CHANCE * (F.col("n") - F.col("known")))
     for _ in range(ROUNDS):
         patterns = (
             pairs.where(F.col("context") != "")
             .join(instances, ["kind", "value"])
             .groupBy("kind", "context")
-            .agg((F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if("seed").alias("seeds"))
-            .where((F.col("seeds") >= MIN_SEEDS) & (F.col("trust") >= MIN_SCORE))
+            .agg(F.sum("score").alias("known"), F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
+            .where(F.col("seeds") >= MIN_SEEDS)
+            .join(settled, "context")
+            .select("kind", "context", "seeds", (F.col("known") / (F.col("known") + errors)).alias("trust"))
+            .where(F.col("trust") >= MIN_SCORE)
         )
         doubt = F.exp(F.sum(F.log(1 - F.coalesce("trust", F.lit(0.0)))))
         instances = (

@@ -106,3 +106,14 @@ def test_secrets_are_redacted_to_their_end():
     for text, want in texts.items():
         base, added = secrets.scan(text)
         assert secrets.redact(text, base + added) == want
+
+
+def test_unseen_values_do_not_speak_against_a_context(spark):
+    # Made-up numbers: a third of those to call are national; most order numbers fail the check digit of a card.
+    calls = [f"please call me +49 170 55{i:05} today" for i in range(20)] + [f"please call me 0170-55{i:05} today" for i in range(10)]
+    orders = [f"see order number {4000000000000000 + 7 * i} today" for i in range(200)]
+    mixed = [f"our new code +49 171 55{i:05} today" for i in range(20)] + [f"our new code {i}x today" for i in range(10)] + ["our new code 0171-5500001 today"]
+    texts = calls + orders + mixed
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.added] for r in personal_data.find_personal_data(table).collect() if r.added}
+    assert added == {20 + i: [f"0170-55{i:05}"] for i in range(10)}
