@@ -1,9 +1,8 @@
 """Balanced shards that keep equal documents together.
 
-Label propagation under quotas: documents start in shards by the hash of
-their row, and equal texts are linked. In each round every group of linked
-documents asks for the shard where most of them lie; a shard accepts groups
-up to its quota, and the others ask again elsewhere. Documents without links
+Documents start in shards by the hash of their row. Every group of equal texts
+asks for the shard where most of its documents start; a shard accepts groups
+up to its quota, and the others ask again elsewhere for a few rounds. Documents without links
 then fill the shards, so that their counts differ by one at most.
 
 Groups larger than a small share of a shard are placed before the others, each
@@ -53,7 +52,7 @@ def place_large(sizes: dict[int, int], room: list[int]) -> list[dict[str, int]]:
     return pieces
 
 
-def _propagate(nodes: DataFrame, room: list[int]) -> DataFrame:
+def _place_by_votes(nodes: DataFrame, room: list[int]) -> DataFrame:
     """Adds ``shard`` to linked groups (node, votes: array of (n, shard)); null where no shard had room.
 
     Takes the placed rows out of ``room``.
@@ -136,7 +135,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     others = linked.where("not large")
     votes = others.where("linked").groupBy("node", "start").count()
     nodes = votes.groupBy("node").agg(F.sum("count").alias("size"), F.collect_list(F.struct(F.col("count").alias("n"), F.col("start").alias("shard"))).alias("votes"))
-    homes = _propagate(nodes, room).where(F.col("shard").isNotNull()).select("node", "shard")
+    homes = _place_by_votes(nodes, room).where(F.col("shard").isNotNull()).select("node", "shard")
     columns = ["key", "size", "text_crc32", "id", "node", "shard"]
     homed = stored(others.join(homes, "node", "left").select(*columns).union(large.select(*columns)), "shard-homes")
 
