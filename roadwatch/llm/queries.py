@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, decontamination, packed_ids, personal_data, quality, secrets, sharding, simhash, token_counts, url_filter
+from roadwatch.llm import bpe, decontamination, packed_ids, personal_data, quality, quality_neighbours, secrets, sharding, simhash, token_counts, url_filter
 from roadwatch.llm.texts import read_table, span_list, stored
 from roadwatch.session import work_dir
 
@@ -16,6 +16,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 #: Documents with more tokens do not fit into one training sequence.
 MAX_TOKENS = 4096
 
+#: Documents with at least this quality score count as good.
+GOOD_SCORE = 0.7
+
 END_ID = 2
 SHARDS = 16
 
@@ -114,3 +117,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels; the others are held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    voters = quality_neighbours.learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = quality_neighbours.score_quality(docs, voters)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
