@@ -3,10 +3,10 @@
 Only a file that is one complete JSON array is ingested; every other file
 is quarantined with its reason. The batch job handles a set of files at
 once. The incremental job is a Structured Streaming query run with an
-available-now trigger: each run picks up the files not yet processed, and
-the checkpoint plus the file sink's commit log make every file's rows
-appear exactly once however often a run is stopped and restarted. A file
-whose batch was interrupted is simply redone.
+available-now trigger: each run picks up the files not yet processed and
+writes their rows into a folder per batch. A batch that was interrupted is
+redone and replaces its own folder, so every file's rows appear exactly once
+however often a run is stopped and restarted.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import RAW_FIELDS
-from roadwatch.sources.raw_json import parse_landing_arrays, split_tagged, tag_payloads
+from roadwatch.sources.raw_json import split_tagged, tag_payloads
 
 LANDING_SCHEMA = "file_name string, received_at timestamp, payload string"
 ROW_COLUMNS = ["file_name", "received_at"] + RAW_FIELDS
 
 
-def _split(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return parse_landing_arrays(landing, keep=["received_at"])
-
-
 def ingest_landing_files(landing: DataFrame, raw_store: str, quarantine: str) -> DataFrame:
     """Appends the records of well-formed files to ``raw_store`` and bad files to ``quarantine``.
 
@@ -70,38 +68,42 @@ def json_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     )
 
 
-def start_ingest(landing_stream: DataFrame, out_dir: str, available_now: bool = True):
-    """Starts the two streaming queries (records, quarantine) of one ingest.
-
-    Both read the same source with their own checkpoints, so each output
-    holds every file exactly once.
-    """
-    good, bad = _split(landing_stream)
+def start_ingest(landing_stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the streaming query of one ingest: every file is parsed once, for both the records and the quarantine."""
     base = out_dir.rstrip("/")
-    queries = []
-    for name, df in (("rows", good), ("quarantine", bad)):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", f"{base}/{name}")
-            .option("checkpointLocation", f"{base}/_checkpoints/{name}")
-            .queryName(f"landing_{name}_{abs(hash(base)) % 10**8}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    return queries
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tagged = tag_payloads(batch, keep=["received_at"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, rows in zip(("rows", "quarantine"), split_tagged(tagged, keep=["received_at"])):
+                rows.write.mode("overwrite").parquet(f"{base}/{name}/batch={batch_id}")
+        finally:
+            tagged.unpersist()
+
+    writer = landing_stream.writeStream.option("checkpointLocation", f"{base}/_checkpoints/landing").foreachBatch(store)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def run_incremental_ingest(landing_stream: DataFrame, out_dir: str) -> None:
     """One run: ingests every file not yet processed, then stops."""
-    for q in start_ingest(landing_stream, out_dir):
-        q.awaitTermination()
+    start_ingest(landing_stream, out_dir).awaitTermination()
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches; none before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored records, each file's rows once, with the file's received_at."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/rows").select(ROW_COLUMNS)
+    columns = ", ".join(f"{c} string" for c in RAW_FIELDS)
+    return _stored(spark, f"{out_dir.rstrip('/')}/rows", f"file_name string, received_at timestamp, {columns}").select(ROW_COLUMNS)
 
 
 def quarantined_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined files with their reasons."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine")
+    schema = "file_name string, received_at timestamp, Reason string"
+    return _stored(spark, f"{out_dir.rstrip('/')}/quarantine", schema).select("file_name", "received_at", "Reason")

@@ -7,16 +7,17 @@ text.
 
 Two forms of input are supported:
 
-* files in a folder, read by Spark's JSON reader (:func:`read_raw_json`);
+* files in a folder (:func:`read_raw_json`);
 * a table of landed files with one payload text per row
-  (:func:`parse_whole_files`, :func:`parse_landing_arrays`), parsed with
-  ``from_json`` in parallel over rows, so a few thousand large files do not
-  each become one task of a multi-line scan.
+  (:func:`parse_whole_files`, :func:`parse_landing_arrays`).
+
+Both are parsed with ``from_json``. It rewrites numbers (52.10 becomes 52.1),
+so these are first turned into marked strings, which keep their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,13 @@ from roadwatch.schema import RAW_FIELDS, RAW_SCHEMA
 
 ARRAY_OF_RECORDS = T.ArrayType(RAW_SCHEMA)
 
+#: Stands before a number that was made a string. No text that is interchanged contains this code point.
+NUMBER_MARK = "\uffff"
+_STRING = r'"(?:[^"\\]|\\[\s\S])*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-]|\s*+:)"
+#: The next number outside of strings. It must follow the one before, so that no string is entered half-way.
+NEXT_NUMBER = rf'\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)({_NUMBER})'
+
 # Text that is only white space: an empty file.
 BLANK_SHAPE = r"^\s*$"
 # Text that starts with '[' and ends with ']', white space aside.
@@ -42,8 +50,8 @@ def read_raw_json(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     which Spark can split across tasks. ``file_name`` gives each row's
     source file.
     """
-    df = spark.read.schema(RAW_SCHEMA).option("multiLine", multi_line).json(path)
-    return df.select(F.col("_metadata.file_path").alias("file_name"), *RAW_FIELDS)
+    files = spark.read.text(path, wholetext=multi_line)
+    return parse_whole_files(files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("payload")))
 
 
 def write_raw_json(df: DataFrame, path: str) -> None:
@@ -55,8 +63,25 @@ def write_raw_json(df: DataFrame, path: str) -> None:
     df.select(RAW_FIELDS).write.mode("overwrite").json(path)
 
 
-def _records(payload) -> F.Column:
-    return F.from_json(payload, ARRAY_OF_RECORDS)
+def _with_marked_numbers(payload: Column) -> Column:
+    """The JSON text with every number as a string behind ``NUMBER_MARK``."""
+    return F.regexp_replace(payload, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def _record(parsed: Column) -> Column:
+    """A parsed record whose marked strings are numbers again, also inside nested values."""
+
+    def field(name: str) -> Column:
+        value = parsed[name]
+        nested = F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*)"', "$1")
+        text = F.when(value.startswith(NUMBER_MARK), F.substr(value, F.lit(2))).when(value.contains(NUMBER_MARK), nested).otherwise(value)
+        return text.alias(name)
+
+    return F.struct(*map(field, RAW_FIELDS))
+
+
+def _records(payload: Column) -> Column:
+    return F.transform(F.from_json(_with_marked_numbers(payload), ARRAY_OF_RECORDS), _record)
 
 
 def parse_whole_files(landing: DataFrame) -> DataFrame:
@@ -75,7 +100,7 @@ def parse_whole_files(landing: DataFrame) -> DataFrame:
     return landing.select("file_name", F.inline(records))
 
 
-def _is_one_array(payload) -> F.Column:
+def _is_one_array(payload: Column) -> Column:
     """Whether the text is exactly one JSON array.
 
     The parser stops after the first value, so the text is parsed as the
@@ -86,7 +111,7 @@ def _is_one_array(payload) -> F.Column:
     return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == END_MARK), F.lit(False))
 
 
-def classify_payload() -> F.Column:
+def classify_payload() -> Column:
     """Quarantine reason of a landed file, null when it is one complete JSON array."""
     payload = F.col("payload")
     return (
@@ -97,10 +122,17 @@ def classify_payload() -> F.Column:
     )
 
 
-def _elements(payload) -> F.Column:
+def _elements(payload: Column) -> Column:
     """One record per array element; an element that is no object gives an all-null record."""
     nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS])
-    mixed = F.transform(F.from_json(payload, "array<string>"), lambda e: F.coalesce(F.when(e.startswith("{"), F.from_json(e, RAW_SCHEMA)), nothing))
+    marked = _with_marked_numbers(payload)
+    # Parsed as strings, an object and a string that holds its text look alike, so the kinds are taken from a second reading.
+    kinds = F.transform(F.from_json(marked, "array<variant>"), lambda v: F.schema_of_variant(v))
+    mixed = F.zip_with(
+        F.from_json(marked, "array<string>"),
+        kinds,
+        lambda text, kind: F.coalesce(F.when(kind.startswith("OBJECT"), _record(F.from_json(text, RAW_SCHEMA))), nothing),
+    )
     return F.coalesce(_records(payload), mixed)
 
 

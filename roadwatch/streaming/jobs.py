@@ -124,25 +124,32 @@ def stream_type_counts(feed: DataFrame, out: str, available_now: bool = True) ->
     return stream_counts(feed, ["Violation_Type"], out, "type_counts", available_now=available_now)
 
 
-def stream_grid_counts(feed: DataFrame, out: str, precision: int = 3, available_now: bool = True) -> StreamingQuery:
+def stream_grid_counts(
+    feed: DataFrame,
+    out: str,
+    precision: int = 3,
+    available_now: bool = True,
+    name: str = "geo_grid_counts",
+    then: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
     """Running per-cell counts, written as the cells each micro-batch changed.
 
     A grid can hold very many cells, so the aggregation runs in update mode.
     Each batch writes only its changed cells, with their new totals, into
     its own ``batch=<id>`` folder, which a replayed batch rewrites. Counts
     only grow, so :func:`current_counts` reads the current table as the
-    largest total per cell.
+    largest total per cell. After each batch ``then`` gets that table.
     """
     key = grid_key(F.col("Latitude"), F.col("Longitude"), precision).alias("Geo_Grid_Cell")
     counts = cleaning.filter_geocoded(cleaned(feed)).groupBy(key).agg(F.count(F.lit(1)).alias(COUNT))
-    table = result_path(out, "geo_grid_counts")
+    table = result_path(out, name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        if then:
+            then(current_counts(batch.sparkSession, table, "Geo_Grid_Cell"))
 
-    writer = counts.writeStream.outputMode("update").option(
-        "checkpointLocation", f"{out}/_checkpoints/geo_grid_counts"
-    ).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/{name}").foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
@@ -187,25 +194,21 @@ def ranked_locations(counts: DataFrame, top_n: int = 10) -> DataFrame:
 def stream_hotspots(
     feed: DataFrame, out: str, precision: int = 3, multiplier: float = 3.0, available_now: bool = True
 ) -> StreamingQuery:
-    """Running grid counts; after each update the current hotspot set is published."""
-    key = grid_key(F.col("Latitude"), F.col("Longitude"), precision).alias("Geo_Grid_Cell")
-    counts = cleaning.filter_geocoded(cleaned(feed)).groupBy(key).agg(F.count(F.lit(1)).alias(COUNT))
+    """Running grid counts; after each update the current hotspot set is published.
+
+    The stream hands over only the cells that a batch changed; the rule is
+    applied to the stored counts.
+    """
     path = result_path(out, "significant_hotspots")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            hotspots.significant_hotspots(batch, multiplier).write.mode("overwrite").parquet(path)
-        finally:
-            batch.unpersist()
+    def publish(counts: DataFrame) -> None:
+        hotspots.significant_hotspots(counts, multiplier).write.mode("overwrite").parquet(path)
 
-    return publish_complete(counts, publish, f"{out}/_checkpoints/significant_hotspots", available_now)
+    return stream_grid_counts(feed, out, precision, available_now, "hotspot_grid_counts", publish)
 
 
-def _window_columns(counts: DataFrame) -> DataFrame:
-    return counts.select(
-        F.col("window.start").alias("Window_Start"), F.col("window.end").alias("Window_End"), COUNT
-    )
+def _window_columns(counts: DataFrame, *more: str) -> DataFrame:
+    return counts.select(F.col("window.start").alias("Window_Start"), F.col("window.end").alias("Window_End"), COUNT, *more)
 
 
 def stream_hourly_windows(feed: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
@@ -219,20 +222,44 @@ def stream_hourly_windows(feed: DataFrame, out: str, available_now: bool = True)
     return publish_complete(counts, publish, f"{out}/_checkpoints/hourly_windows", available_now)
 
 
+def land_in_arrival_order(feed: DataFrame, folder: str, every: str = "WEEK") -> None:
+    """Writes the feed as one file per calendar period of arrival, oldest first, for a stream to pick up one by one."""
+    period = F.date_trunc(every, "received_at")
+    for (start,) in sorted(feed.select(period).distinct().collect()):
+        name = f"violation_records_{start:%Y%m%d}.parquet"
+        feed.where(period == F.lit(start)).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
 def stream_hourly_windows_watermarked(
     feed: DataFrame, out: str, delay: str = WATERMARK_DELAY, available_now: bool = True
 ) -> StreamingQuery:
     """Counts per one-hour window, dropping rows older than the watermark.
 
-    A window is appended once the watermark (newest event time seen minus
-    ``delay``) passes its end; rows for windows already closed are
-    discarded, and state for them is freed.
+    The watermark is the newest event time so far minus ``delay``. After each
+    batch the state of windows that it has passed is freed, and from the next
+    but one batch on (or after a restart) their rows are discarded. Each batch writes the windows that it changed into its own
+    folder; :func:`watermarked_windows` reads the current counts.
     """
-    rows = cleaned(feed).withWatermark("Timestamp", delay)
-    counts = rows.groupBy(F.window("Timestamp", "1 hour")).agg(F.count(F.lit(1)).alias(COUNT))
-    return append_to_files(
-        _window_columns(counts), f"{out}/hourly_windows_watermarked", f"{out}/_checkpoints/hourly_windows_watermarked", available_now
-    )
+    rows = cleaned(feed).withColumn("Newest", F.col("Timestamp")).withWatermark("Timestamp", delay)
+    counts = rows.groupBy(F.window("Timestamp", "1 hour")).agg(F.count(F.lit(1)).alias(COUNT), F.max("Newest").alias("Newest"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _window_columns(batch, "Newest").write.mode("overwrite").parquet(f"{out}/hourly_windows_watermarked/batch={batch_id}")
+
+    checkpoint = f"{out}/_checkpoints/hourly_windows_watermarked"
+    return _trigger(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish), available_now).start()
+
+
+def watermarked_windows(spark: SparkSession, out: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The windows counted so far by :func:`stream_hourly_windows_watermarked`.
+
+    ``Is_Final`` tells whether the watermark has passed a window's end. Once a
+    run has ended, the counts of such windows no longer change.
+    """
+    written = spark.read.parquet(f"{out}/hourly_windows_watermarked")
+    newest = written.agg((F.max("Newest") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    counts = written.groupBy("Window_Start", "Window_End").agg(F.max(COUNT).alias(COUNT))
+    return counts.withColumn("Is_Final", F.col("Window_End") <= newest.scalar())
 
 
 FIRST_VERSION_COLUMNS = CLEAN_COLUMNS + ["received_at"]

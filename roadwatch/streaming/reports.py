@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.plans import landing
 from roadwatch.schema import CLEAN_COLUMNS
-from roadwatch.session import configure_session, work_dir
+from roadwatch.session import configure_session, table_path, work_dir
 from roadwatch.sources.storage import result_path
 from roadwatch.streaming import jobs
 
@@ -68,10 +68,13 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per one-hour window, rows behind the watermark discarded."""
+    """Counts per one-hour window of the feed in weekly deliveries, rows behind the watermark discarded; open windows are marked."""
+    configure_session(spark)
     out = work_dir(spark, "stream-windows-watermarked")
-    jobs.await_all(jobs.stream_hourly_windows_watermarked(_feed(spark, data_dir), out))
-    return spark.read.parquet(f"{out}/hourly_windows_watermarked")
+    jobs.land_in_arrival_order(spark.read.parquet(table_path(data_dir, "violation_records")), f"{out}/feed")
+    feed = jobs.feed_stream(spark, f"{out}/feed/*", glob="*.parquet", max_files_per_trigger=1)
+    jobs.await_all(jobs.stream_hourly_windows_watermarked(feed, out))
+    return jobs.watermarked_windows(spark, out)
 
 
 def stream_dedupe_ids(spark: SparkSession, data_dir: str) -> DataFrame:

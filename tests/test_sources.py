@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from roadwatch.plans import landing
 from roadwatch.schema import RAW_FIELDS, RAW_SCHEMA
 from roadwatch.sources import raw_json, storage
@@ -38,7 +40,8 @@ def test_whole_file_reader_matches_spark_json_reader(spark, tmp_dir):
     from_files = raw_json.read_raw_json(spark, tmp_dir).collect()
     from_table = raw_json.parse_whole_files(landing_table(spark)).collect()
     strip = lambda rows: sorted((os.path.basename(r.file_name),) + tuple(r[c] for c in RAW_FIELDS) for r in rows)
-    assert strip(from_files) == [(r[0],) + r[1:] for r in strip(from_table)]
+    engine = spark.read.schema(RAW_SCHEMA).option("multiLine", True).json(tmp_dir).select(F.col("_metadata.file_path").alias("file_name"), *RAW_FIELDS)
+    assert strip(from_files) == strip(from_table) == strip(engine.collect())
     ids = by_id(from_table)
     assert ids["v1"].Severity == "3" and ids["v1"].Latitude == "52.1"
     assert ids["v2"].Violation_Type is None
@@ -89,6 +92,35 @@ def test_json_folder_stream_ingests_each_file_once(spark, tmp_dir):
     assert [os.path.basename(r.file_name) for r in landing.quarantined_files(spark, out).collect()] == ["b.json"]
 
 
+# Made-up records: numbers whose text a parser would rewrite, nested ones too, and a string that holds JSON.
+EXACT = '[{"Latitude": 52.10, "Longitude": -0.00001, "Severity": 1e2, "Location": {"b": [1.50, "7"], "a": 2.0}, "Vehicle_Type": "say \\"9.0\\" -1"}]'
+EXACT_ROW = (None, None, '{"b":[1.50,"7"],"a":2.0}', None, 'say "9.0" -1', "1e2", "52.10", "-0.00001")
+HIDDEN = '["{\\"Violation_ID\\":\\"x\\"}", {"Severity": 3.0}]'
+HIDDEN_ROWS = [(None,) * 8, (None,) * 5 + ("3.0", None, None)]
+
+
+def test_numbers_and_strings_arrive_as_written(spark, tmp_dir):
+    files = {"exact.json": EXACT, "hidden.json": HIDDEN}
+    land = spark.createDataFrame([(k, None, v) for k, v in files.items()], "file_name string, received_at timestamp, payload string")
+    write_files(f"{tmp_dir}/drops", files)
+    landing.run_incremental_ingest(landing.json_folder_stream(spark, f"{tmp_dir}/drops"), f"{tmp_dir}/stream")
+    write_files(f"{tmp_dir}/files", {"exact.json": EXACT})
+    write_files(f"{tmp_dir}/lines", {"exact.json": EXACT[1:-1] + "\n"})
+    batch = landing.ingest_landing_files(land, f"{tmp_dir}/raw", f"{tmp_dir}/quarantine")
+    found = lambda df, name: [tuple(r[c] for c in RAW_FIELDS) for r in df.collect() if os.path.basename(r.file_name) == name]
+    for df in (batch, landing.ingested_rows(spark, f"{tmp_dir}/stream")):
+        assert found(df, "exact.json") == [EXACT_ROW]
+        assert sorted(found(df, "hidden.json"), key=str) == sorted(HIDDEN_ROWS, key=str)
+    whole = raw_json.parse_whole_files(land), raw_json.read_raw_json(spark, f"{tmp_dir}/files"), raw_json.read_raw_json(spark, f"{tmp_dir}/lines", multi_line=False)
+    assert all(found(df, "exact.json") == [EXACT_ROW] for df in whole)
+
+
+def test_nothing_landed_gives_no_rows(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/drops")
+    landing.run_incremental_ingest(landing.json_folder_stream(spark, f"{tmp_dir}/drops"), f"{tmp_dir}/out")
+    assert landing.ingested_rows(spark, f"{tmp_dir}/out").count() == landing.quarantined_files(spark, f"{tmp_dir}/out").count() == 0
+
+
 def test_everything_but_one_array_is_quarantined(spark):
     # Made-up landed files, each named for what is wrong with it.
     texts = {

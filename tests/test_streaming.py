@@ -9,6 +9,7 @@ from roadwatch.plans import landing
 from roadwatch.schema import DETECTIONS_SCHEMA, FEED_SCHEMA
 from roadwatch.sources.storage import result_path
 from roadwatch.streaming import jobs
+from roadwatch.streaming import reports as stream_reports
 
 from .test_jobs import make_rows
 
@@ -87,10 +88,30 @@ def test_watermarked_windows_drop_rows_behind_the_watermark(spark, tmp_dir):
         jobs.stream_hourly_windows_watermarked(jobs.feed_stream(spark, source, max_files_per_trigger=1), out, delay="2 hours")
     )
     run()
-    land(spark, source, "violation_records_2.parquet", [row(100, 1), row(101, 30)])
+    land(spark, source, "violation_records_2.parquet", [row(100, 1), row(101, 30), row(102, 23)])
     run()
-    windows = {r.Window_Start.hour: r.Total_Violations for r in spark.read.parquet(f"{out}/hourly_windows_watermarked").collect()}
-    assert windows[1] == 1
+    windows = {(r.Window_Start - t0).total_seconds() / 3600: (r.Total_Violations, r.Is_Final) for r in jobs.watermarked_windows(spark, out, "2 hours").collect()}
+    # The newest row so far is from hour 23, so hour 1 is closed and hour 23 open.
+    assert windows == {h: (1, True) for h in range(23)} | {23: (2, True), 30: (1, False)}
+
+
+def test_late_rows_of_the_feed_are_discarded_batch_by_batch(spark, small_dir):
+    feed = spark.read.parquet(os.path.join(small_dir, "violation_records.parquet"))
+    rows = cleaning.clean(feed, keep=["received_at"]).select("Timestamp", "received_at").collect()
+    hour = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    week = lambda t: (t - datetime.timedelta(days=t.weekday())).date()
+    counts, newest, watermarks = {}, datetime.datetime(1970, 1, 2), [datetime.datetime.min] * 2
+    for delivery in sorted({week(r.received_at) for r in rows}):
+        batch = [r.Timestamp for r in rows if week(r.received_at) == delivery]
+        for t in batch:
+            if hour(t) + datetime.timedelta(hours=1) > watermarks[-2]:
+                counts[hour(t)] = counts.get(hour(t), 0) + 1
+        newest = max(newest, *batch)
+        watermarks.append(newest - datetime.timedelta(hours=6))
+    got = stream_reports.stream_hourly_windows_watermarked(spark, small_dir).collect()
+    assert {r.Window_Start: r.Total_Violations for r in got} == counts
+    assert 0 < sum(counts.values()) < len(rows)
+    assert {r.Window_Start for r in got if not r.Is_Final} == {h for h in counts if h + datetime.timedelta(hours=1) > newest - datetime.timedelta(hours=6)}
 
 
 def test_frames_stream_drops_second_copies(spark, tmp_dir):
