@@ -8,7 +8,7 @@ narrow columns, with map-side pre-aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import VEHICLE_CLASSES, is_vehicle_class, vehicle_name
@@ -122,6 +122,22 @@ def images_without_vehicles(detections: DataFrame) -> DataFrame:
     return frames.distinct()
 
 
+def camera_outages(detections: DataFrame, min_hours: int = 24) -> DataFrame:
+    """Runs of at least ``min_hours`` whole hours (UTC) in which a camera that had delivered frames delivered none.
+
+    A run that still lasts ends with the newest capture hour of all cameras
+    and has no Outage_End. Frames are reduced to the hours in which each
+    camera was up before any comparison.
+    """
+    up = detections.where("captured_at IS NOT NULL").select("camera_id", F.floor(F.unix_micros("captured_at") / 3_600_000_000).cast("bigint").alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy("camera_id").orderBy("hour"))
+    newest = detections.agg(F.floor(F.unix_micros(F.max("captured_at")) / 3_600_000_000).cast("bigint")).scalar()
+    runs = up.select("camera_id", "hour", following.alias("again"))
+    runs = runs.withColumn("Hours", F.coalesce(F.col("again"), newest + 1) - F.col("hour") - 1).where(F.col("Hours") >= min_hours)
+    start, end = (F.timestamp_seconds(hour * 3600) for hour in (F.col("hour") + 1, F.col("again")))
+    return runs.select("camera_id", start.alias("Outage_Start"), end.alias("Outage_End"), "Hours")
+
+
 # Reference SQL (DuckDB dialect) over ``detections``.
 
 _FRAMES_SQL = "SELECT DISTINCT image_id, camera_id, boxes FROM detections"
@@ -153,3 +169,10 @@ CAMERA_HOURLY_FRAMES_SQL = (
     "CAST(sum(n) AS BIGINT) AS Vehicle_Boxes FROM (SELECT DISTINCT image_id, camera_id, captured_at, "
     "COALESCE(len(list_filter(boxes, lambda b: b.class_id IN (2, 3, 5, 7))), 0) AS n FROM detections) AS f GROUP BY 1, 2"
 )
+CAMERA_OUTAGES_SQL = """
+SELECT camera_id, hour + INTERVAL 1 HOUR AS Outage_Start, again AS Outage_End,
+       date_diff('hour', hour, COALESCE(again, newest + INTERVAL 1 HOUR)) - 1 AS Hours
+FROM (SELECT *, lead(hour) OVER (PARTITION BY camera_id ORDER BY hour) AS again, max(hour) OVER () AS newest
+      FROM (SELECT DISTINCT camera_id, date_trunc('hour', CAST(captured_at AS TIMESTAMP)) AS hour FROM detections WHERE captured_at IS NOT NULL) AS up) AS runs
+WHERE date_diff('hour', hour, COALESCE(again, newest + INTERVAL 1 HOUR)) > 24
+"""

@@ -8,7 +8,7 @@ Adaptive execution broadcasts the register while it is small enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import parse_coordinate
@@ -46,12 +46,13 @@ def district_counts(location_counts: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _haversine_m(lat1, lon1, lat2, lon2):
+def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """The distance in metres between two points in degrees, by the haversine formula."""
     rad = F.lit(3.141592653589793 / 180.0)
     dlat = (lat2 - lat1) * rad / 2
     dlon = (lon2 - lon1) * rad / 2
     a = F.sin(dlat) * F.sin(dlat) + F.cos(lat1 * rad) * F.cos(lat2 * rad) * F.sin(dlon) * F.sin(dlon)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def site_coordinate_drift(clean: DataFrame, sites: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def site_coordinate_drift(clean: DataFrame, sites: DataFrame) -> DataFrame:
         parse_coordinate(F.btrim(F.col("Longitude"), F.lit(" "))).alias("Site_Longitude"),
     ).filter(F.col("Site_Latitude").isNotNull() & F.col("Site_Longitude").isNotNull())
     joined = points.join(surveyed, "Location")
-    drift = _haversine_m(F.col("Site_Latitude"), F.col("Site_Longitude"), F.col("Mean_Latitude"), F.col("Mean_Longitude"))
+    drift = great_circle_metres(F.col("Site_Latitude"), F.col("Site_Longitude"), F.col("Mean_Latitude"), F.col("Mean_Longitude"))
     return joined.withColumn("Drift_Metres", drift)
 
 

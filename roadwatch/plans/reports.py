@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import approx, cleaning, clustering, detections, features, hotspots, kpis, records, sites, summaries
+from roadwatch.operators import approx, cleaning, clustering, detections, features, hotspots, kpis, records, site_matching, sites, summaries, zones
 from roadwatch.functions import parse_coordinate, parse_event_time, parse_int
-from roadwatch.plans import jobs, landing, upsert
+from roadwatch.plans import history, jobs, landing, upsert
 from roadwatch.schema import CLEAN_COLUMNS, RAW_FIELDS
 from roadwatch.session import configure_session, table_path, work_dir
 from roadwatch.sources import raw_json, storage
@@ -262,6 +262,16 @@ def monthly_hotspot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.monthly_hotspot_changes(geocoded_records(spark, data_dir))
 
 
+def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touching hotspot cells joined to zones."""
+    return zones.hotspot_zones(significant_hotspots(spark, data_dir))
+
+
+def neighbourhood_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose surroundings as a whole are unusually busy."""
+    return zones.neighbourhood_hotspots(geo_grid_counts(spark, data_dir))
+
+
 # Clustering ---------------------------------------------------------------------
 
 
@@ -338,20 +348,32 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.late_arrival_report(clean_records(spark, data_dir, ["received_at"]))
 
 
+def in_two_deliveries(raw: DataFrame) -> list[DataFrame]:
+    """The earlier and the later arrivals, and the later ones again."""
+    arrival = F.unix_micros("received_at")
+    middle = raw.agg(F.avg(arrival)).first()[0] or 0
+    return [raw.where(delivery) for delivery in (arrival < middle, arrival >= middle, arrival >= middle)]
+
+
 def upsert_clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the feed into a stored keyed table in two deliveries, the later one twice, and returns its rows.
 
     The repeated merge stands for a delivery that is loaded again after a failure.
     """
     table = f"{work_dir(spark, 'upsert')}/clean_by_id"
-    raw = raw_records(spark, data_dir)
-    arrival = F.unix_micros("received_at")
-    middle = raw.agg(F.avg(arrival)).first()[0] or 0
-    for delivery in (arrival < middle, arrival >= middle, arrival >= middle):
-        upsert.merge_into(raw.where(delivery), table)
+    for delivery in in_two_deliveries(raw_records(spark, data_dir)):
+        upsert.merge_into(delivery, table)
     return upsert.current_rows(spark, table)
 
 
+def violation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed into a stored history in two deliveries, the later one twice, and returns its periods."""
+    table = f"{work_dir(spark, 'history')}/versions"
+    for delivery in in_two_deliveries(raw_records(spark, data_dir)):
+        history.load_delivery(delivery, table)
+    return history.violation_history(spark, table)
+
+
 def repeat_locations_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that record the same vehicle type again within ten minutes."""
     current = records.latest_per_id(clean_records(spark, data_dir, ["received_at", "batch_file"]))
@@ -371,6 +393,16 @@ def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.unmatched_locations(location_counts(spark, data_dir), read_input(spark, data_dir, "sites"))
 
 
+def match_violations_to_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean row with its registered site, by name or else by position."""
+    return site_matching.match_violations_to_sites(clean_records(spark, data_dir), read_input(spark, data_dir, "sites"))
+
+
+def site_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered names that unmatched locations probably mean."""
+    return site_matching.site_name_suggestions(unmatched_locations(spark, data_dir), read_input(spark, data_dir, "sites"))
+
+
 # Detector output -----------------------------------------------------------------
 
 
@@ -500,3 +532,8 @@ def site_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_hourly_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames and vehicle boxes per camera and capture hour."""
     return detections.camera_hourly_frames(_detections(spark, data_dir))
+
+
+def camera_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of a day or more in which a camera delivered no frames."""
+    return detections.camera_outages(_detections(spark, data_dir))

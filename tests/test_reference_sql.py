@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from roadwatch.operators import cleaning, detections, features, hotspots, kpis, records, sites, summaries
-from roadwatch.plans import jobs, reports
+from roadwatch.operators import cleaning, detections, features, hotspots, kpis, records, sites, summaries, zones
+from roadwatch.plans import history, jobs, reports
 from roadwatch.sources import raw_json
 from roadwatch.streaming import reports as stream_reports
 
@@ -71,6 +71,10 @@ CASES = {
     "district_counts": (reports.district_counts, sites.DISTRICT_COUNTS_SQL),
     "site_coordinate_drift": (reports.site_coordinate_drift, sites.SITE_COORDINATE_DRIFT_SQL),
     "camera_hourly_frames": (reports.camera_hourly_frames, detections.CAMERA_HOURLY_FRAMES_SQL),
+    "hotspot_zones": (reports.hotspot_zones, zones.HOTSPOT_ZONES_SQL),
+    "neighbourhood_hotspots": (reports.neighbourhood_hotspots, zones.NEIGHBOURHOOD_HOTSPOTS_SQL),
+    "violation_history": (reports.violation_history, history.VIOLATION_HISTORY_SQL),
+    "camera_outages": (reports.camera_outages, detections.CAMERA_OUTAGES_SQL),
     "stream_hourly_counts": (stream_reports.stream_hourly_counts, summaries.HOURLY_COUNTS_SQL),
     "stream_type_counts": (stream_reports.stream_type_counts, summaries.TYPE_COUNTS_SQL),
     "stream_grid_counts": (stream_reports.stream_grid_counts, hotspots.GEO_GRID_COUNTS_SQL),
