@@ -2,7 +2,8 @@
 
 Every document gets a histogram over character classes and one over common
 words. The references are the mean histograms of all long enough texts of
-the same language, each different text counted once. A document whose Jensen-Shannon distance from either
+the same language, each different text counted once, together with a few
+typical texts, which decide where there are hardly any others. A document whose Jensen-Shannon distance from either
 reference is too large is no ordinary prose: strings of symbols, shouted
 text, or menus and keyword lists without function words.
 """
@@ -20,8 +21,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Documents with fewer words are too short for a histogram to say much.
 MIN_WORDS_TO_COMPARE = 80
-#: A language needs this many comparable documents before it can serve as a reference.
-MIN_REFERENCE_DOCUMENTS = 20
+#: The typical histograms below count as many texts in each reference.
+TYPICAL_TEXTS = 20
 MAX_CLASS_DISTANCE = 0.19
 MAX_WORD_DISTANCE = 0.29
 
@@ -37,6 +38,13 @@ COMMON_WORDS = {
 }
 
 
+#: Shares of the character classes in ordinary prose, and of the words of each frequency rank, the rest last.
+TYPICAL_CLASSES = [0.03, 0.77, 0.005, 0.025, 0.17]
+TYPICAL_WORDS = [0.06, 0.035, 0.027, 0.02, 0.018, 0.013, 0.012, 0.01, 0.008, 0.008, 0.007, 0.007, 0.775]
+#: All languages without a list of common words share one reference, for character classes alone.
+OTHER = ""
+
+
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in a run of ``window`` words that the same text holds twice or more.
 
@@ -124,7 +132,7 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     counted = rows.withColumns({"n_words": F.size("words").cast("long"), **text_counts(F.col("whole"), F.col("words"))}).drop("words")
     return counted.withColumns(
         {
-            "language": F.lower(F.col("lang").cast("string")),
+            "language": let(F.lower(F.col("lang").cast("string")), lambda lang: F.when(lang.isin(*COMMON_WORDS), lang).otherwise(OTHER)),
             "text_hash": F.xxhash64("whole", F.crc32("whole")),
             "classes": class_histogram(F.col("whole")),
             "common": common_word_histogram(F.col("whole"), F.col("n_words")),
@@ -133,24 +141,25 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """The mean histograms of each language with common words listed: at most one row per such language.
+    """The mean histograms of each language with common words listed, and of all others together: a row for each.
 
     Every different text with enough words counts once, whatever its length
     and however many copies there are: a text that is repeated often must not
-    decide what is normal.
+    decide what is normal. ``TYPICAL_TEXTS`` typical ones are always among them.
     """
 
-    def mean_of(name: str, size: int) -> Column:
+    def sums_of(name: str, size: int) -> Column:
         whole = F.aggregate(F.col(name), F.lit(0.0), lambda a, x: a + x)
-        return F.array(*[F.avg(F.get(F.col(name), F.lit(i)) / whole) for i in range(size)]).alias(f"{name}_reference")
+        return F.array(*[F.sum(F.get(F.col(name), F.lit(i)) / whole) for i in range(size)]).alias(name)
 
-    n_common = max(map(len, COMMON_WORDS.values())) + 1
-    usable = measured.where((F.col("n_words") >= MIN_WORDS_TO_COMPARE) & F.col("language").isin(*COMMON_WORDS))
-    texts = usable.select("language", "text_hash", "classes", "common").distinct()
-    means = texts.groupBy("language").agg(
-        F.count("*").alias("n"), mean_of("classes", len(CHARACTER_CLASSES) + 1), mean_of("common", n_common)
-    )
-    return means.where(F.col("n") >= MIN_REFERENCE_DOCUMENTS).drop("n")
+    def mean_of(name: str, typical: list[float]) -> Column:
+        sums = [F.coalesce(F.get(F.col(name), F.lit(i)), F.lit(0.0)) + TYPICAL_TEXTS * share for i, share in enumerate(typical)]
+        return F.array(*[total / (F.coalesce("n", F.lit(0)) + TYPICAL_TEXTS) for total in sums]).alias(f"{name}_reference")
+
+    texts = measured.where(F.col("n_words") >= MIN_WORDS_TO_COMPARE).select("language", "text_hash", "classes", "common").distinct()
+    sums = texts.groupBy("language").agg(F.count("*").alias("n"), sums_of("classes", len(TYPICAL_CLASSES)), sums_of("common", len(TYPICAL_WORDS)))
+    every = measured.sparkSession.range(1).select(F.explode(F.lit([*COMMON_WORDS, OTHER])).alias("language"))
+    return every.join(sums, "language", "left").select("language", mean_of("classes", TYPICAL_CLASSES), mean_of("common", TYPICAL_WORDS))
 
 
 def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
@@ -158,15 +167,17 @@ def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
 
     base_failed marks texts with too few words or too many repeated ones;
     they are never kept. Other documents are dropped only for a distance over
-    its limit. Short documents, and those whose language is null, unknown or
-    too rare to have a reference, have null distances and are kept.
+    its limit. Short documents have null distances and are kept; documents
+    whose language is null or has no common words listed have no distance of
+    words.
     """
     compared = measured.join(F.broadcast(references), "language", "left")
     long_enough = F.col("n_words") >= MIN_WORDS_TO_COMPARE
+    listed = F.col("language") != OTHER
     compared = compared.withColumns(
         {
             "class_distance": F.when(long_enough, jensen_shannon(F.col("classes"), F.col("classes_reference"))),
-            "word_distance": F.when(long_enough, jensen_shannon(F.col("common"), F.col("common_reference"))),
+            "word_distance": F.when(long_enough & listed, jensen_shannon(F.col("common"), F.col("common_reference"))),
             "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
         }
     )

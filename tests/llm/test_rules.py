@@ -117,3 +117,46 @@ def test_unseen_values_do_not_speak_against_a_context(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     added = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.added] for r in personal_data.find_personal_data(table).collect() if r.added}
     assert added == {20 + i: [f"0170-55{i:05}"] for i in range(10)}
+
+
+def test_few_texts_are_judged_like_many(spark):
+    common = ["the"] * 6 + ["of"] * 3 + ["and"] * 3 + ["to"] * 2 + ["in", "is", "that", "for"]
+    other = "garden window river slowly carried across yellow morning letter under three bridges while nobody looked again".split() * 3
+
+    def prose(seed):
+        return " ".join(" ".join(random.Random(seed + k).choices(common + other, k=10)).capitalize() + "." for k in range(10))
+
+    for n in (0, 3, 18, 40):
+        # Made-up junk: shouted texts in a listed language and in others.
+        rows = [(i, prose(100 * i), ["en", "it", None][i % 3]) for i in range(n)]
+        rows += [(1000 + k, prose(-100 * k - 100).upper(), lang) for k, lang in enumerate(["en", "it", None])]
+        kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert {r.doc_id for r in kept.collect()} == set(range(n))
+
+
+def test_distances_match_a_plain_version(spark, docs):
+    import re
+
+    import numpy as np
+
+    measured = quality.measure(docs)
+    references = {r.language: r for r in quality.language_references(measured).collect()}
+
+    def distance(p, q):
+        p, q = (np.array(h, float) / sum(h) for h in (p, q))
+        m = (p + q) / 2
+        return np.sqrt(sum((x[x > 0] * np.log2(x[x > 0] / m[x > 0])).sum() / 2 for x in (p, q)))
+
+    ranks = {w: min(ws.index(w) for ws in quality.COMMON_WORDS.values() if w in ws) for ws in quality.COMMON_WORDS.values() for w in ws}
+    judged = quality.judge(measured, quality.language_references(measured)).collect()
+    assert len(judged) == len(TEXTS) and any(r.class_distance is not None for r in judged)
+    for r in judged:
+        text = r.row.text or ""
+        if r.n_words < quality.MIN_WORDS_TO_COMPARE:
+            assert r.class_distance is None and r.word_distance is None
+            continue
+        classes = [sum(c.isupper() for c in text), sum(c.islower() for c in text), sum(c.isdigit() for c in text), sum(c in ".,;:!?'\"()-" for c in text)]
+        assert abs(r.class_distance - distance([*classes, len(text) - sum(classes)], references[r.language].classes_reference)) < 1e-9
+        if r.language:
+            found = [ranks.get(w.lower(), 12) for w in re.findall(r"\w+", text)]
+            assert abs(r.word_distance - distance([found.count(k) for k in range(13)], references[r.language].common_reference)) < 1e-9
