@@ -16,7 +16,8 @@ import re
 import struct
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Western European text. Its lower case is its normal form, and these are its words under SPLIT.
 PLAIN = re.compile("[\t\n\r\x20-\x7e\xa1-\xff‘’“”–—…]*")
 _LETTER, _NUMBER = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
+#: Text whose only words besides letters are single commas and full stops, if none of ``RUNS`` is in it.
+PROSE = re.compile(f"[{_LETTER}\\s,.]*")
+RUNS = ("..", ",,", ".,", ",.")
 WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\\s{_LETTER}{_NUMBER}]+")
 
 
@@ -130,6 +134,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
+def plain_words(text: str) -> list[str]:
+    """The words that ``WORD`` finds in lower-case text, without its help where spaces and single marks part them."""
+    if PROSE.fullmatch(text) and not any(run in text for run in RUNS):
+        return text.replace(",", " , ").replace(".", " . ").split()
+    return WORD.findall(text)
+
+
 class Encoder:
     """Encodes whole texts exactly as the tokenizers library does, but each word only once."""
 
@@ -166,18 +177,20 @@ class Encoder:
         for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.merged[word] = _packed(encoded.ids)
 
-    def look_up(self, words: list[str], plain: set[str]) -> dict[str, bytes]:
+    def look_up(self, words: set[str], plain: set[str]) -> Mapping[str, bytes]:
         """The token ids of each word, as little-endian unsigned 32-bit numbers."""
-        found: dict[str, bytes] = {}
-        if self.lexicon:
-            places = self.lexicon.find([w.encode() for w in words])
-            found = {w: self.lexicon.tokens(p) for w, p in zip(words, places.tolist()) if p >= 0}
         if len(self.merged) > MAX_KNOWN:
             self.merged.clear()
-        rest = [w for w in words if w not in found]
-        self.merge((w for w in rest if w not in self.merged), plain)
-        found.update(zip(rest, map(self.merged.__getitem__, rest)))
-        return found
+        new = words.difference(self.merged)
+        if not self.lexicon:
+            self.merge(new, plain)
+            return self.merged
+        listed = list(new)
+        places = self.lexicon.find([w.encode() for w in listed])
+        found = {w: self.lexicon.tokens(p) for w, p in zip(listed, places.tolist()) if p >= 0}
+        self.merge(new.difference(found), plain)
+        return ChainMap(found, self.merged)
+
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The token ids of each text; a group of texts shares one look at its different words.
@@ -187,9 +200,9 @@ class Encoder:
         """
         for group in by_bytes(texts):
             plain = [self.is_plain(text) for text in group]
-            split = [WORD.findall(text.lower()) if direct else text.split(" ") for text, direct in zip(group, plain)]
+            split = [plain_words(text.lower()) if direct else text.split(" ") for text, direct in zip(group, plain)]
             direct_words = set().union(*(words for words, direct in zip(split, plain) if direct))
-            known = self.look_up(list(direct_words.union(*(words for words, direct in zip(split, plain) if not direct))), direct_words)
+            known = self.look_up(direct_words.union(*(words for words, direct in zip(split, plain) if not direct)), direct_words)
             for words in split:
                 yield b"".join(map(known.__getitem__, words))
 

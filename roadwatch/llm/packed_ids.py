@@ -84,7 +84,8 @@ def open_ids(spark: SparkSession, path: str) -> DataFrame:
     ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
     parts = found.groupBy("part").agg(F.sum(ids).alias("ids"))  # one row per file
     before = F.coalesce(F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return found.join(parts.select("part", before.alias("before")), "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
+    # The offsets are as few as the files, so they go to the blocks and no block moves.
+    return found.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
 
 
 def read_documents(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:

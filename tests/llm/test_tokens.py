@@ -1,6 +1,7 @@
 """Token counts, BPE ids and packed files against the tokenizer libraries."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -62,3 +63,10 @@ def test_files_hold_all_documents_in_order(spark, docs, none, words, tmp_dir):
     assert packed_ids.ids_at(spark, f"{tmp_dir}/ids", starts[6] - 1, 5).tolist() == sum(every, [])[starts[6] - 1 :][:5]
     packed_ids.write_ids(none, words, 2, f"{tmp_dir}/none")
     assert packed_ids.read_documents(spark, f"{tmp_dir}/none").count() == 0
+
+
+def test_plain_words_are_those_of_the_pattern():
+    rng = random.Random(2)
+    for _ in range(2000):
+        text = "".join(rng.choice(["a", "é", "bc", " ", "\n", ",", ".", ". ", ", ", "7", "'s", "!"][: rng.choice([8, 12])]) for _ in range(rng.randrange(12)))
+        assert bpe.plain_words(text) == bpe.WORD.findall(text)
