@@ -2,8 +2,8 @@
 
 A rule such as ``example.net/en/`` covers a host, its subdomains and every
 path that starts with the rule's path. Each URL is reduced to the canonical
-entries that could list it: every host suffix with every path prefix of a
-length that the list holds. A blocked Bloom filter of the listed entries
+entries that could list it: host endings and path beginnings of the lengths
+that the list holds. A blocked Bloom filter of the listed entries
 drops nearly all of them inside the scan. The few left are joined exactly
 with the list, which removes the false positives.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 BITS_PER_ENTRY = 4
 #: Blocks of the filter. 16,384 blocks take 128 KB; a longer list only raises the false positives, never the result.
 FILTER_BLOCKS = 16_384
+#: Rows that share their possible entries, or have none, are spread over so many groups for the exact join.
+SPREAD = 64
 
 URL_FILTER_SQL = """
 WITH parts AS (
@@ -81,10 +83,11 @@ def _constant(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
 
 
-def candidate_entries(host: Column, path: Column, path_lengths: Column) -> Column:
-    """Every canonical entry that would cover the URL: host suffixes times path prefixes of the listed lengths."""
-    labels = F.split(host, r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def candidate_entries(host: Column, path: Column, host_lengths: Column, path_lengths: Column) -> Column:
+    """Every canonical entry that would cover the URL: whole-label host endings times path beginnings of the listed lengths."""
+    size = F.length(host)
+    ends = F.filter(host_lengths, lambda n: (n == size) | ((n < size) & (F.substr(host, (size - n).cast("int"), F.lit(1)) == ".")))
+    suffixes = F.transform(ends, lambda n: F.substr(host, (size - n + 1).cast("int"), n.cast("int")))
     prefixes = F.transform(F.filter(path_lengths, lambda n: n <= F.length(path)), lambda n: F.substring(path, F.lit(1), n.cast("int")))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
 
@@ -100,13 +103,14 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     of the four names are replaced. Every row is kept, repeated rows too.
     """
     rules = rules.where(F.col("rule").contains("/")).groupBy(F.col("rule").alias("entry")).agg(F.min("verdict").alias("verdict"))
-    # Both fit in one small row whatever the list: the filter by its blocks, the path lengths by the longest URL.
-    lengths = rules.agg(F.sort_array(F.collect_set(F.length("entry") - F.instr("entry", "/") + 1)).alias("lengths"))
-    words, lengths = (_constant(frame.first()[0]) for frame in (bloom_filter(rules, blocks), lengths))
+    # All fit in one small row whatever the list: the filter by its blocks, the lengths by the longest URL.
+    slash = F.instr("entry", "/")
+    found = rules.agg(*[F.sort_array(F.collect_set(n)) for n in (slash - 1, F.length("entry") - slash + 1)]).first()
+    words, host_lengths, path_lengths = map(_constant, (bloom_filter(rules, blocks).first()[0], *found))
 
     judged = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     listed = F.filter(
-        candidate_entries(F.col("host"), F.col("path"), lengths),
+        candidate_entries(F.col("host"), F.col("path"), host_lengths, path_lengths),
         lambda e: F.get(words, _block(e, blocks)).bitwiseAND(_bits(e)) == _bits(e),
     )
     hits = judged.withColumn("_hits", listed)
@@ -118,5 +122,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
         .groupBy("_hits")
         .agg(F.min(F.struct((-F.length("entry")).alias("order"), F.col("entry").alias("rule"), F.col("verdict"))).alias("_best"))
     )
-    result = hits.join(best, "_hits", "left")
-    return result.withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_hits", "_best")
+    # One group of pages may hold most rows, so its rows are dealt out, and each deal has its own copy of the few answers.
+    dealt = hits.withColumn("_deal", F.monotonically_increasing_id() % SPREAD)
+    best = best.withColumn("_deal", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    result = dealt.join(best, ["_hits", "_deal"], "left")
+    return result.withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_hits", "_best", "_deal")
