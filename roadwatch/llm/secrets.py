@@ -31,9 +31,13 @@ MIN_ACCESS = 18
 #: Values of any length are taken to their end; possessive repeats keep the search linear.
 ASSIGNMENT = re.compile(
     r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"',;(){}\[\]<>]++))""",
+    r"""(?:"{3}(?P<triple>(?:[^"\\]|\\.|"(?!""))++)"{3}|"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"',;(){}\[\]<>]++))""",
     re.ASCII,
 )
+#: An element of a markup file whose tag names what its text is.
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.-]*+)>[ \t]*+(?P<text>[^\s<>]++)[ \t]*+</(?P=name)>", re.ASCII)
+#: What still belongs to a bare value behind the brackets that end it in source code.
+REST = re.compile(r"""[^\s"',;]*+""")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
 
@@ -77,6 +81,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
             aliases.setdefault(value, set()).add(m["name"])
         else:
             literals.setdefault(m["name"], []).append((*m.span(kind), value))
+    for m in ELEMENT.finditer(text):
+        literals.setdefault(m["name"], []).append((*m.span("text"), m["text"]))
     found = []
     for name, values in literals.items():
         reached, todo = {name}, [name]
@@ -85,7 +91,10 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
             reached |= new
             todo += new
         sensitive = max(map(name_score, reached))
-        found += [(start, end) for start, end, value in values if sensitive and sensitive * randomness(value) >= MIN_SCORE]
+        for start, end, value in values:
+            if sensitive and sensitive * randomness(value) >= MIN_SCORE:
+                bracket = text[end : end + 1] in ("(", "[", "{")
+                found.append((start, REST.match(text, end).end() if bracket else end))
     return found
 
 
@@ -95,7 +104,7 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     A literal that a fixed pattern covers in part is reported whole, so that
     redaction leaves no rest of it.
     """
-    lower = text.lower() if "=" in text or ":" in text else ""
+    lower = text.lower() if "=" in text or ":" in text or "</" in text else ""
     base = [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in lower for word in ("passw", "secret", "token", "api")) or "ſ" in text:
         base += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]

@@ -102,6 +102,12 @@ def test_secrets_are_redacted_to_their_end():
         r'db_pwd = "aB3\\x9Kq7Lm" end': 'db_pwd = "[REDACTED]" end',
         r"auth_pwd = 'aB3\'x9Kq7Lm' end": "auth_pwd = '[REDACTED]' end",
         'password = "hunter2XyZ99q!tail7" end': '[REDACTED]" end',
+        'db_pwd = """aB3x9Kq7Lm2Z""" end': 'db_pwd = """[REDACTED]""" end',
+        'db_pwd = """aB3x\n"9Kq7"\nLm2Z""" end': 'db_pwd = """aB3x\n"9Kq7"\nLm2Z""" end',
+        "<pwd>aB3x9Kq7Lm2Z</pwd> end": "<pwd>[REDACTED]</pwd> end",
+        "<name>aB3x9Kq7Lm2Z</name> end": "<name>aB3x9Kq7Lm2Z</name> end",
+        "credentials=aB3x9Kq7Lm2Z(tail9Xq) end": "credentials=[REDACTED] end",
+        "auth = sha256(data) end": "auth = sha256(data) end",
     }
     for text, want in texts.items():
         base, added = secrets.scan(text)
@@ -160,3 +166,14 @@ def test_distances_match_a_plain_version(spark, docs):
         if r.language:
             found = [ranks.get(w.lower(), 12) for w in re.findall(r"\w+", text)]
             assert abs(r.word_distance - distance([found.count(k) for k in range(13)], references[r.language].common_reference)) < 1e-9
+
+
+def test_hosts_of_very_many_labels_are_quick(spark):
+    host = "a." * 5000 + "example.net"
+    rows = [(1, f"http://{host}/en/x", "x"), (2, f"http://{host}.com/", "x"), (3, "http://xexample.net/en/", "x")] + [(9, None, "x")] * 3
+    pages = spark.createDataFrame(rows, "page_id long, url string, rule string")
+    rules = spark.createDataFrame([("example.net/en/", "block"), ("net/", "allow")], "rule string, verdict string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.filter_urls(pages, rules, default="none").collect()}
+    assert found == {1: ("example.net/en/", "block"), 2: (None, "none"), 3: ("net/", "allow"), 9: (None, "none")}
+    assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+    assert url_filter.filter_urls(pages, rules.limit(0)).count() == len(rows)
