@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.texts import BATCH_SIZE, let, stored
+from roadwatch.llm.texts import BATCH_SIZE, let
+from roadwatch.sources.storage import stored
 
 #: A chunk ends after so many turns or characters.
 CHUNK_TURNS = 1024

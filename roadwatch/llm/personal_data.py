@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.texts import NOT_SPACE, let, spans_of, stored, total, whole_text, words_of
+from roadwatch.llm.texts import NOT_SPACE, let, spans_of, total, whole_text, words_of
+from roadwatch.sources.storage import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 

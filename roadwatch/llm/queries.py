@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import bpe, decontamination, packed_ids, personal_data, quality, quality_neighbours, secrets, sharding, simhash, token_counts, url_filter
-from roadwatch.llm.texts import read_table, span_list, stored
+from roadwatch.llm.texts import read_table, span_list
 from roadwatch.session import work_dir
+from roadwatch.sources.storage import stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.session import table_path, work_dir
+from roadwatch.session import table_path
 
 #: White space between words: the space and the control characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
@@ -87,14 +87,3 @@ def span_list(spans: Column, kinds: list[str]) -> Column:
     return F.array_join(
         F.transform(F.sort_array(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
-
-    Later steps then start from that table: nothing is computed twice, and
-    a lost executor costs no more than its own tasks.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
