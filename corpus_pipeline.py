@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import decontamination, quality, queries, secrets, simhash
-from roadwatch.llm.texts import read_table, stored
+from roadwatch.llm.texts import read_table
+from roadwatch.sources.storage import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
