@@ -14,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import RAW_FIELDS
 from roadwatch.sources.raw_json import split_tagged, tag_payloads
+from roadwatch.sources.storage import stored_rows
 
 LANDING_SCHEMA = "file_name string, received_at timestamp, payload string"
 ROW_COLUMNS = ["file_name", "received_at"] + RAW_FIELDS
@@ -89,21 +89,13 @@ def run_incremental_ingest(landing_stream: DataFrame, out_dir: str) -> None:
     start_ingest(landing_stream, out_dir).awaitTermination()
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all batches; none before the first one."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored records, each file's rows once, with the file's received_at."""
     columns = ", ".join(f"{c} string" for c in RAW_FIELDS)
-    return _stored(spark, f"{out_dir.rstrip('/')}/rows", f"file_name string, received_at timestamp, {columns}").select(ROW_COLUMNS)
+    return stored_rows(spark, f"{out_dir.rstrip('/')}/rows", f"file_name string, received_at timestamp, {columns}").select(ROW_COLUMNS)
 
 
 def quarantined_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined files with their reasons."""
     schema = "file_name string, received_at timestamp, Reason string"
-    return _stored(spark, f"{out_dir.rstrip('/')}/quarantine", schema).select("file_name", "received_at", "Reason")
+    return stored_rows(spark, f"{out_dir.rstrip('/')}/quarantine", schema).select("file_name", "received_at", "Reason")

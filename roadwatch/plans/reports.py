@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators import approx, cleaning, clustering, detections, features, hotspots, kpis, records, site_matching, sites, summaries, zones
+from roadwatch.operators import approx, cleaning, clustering, detections, features, hotspots, kpis, patterns, records, site_matching, sites, summaries, trends, zones
 from roadwatch.functions import parse_coordinate, parse_event_time, parse_int
-from roadwatch.plans import history, jobs, landing, upsert
+from roadwatch.plans import daily_summary, history, jobs, landing, upsert
 from roadwatch.schema import CLEAN_COLUMNS, RAW_FIELDS
 from roadwatch.session import configure_session, table_path, work_dir
 from roadwatch.sources import raw_json, storage
@@ -374,10 +374,35 @@ def violation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.violation_history(spark, table)
 
 
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the feed into a stored daily summary, one delivery per week of arrival, and returns the summary."""
+    raw = raw_records(spark, data_dir)
+    base = work_dir(spark, "daily-summary")
+    week = F.date_trunc("week", "received_at")
+    for (start,) in raw.select(F.unix_seconds(week).alias("week")).distinct().orderBy("week").collect():
+        arrived = F.col("received_at").between(F.timestamp_seconds(F.lit(start)), F.timestamp_micros(F.lit((start + 7 * 86_400) * 1_000_000 - 1)))
+        daily_summary.load_delivery(raw.where(arrived), base)
+    return daily_summary.daily_summary(spark, base)
+
+
+def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every violation in the feed."""
+    return records.latest_per_id(clean_records(spark, data_dir, ["received_at", "batch_file"]))
+
+
 def repeat_locations_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that record the same vehicle type again within ten minutes."""
-    current = records.latest_per_id(clean_records(spark, data_dir, ["received_at", "batch_file"]))
-    return records.repeat_locations_by_vehicle(current)
+    return records.repeat_locations_by_vehicle(current_records(spark, data_dir))
+
+
+def violation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places, times and vehicles with which a violation type is clearly more common than usual."""
+    return patterns.violation_patterns(current_records(spark, data_dir))
+
+
+def location_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a place's share of all violations changed for a week or more."""
+    return trends.location_change_points(current_records(spark, data_dir))
 
 
 # Site register ------------------------------------------------------------------
@@ -454,6 +479,11 @@ def read_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_json.parse_whole_files(read_input(spark, data_dir, "landing_files"))
 
 
+def landing_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types that the records of landed files carry."""
+    return raw_json.key_profile(read_input(spark, data_dir, "landing_files"))
+
+
 def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingests every landed file into a raw store (quarantining bad files) and returns the store."""
     out = work_dir(spark, "landing")

@@ -19,6 +19,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def configure_session(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs depend on; returns the same session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # One record with a repeated key must not make the rest of its file unreadable.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

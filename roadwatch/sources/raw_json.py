@@ -165,5 +165,23 @@ def parse_landing_arrays(landing: DataFrame, keep: list[str] | None = None) -> t
     return split_tagged(tag_payloads(landing, keep), keep)
 
 
+def key_profile(landing: DataFrame) -> DataFrame:
+    """The keys of landed records by type of value: Key, JSON_Type, Records, Files, In_Schema.
+
+    Covers the objects in files that are one complete JSON array, and of these
+    only their own keys. A key that is repeated within an object counts once,
+    with its last value.
+    """
+    elements = landing.where(classify_payload().isNull()).select("file_name", F.explode(F.from_json("payload", "array<variant>")).alias("element"))
+    objects = elements.where(F.schema_of_variant("element").startswith("OBJECT"))
+    pairs = objects.select("file_name", F.explode(F.col("element").cast("map<string, variant>")).alias("Key", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    json_type = F.coalesce(F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[kind], F.when(kind != "", "number"), F.lit("null"))
+    per_file = pairs.groupBy("file_name", "Key", json_type.alias("JSON_Type")).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_file.groupBy("Key", "JSON_Type").agg(F.sum("n").alias("Records"), F.count(F.lit(1)).alias("Files"))
+    return totals.withColumn("In_Schema", F.col("Key").isin(RAW_FIELDS))
+
+
 # Reference SQL (DuckDB dialect): the raw fields a JSON Lines export must read back as.
 EXPORT_RAW_JSON_SQL = "SELECT " + ", ".join(f'"{c}"' for c in RAW_FIELDS) + " FROM violation_records"

@@ -6,7 +6,7 @@ import logging
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +42,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that jobs append to; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def new_run(base: str) -> str:
     """A new folder under ``base`` for the tables of one run."""
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"

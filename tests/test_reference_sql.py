@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from roadwatch.operators import cleaning, detections, features, hotspots, kpis, records, sites, summaries, zones
-from roadwatch.plans import history, jobs, reports
+from roadwatch.operators import cleaning, detections, features, hotspots, kpis, patterns, records, sites, summaries, zones
+from roadwatch.plans import daily_summary, history, jobs, reports
 from roadwatch.sources import raw_json
 from roadwatch.streaming import reports as stream_reports
 
@@ -75,6 +75,8 @@ CASES = {
     "neighbourhood_hotspots": (reports.neighbourhood_hotspots, zones.NEIGHBOURHOOD_HOTSPOTS_SQL),
     "violation_history": (reports.violation_history, history.VIOLATION_HISTORY_SQL),
     "camera_outages": (reports.camera_outages, detections.CAMERA_OUTAGES_SQL),
+    "violation_patterns": (reports.violation_patterns, patterns.VIOLATION_PATTERNS_SQL),
+    "refresh_daily_summary": (reports.refresh_daily_summary, daily_summary.DAILY_SUMMARY_SQL),
     "stream_hourly_counts": (stream_reports.stream_hourly_counts, summaries.HOURLY_COUNTS_SQL),
     "stream_type_counts": (stream_reports.stream_type_counts, summaries.TYPE_COUNTS_SQL),
     "stream_grid_counts": (stream_reports.stream_grid_counts, hotspots.GEO_GRID_COUNTS_SQL),
