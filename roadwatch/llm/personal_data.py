@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.texts import NOT_SPACE, let, spans_of, total, whole_text, words_of
+from roadwatch.llm.texts import NOT_SPACE, let, many_spans_of, total, whole_text, words_of
 from roadwatch.sources.storage import stored
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -32,6 +32,8 @@ PATTERNS = {
 TOKEN = rf"(?<!{NOT_SPACE})[^\x20\x09-\x0D0-9@]*+[0-9@]{NOT_SPACE}*+"
 #: Longer words are no identifiers of these kinds.
 MAX_IDENTIFIER = 254
+#: Characters of a text that are searched for one position.
+CHUNK = 512
 CONTEXT_WORDS = 2
 CONTEXT_CHARACTERS = 80
 ROUNDS = 3
@@ -75,7 +77,7 @@ def pattern_spans(text: Column) -> Column:
     """The spans of all kinds that their form alone identifies: an array of (kind, start, end, found)."""
     per_kind = [
         F.transform(
-            F.filter(spans_of(text, PATTERNS[kind]), lambda s: _valid(kind, s["found"])),
+            F.filter(many_spans_of(text, PATTERNS[kind]), lambda s: _valid(kind, s["found"])),
             lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found")),
         )
         for kind in KINDS
@@ -94,37 +96,70 @@ def _shape(value: Column) -> Column:
     )
 
 
-def _context(text: Column, start: Column) -> Column:
+def _chunks(text: Column) -> Column:
+    """The text in pieces of ``CHUNK`` characters, so that no search for a position starts at its beginning."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+
+def _piece(chunks: Column, start: Column, size: Column | int) -> Column:
+    """Up to ``size`` characters, at most ``CHUNK``, from a position."""
+    index = F.floor(start / CHUNK).cast("int")
+    around = F.concat(*[F.coalesce(F.get(chunks, index + i), F.lit("")) for i in (0, 1)])
+    return F.substring(around, start - index * CHUNK + 1, size)
+
+
+def _before(chunks: Column, start: Column, most: int) -> Column:
+    size = F.least(start, F.lit(most))
+    return _piece(chunks, start - size, size)
+
+
+def _context(chunks: Column, start: Column) -> Column:
     """The last words before a position, lower-cased; empty at the start of a text."""
-    size = F.least(start, F.lit(CONTEXT_CHARACTERS))
-    before = F.lower(F.substring(text, start - size + 1, size))
+    before = F.lower(_before(chunks, start, CONTEXT_CHARACTERS))
     return let(words_of(before), lambda w: F.array_join(F.slice(w, F.greatest(F.lit(1), F.size(w) - CONTEXT_WORDS + 1), F.lit(CONTEXT_WORDS)), " "))
 
 
+def _word_part(text: Column, which: int) -> Column:
+    """Length of the part before the first space of a text (1) or after its last one (-1)."""
+    return F.length(F.substring_index(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " ", which))
+
+
 def mentions(text: Column, known: Column) -> Column:
-    """Every identifier and every other token with a digit or an at sign: (kind, start, end, value, context, seed)."""
+    """Every identifier and every other token with a digit or an at sign: (kind, start, end, value, context, seed).
+
+    The work grows with the text's length, however many of them it holds.
+    """
 
-    def mention(kind: Column, start: Column, value: Column, seed: bool) -> Column:
+    def mention(chunks: Column, kind: Column, start: Column, value: Column, seed: bool) -> Column:
         return F.struct(
             kind.alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), F.lower(value).alias("value"),
-            _context(text, start).alias("context"), F.lit(seed).alias("seed"),
+            _context(chunks, start).alias("context"), F.lit(seed).alias("seed"),
         )
 
-    def bare(token: Column) -> Column:
+    def bare(found: Column, start: Column) -> Column:
         """A token without the punctuation around it."""
-        lead = F.length(token["found"]) - F.length(F.regexp_replace(token["found"], r"^[^A-Za-z0-9+(]++", ""))
-        value = F.regexp_replace(F.substring(token["found"], lead + 1, F.length(token["found"])), r"[^A-Za-z0-9]+$", "")
-        return F.struct((token["start"] + lead).alias("start"), value.alias("value"))
+        lead = F.length(found) - F.length(F.regexp_replace(found, r"^[^A-Za-z0-9+(]++", ""))
+        value = F.regexp_replace(F.substring(found, lead + 1, F.length(found)), r"[^A-Za-z0-9]+$", "")
+        return F.struct((start + lead).alias("start"), value.alias("value"))
+
+    def token(chunks: Column, start: Column) -> Column:
+        return let(_piece(chunks, start, F.lit(MAX_IDENTIFIER)), lambda p: let(F.substring(p, F.lit(1), _word_part(p, 1)), lambda found: bare(found, start)))
+
+    def taken(chunks: Column, span: Column) -> Column:
+        """Where a word that overlaps the span can start."""
+        first = span["start"] - _word_part(_before(chunks, span["start"], MAX_IDENTIFIER), -1)
+        return F.array_append(F.sequence(span["start"], span["end"] - 1), first)
+
+    def collect(chunks: Column) -> Column:
+        words = F.filter(many_spans_of(text, TOKEN), lambda t: t["end"] - t["start"] <= MAX_IDENTIFIER)
+        free = F.array_except(F.transform(words, lambda t: t["start"]), F.flatten(F.transform(known, lambda k: taken(chunks, k))))
+        tokens = F.filter(F.transform(free, lambda start: token(chunks, start)), lambda t: t["value"] != "")
+        return F.concat(
+            F.transform(known, lambda k: mention(chunks, k["kind"], k["start"], k["found"], True)),
+            F.transform(tokens, lambda t: mention(chunks, F.coalesce(_shape(t["value"]), F.lit(ORDINARY)), t["start"], t["value"], False)),
+        )
 
-    free = F.filter(
-        spans_of(text, TOKEN),
-        lambda t: (t["end"] - t["start"] <= MAX_IDENTIFIER) & ~F.exists(known, lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])),
-    )
-    tokens = F.filter(F.transform(free, bare), lambda t: t["value"] != "")
-    return F.concat(
-        F.transform(known, lambda k: mention(k["kind"], k["start"], k["found"], True)),
-        F.transform(tokens, lambda t: mention(F.coalesce(_shape(t["value"]), F.lit(ORDINARY)), t["start"], t["value"], False)),
-    )
+    return let(_chunks(text), collect)
 
 
 def score_instances(found: DataFrame) -> tuple[DataFrame, DataFrame]:

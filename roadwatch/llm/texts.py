@@ -75,6 +75,35 @@ def spans_of(text: Column, pattern: str) -> Column:
     return F.aggregate(F.filter(step, lambda p: p["found"].isNotNull()), empty, add, lambda state: state["spans"])
 
 
+def many_spans_of(text: Column, pattern: str, block: int = 256) -> Column:
+    """As :func:`spans_of`, for texts with thousands of matches.
+
+    Adding to an array copies it. The offsets are therefore added up within
+    blocks of matches, and then over the blocks.
+    """
+    pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    empty = F.expr("struct(0 as at, cast(array() as array<struct<start: int, end: int, found: string>>) as spans)")
+
+    def add(state: Column, piece: Column) -> Column:
+        start = state["at"] + F.length(piece["gap"])
+        end = start + F.length(piece["found"])
+        return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))).alias("spans"))
+
+    def in_blocks(found: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(found) / block).cast("int"))
+        return F.transform(numbers, lambda b: F.aggregate(F.slice(found, b * block + 1, F.lit(block)), empty, add))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.array_append(ends, F.element_at(ends, -1) + b["at"]))
+
+        def moved(b: Column, before: Column) -> Column:
+            return F.transform(b["spans"], lambda s: F.struct((s["start"] + before).alias("start"), (s["end"] + before).alias("end"), s["found"].alias("found")))
+
+        return F.flatten(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), moved))
+
+    return let(let(F.filter(pieces, lambda p: p["found"].isNotNull()), in_blocks), joined)
+
+
 def span_list(spans: Column, kinds: list[str]) -> Column:
     """``kind:start:end`` of every span, by start and then by the order of ``kinds``, comma-joined.
 
