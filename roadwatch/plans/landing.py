@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.schema import RAW_FIELDS
 from roadwatch.sources.raw_json import split_tagged, tag_payloads
-from roadwatch.sources.storage import stored_rows
+from roadwatch.sources.storage import landed_tables_stream, stored_rows
 
 LANDING_SCHEMA = "file_name string, received_at timestamp, payload string"
 ROW_COLUMNS = ["file_name", "received_at"] + RAW_FIELDS
@@ -47,10 +47,7 @@ def landing_table_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
     """A factory of streams over the landing_files table(s) in ``data_dir``."""
 
     def make() -> DataFrame:
-        reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", "landing_files*.parquet")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(data_dir)
+        return landed_tables_stream(spark, data_dir, "landing_files*.parquet", LANDING_SCHEMA, max_files_per_trigger)
 
     return make
 

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadwatch.schema import RESULT_SCHEMAS
 from roadwatch.session import work_dir
@@ -50,6 +51,20 @@ def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def landed_tables_stream(
+    spark: SparkSession, folder: str, glob: str, schema: StructType | str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet tables in ``folder`` whose names match ``glob``.
+
+    A table may be one file or, as Spark writes it, a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader.parquet(folder)  # raises if there is no such folder; a pattern that matches nothing would not
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
+
+
 def new_run(base: str) -> str:
     """A new folder under ``base`` for the tables of one run."""
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex}"

@@ -31,7 +31,7 @@ from roadwatch.functions import grid_key, hour_of_day
 from roadwatch.operators import cleaning, detections, hotspots, summaries
 from roadwatch.operators.records import VERSION_ORDER
 from roadwatch.schema import CLEAN_COLUMNS, COUNT, DETECTIONS_SCHEMA, FEED_SCHEMA
-from roadwatch.sources.storage import result_path
+from roadwatch.sources.storage import landed_tables_stream, result_path
 
 WATERMARK_DELAY = "6 hours"
 
@@ -42,11 +42,8 @@ WATERMARK_DELAY = "6 hours"
 def feed_stream(
     spark: SparkSession, folder: str, glob: str = "violation_records*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of raw feed rows from the Parquet files in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """A stream of raw feed rows from the Parquet tables in ``folder``, each one a file or a folder of part files."""
+    return landed_tables_stream(spark, folder, glob, FEED_SCHEMA, max_files_per_trigger)
 
 
 def detections_stream(

@@ -72,7 +72,7 @@ def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> Dat
     configure_session(spark)
     out = work_dir(spark, "stream-windows-watermarked")
     jobs.land_in_arrival_order(spark.read.parquet(table_path(data_dir, "violation_records")), f"{out}/feed")
-    feed = jobs.feed_stream(spark, f"{out}/feed/*", glob="*.parquet", max_files_per_trigger=1)
+    feed = jobs.feed_stream(spark, f"{out}/feed", max_files_per_trigger=1)
     jobs.await_all(jobs.stream_hourly_windows_watermarked(feed, out))
     return jobs.watermarked_windows(spark, out)
 

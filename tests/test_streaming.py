@@ -4,13 +4,17 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from roadwatch.operators import cleaning, detections, hotspots, records, summaries
-from roadwatch.plans import landing
+from roadwatch.plans import landing, reports
 from roadwatch.schema import DETECTIONS_SCHEMA, FEED_SCHEMA
 from roadwatch.sources.storage import result_path
 from roadwatch.streaming import jobs
 from roadwatch.streaming import reports as stream_reports
 
+from .helpers import rows_of
 from .test_jobs import make_rows
 
 
@@ -172,6 +176,23 @@ def test_hourly_counts_resume(spark, tmp_dir):
     assert sorted_rows(spark.read.parquet(result_path(out, "hourly_counts"))) == sorted_rows(expected)
 
 
+# Each streamed report with the batch report that gives the same rows.
+STREAMED = {
+    "stream_clean_violations": lambda spark, d: reports.clean_records(spark, d, ["batch_file", "received_at"]),
+    "stream_grid_counts": reports.geo_grid_counts,
+    "stream_landing_files": reports.ingest_landing_files,
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_tables_in_several_files_are_streamed_whole(spark, small_dir, tmp_dir, name):
+    for table in ("violation_records", "detections", "landing_files"):
+        spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
+    expected = STREAMED[name](spark, small_dir)
+    streamed = getattr(stream_reports, name)(spark, tmp_dir)
+    assert rows_of(streamed.select(expected.columns)) == rows_of(expected) != []
+
+
 def test_dedupe_runs_on_the_rocksdb_state_store(spark, tmp_dir):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key, None)
