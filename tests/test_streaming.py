@@ -179,6 +179,7 @@ def test_hourly_counts_resume(spark, tmp_dir):
 # Each streamed report with the batch report that gives the same rows.
 STREAMED = {
     "stream_clean_violations": lambda spark, d: reports.clean_records(spark, d, ["batch_file", "received_at"]),
+    "stream_hotspots": reports.significant_hotspots,
     "stream_grid_counts": reports.geo_grid_counts,
     "stream_landing_files": reports.ingest_landing_files,
 }
