@@ -181,6 +181,7 @@ STREAMED = {
     "stream_clean_violations": lambda spark, d: reports.clean_records(spark, d, ["batch_file", "received_at"]),
     "stream_hotspots": reports.significant_hotspots,
     "stream_dedupe_ids": lambda spark, d: records.first_per_id(reports.clean_records(spark, d, ["received_at", "batch_file"])),
+    "stream_hourly_counts": reports.hourly_counts,
     "stream_grid_counts": reports.geo_grid_counts,
     "stream_landing_files": reports.ingest_landing_files,
 }
