@@ -49,11 +49,8 @@ def feed_stream(
 def detections_stream(
     spark: SparkSession, folder: str, glob: str = "detections*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of detector output rows from the Parquet files in ``folder``."""
-    reader = spark.readStream.schema(DETECTIONS_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """A stream of detector output rows from the Parquet tables in ``folder``, each one a file or a folder of part files."""
+    return landed_tables_stream(spark, folder, glob, DETECTIONS_SCHEMA, max_files_per_trigger)
 
 
 def cleaned(feed: DataFrame) -> DataFrame:

@@ -183,6 +183,7 @@ STREAMED = {
     "stream_dedupe_ids": lambda spark, d: records.first_per_id(reports.clean_records(spark, d, ["received_at", "batch_file"])),
     "stream_hourly_counts": reports.hourly_counts,
     "stream_hourly_windows": lambda spark, d: reports.clean_records(spark, d).groupBy(F.date_trunc("hour", "Timestamp").alias("Window_Start")).agg(F.count("*").alias("Total_Violations")),
+    "stream_image_vehicle_types": reports.image_vehicle_types,
     "stream_grid_counts": reports.geo_grid_counts,
     "stream_landing_files": reports.ingest_landing_files,
 }
