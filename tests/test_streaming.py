@@ -185,6 +185,7 @@ STREAMED = {
     "stream_hourly_windows": lambda spark, d: reports.clean_records(spark, d).groupBy(F.date_trunc("hour", "Timestamp").alias("Window_Start")).agg(F.count("*").alias("Total_Violations")),
     "stream_image_vehicle_types": reports.image_vehicle_types,
     "stream_location_counts": reports.location_counts,
+    "stream_type_counts": reports.type_counts,
     "stream_grid_counts": reports.geo_grid_counts,
     "stream_landing_files": reports.ingest_landing_files,
 }
