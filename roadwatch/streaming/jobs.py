@@ -20,7 +20,7 @@ each query into an incremental batch job; with ``False`` it keeps running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -216,12 +216,13 @@ def stream_hourly_windows(feed: DataFrame, out: str, available_now: bool = True)
     return publish_complete(counts, publish, f"{out}/_checkpoints/hourly_windows", available_now)
 
 
-def land_in_arrival_order(feed: DataFrame, folder: str, every: str = "WEEK") -> None:
-    """Writes the feed as one file per calendar period of arrival, oldest first, for a stream to pick up one by one."""
+def land_in_arrival_order(feed: DataFrame, folder: str, every: str = "WEEK") -> Iterator[str]:
+    """Writes the feed as one table per calendar period of arrival, oldest first; yields each path once its table has landed."""
     period = F.date_trunc(every, "received_at")
     for (start,) in sorted(feed.select(period).distinct().collect()):
-        name = f"violation_records_{start:%Y%m%d}.parquet"
-        feed.where(period == F.lit(start)).coalesce(1).write.parquet(f"{folder}/{name}")
+        table = f"{folder}/violation_records_{start:%Y%m%d}.parquet"
+        feed.where(period == F.lit(start)).write.parquet(table)
+        yield table
 
 
 def stream_hourly_windows_watermarked(

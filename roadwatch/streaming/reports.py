@@ -16,6 +16,8 @@ from roadwatch.session import configure_session, table_path, work_dir
 from roadwatch.sources.storage import result_path
 from roadwatch.streaming import jobs
 
+IDLE_BATCHES_KEY = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
@@ -71,9 +73,16 @@ def stream_hourly_windows_watermarked(spark: SparkSession, data_dir: str) -> Dat
     """Counts per one-hour window of the feed in weekly deliveries, rows behind the watermark discarded; open windows are marked."""
     configure_session(spark)
     out = work_dir(spark, "stream-windows-watermarked")
-    jobs.land_in_arrival_order(spark.read.parquet(table_path(data_dir, "violation_records")), f"{out}/feed")
-    feed = jobs.feed_stream(spark, f"{out}/feed", max_files_per_trigger=1)
-    jobs.await_all(jobs.stream_hourly_windows_watermarked(feed, out))
+    feed = spark.read.parquet(table_path(data_dir, "violation_records"))
+    # The stream takes up one delivery, of any number of files, before the next one lands. Batches without
+    # data would let the watermark discard rows one delivery earlier than in a stream that never stops.
+    idle_batches = spark.conf.get(IDLE_BATCHES_KEY)
+    spark.conf.set(IDLE_BATCHES_KEY, "false")
+    try:
+        for _ in jobs.land_in_arrival_order(feed, f"{out}/feed"):
+            jobs.await_all(jobs.stream_hourly_windows_watermarked(jobs.feed_stream(spark, f"{out}/feed"), out))
+    finally:
+        spark.conf.set(IDLE_BATCHES_KEY, idle_batches)
     return jobs.watermarked_windows(spark, out)
 
 

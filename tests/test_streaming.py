@@ -118,6 +118,16 @@ def test_late_rows_of_the_feed_are_discarded_batch_by_batch(spark, small_dir):
     assert {r.Window_Start for r in got if not r.Is_Final} == {h for h in counts if h + datetime.timedelta(hours=1) > newest - datetime.timedelta(hours=6)}
 
 
+def test_a_delivery_of_many_rows_lands_in_several_files(spark, small_dir, tmp_dir):
+    feed = spark.read.parquet(os.path.join(small_dir, "violation_records.parquet")).repartition(3)
+    feed.write.parquet(f"{tmp_dir}/violation_records.parquet")
+    first = next(jobs.land_in_arrival_order(feed, f"{tmp_dir}/feed"))
+    assert len(glob.glob(f"{first}/part-*.parquet")) == 3
+    # The files of a delivery pass through the stream together, so the late rows are the same ones.
+    split, whole = (stream_reports.stream_hourly_windows_watermarked(spark, d) for d in (tmp_dir, small_dir))
+    assert rows_of(split) == rows_of(whole)
+
+
 def test_frames_stream_drops_second_copies(spark, tmp_dir):
     source = os.path.join(tmp_dir, "frames")
     out = os.path.join(tmp_dir, "out")
