@@ -1,10 +1,15 @@
 """A stored summary of violations per date, place and type, kept current delivery by delivery.
 
-Two tables lie under one folder. ``versions`` notes, for every date on which a
-violation was ever reported, the version of it that is current now. The records
-of a date can thus be counted from that date's rows alone, also after a
-correction has moved some of them to another date. ``totals`` is a log of
-counts: a load adds the counts that it changed, and readers take the last one.
+Two tables lie under one folder. ``versions`` is a log of what became current: a
+version that does so adds a row with 1, and the one it replaces a row with -1.
+The records of a date are thus the sum of that date's rows, also after a
+correction has moved some of them to another date, and no history has to be
+grouped by violation. ``totals`` is a log of counts: a load adds the counts that
+it changed, and readers take the last one.
+
+To find the earlier versions of its violations, a load scans the log with a Bloom
+filter of their ids. Only the rows that pass are shuffled, so what a load moves
+follows the delivery and the size of the summary, not the number of records so far.
 
 A load writes nothing for other dates. It compares the counts with those in
 the log, so it can be repeated after a failure at any point, and deliveries can
@@ -17,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.bloom import bloom_filter, may_hold
 from roadwatch.operators.cleaning import clean
 from roadwatch.operators.records import UPSERT_CLEAN_VIOLATIONS_SQL, VERSION_ORDER
 from roadwatch.schema import CLEAN_SCHEMA, COUNT
@@ -24,9 +30,11 @@ from roadwatch.sources.storage import stored_rows
 
 _TYPES = {f.name: f.dataType.simpleString() for f in CLEAN_SCHEMA} | {"received_at": "timestamp", "batch_file": "string"}
 _VERSION = ", ".join(f"{c}: {_TYPES[c]}" for c in VERSION_ORDER)
-VERSIONS_SCHEMA = f"Violation_ID string, version struct<{_VERSION}>, Seen_Date date"
+VERSIONS_SCHEMA = f"Violation_ID string, version struct<{_VERSION}>, Records bigint, Seen_Date date"
 TOTALS_SCHEMA = f"Location string, Violation_Type string, {COUNT} bigint, Change bigint, Event_Date date"
 KEYS = ["Event_Date", "Location", "Violation_Type"]
+#: Violations per 64-bit block of the filter, and its most blocks (16 MB). Beyond that more rows pass, which the join drops.
+IDS_PER_BLOCK, MOST_BLOCKS = 4, 2**21
 
 
 def _versions(spark: SparkSession, base: str) -> DataFrame:
@@ -44,19 +52,29 @@ def _append(rows: DataFrame, path: str, date: str) -> None:
     rows.hint("rebalance", date).sortWithinPartitions(date).write.mode("append").parquet(path)
 
 
+def _known_versions(new: DataFrame, base: str) -> DataFrame:
+    """The log's rows of the violations in ``new``."""
+    blocks = min(new.count() // IDS_PER_BLOCK + 1, MOST_BLOCKS)
+    ids = bloom_filter(new.select(F.col("Violation_ID").alias("entry")), blocks).scalar()
+    likely = _versions(new.sparkSession, base).where(may_hold(ids, F.col("Violation_ID"), blocks))
+    return likely.join(new.select("Violation_ID"), "Violation_ID", "left_semi")
+
+
 def _note_versions(raw: DataFrame, base: str) -> list:
-    """Stores what a delivery changes in ``versions``; returns every date that its violations were ever reported on."""
+    """Logs what a delivery changes in ``versions``; returns every date that its violations were ever reported on."""
     rows = clean(raw, keep=["received_at", "batch_file"])
-    new = rows.select("Violation_ID", F.struct(*VERSION_ORDER).alias("version"), F.to_date("Timestamp").alias("Seen_Date"))
-    known = _versions(raw.sparkSession, base).join(new.select("Violation_ID").distinct(), "Violation_ID", "left_semi")
-    noted = known.select("*", F.col("version").alias("noted")).unionByName(new, allowMissingColumns=True)
-    per_date = noted.groupBy("Violation_ID", "Seen_Date").agg(F.max("version").alias("version"), F.max("noted").alias("noted"))
-    current = per_date.withColumn("version", F.max("version").over(Window.partitionBy("Violation_ID"))).persist(StorageLevel.MEMORY_AND_DISK)
+    new = rows.groupBy("Violation_ID").agg(F.max(F.struct(*VERSION_ORDER)).alias("version")).persist(StorageLevel.MEMORY_AND_DISK)
+    both = _known_versions(new, base).drop("Seen_Date").unionByName(new.withColumn("Records", F.lit(0).cast("bigint")))
+    newest = both.withColumn("newest", F.max("version").over(Window.partitionBy("Violation_ID")))
+    noted = newest.groupBy("Violation_ID", "version", (F.col("version") == F.col("newest")).cast("bigint").alias("due")).agg(F.sum("Records").alias("noted"))
+    changes = noted.select("Violation_ID", "version", (F.col("due") - F.col("noted")).alias("Records"), F.to_date("version.Timestamp").alias("Seen_Date"))
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dates = [r.Seen_Date for r in current.select("Seen_Date").distinct().collect()]  # calendar dates: few, whatever the volume
-        _append(current.where(~F.col("version").eqNullSafe(F.col("noted"))).drop("noted"), f"{base}/versions", "Seen_Date")
+        dates = [r.Seen_Date for r in changes.select("Seen_Date").distinct().collect()]  # calendar dates: few, whatever the volume
+        _append(changes.where("Records != 0"), f"{base}/versions", "Seen_Date")
     finally:
-        current.unpersist()
+        changes.unpersist()
+        new.unpersist()
     return dates
 
 
@@ -66,12 +84,8 @@ def load_delivery(raw: DataFrame, base: str) -> None:
     dates = _note_versions(raw, base)
     if not dates:
         return
-    current = _versions(spark, base).where(F.col("Seen_Date").isin(dates)).groupBy("Violation_ID", "Seen_Date").agg(F.max("version").alias("v"))
-    counted = (
-        current.where(F.to_date("v.Timestamp") == F.col("Seen_Date"))
-        .groupBy(F.col("Seen_Date").alias("Event_Date"), "v.Location", "v.Violation_Type")
-        .agg(F.count(F.lit(1)).alias("now"))
-    )
+    of_dates = _versions(spark, base).where(F.col("Seen_Date").isin(dates))
+    counted = of_dates.groupBy(F.col("Seen_Date").alias("Event_Date"), "version.Location", "version.Violation_Type").agg(F.sum("Records").alias("now"))
     before = _last_totals(spark, base).where(F.col("Event_Date").isin(dates)).withColumnRenamed(COUNT, "before")
     both = counted.unionByName(before, allowMissingColumns=True).groupBy(*KEYS)
     number = lambda c: F.coalesce(F.max(c), F.lit(0)).cast("bigint")

@@ -8,8 +8,10 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from roadwatch.functions.bloom import bloom_filter, may_hold
 from roadwatch.operators import cleaning, trends
 from roadwatch.operators.records import latest_per_id
 from roadwatch.plans import daily_summary, reports
@@ -115,6 +117,33 @@ def test_summary_is_mended_after_a_broken_load(spark, small_dir, tmp_dir, monkey
     assert rows_of(daily_summary.daily_summary(spark, tmp_dir)) == rows_of(want)
 
 
+def test_summary_is_mended_after_half_a_correction_was_logged(spark, tmp_dir, monkeypatch):
+    def delivery(day, place):
+        return spark.createDataFrame([("a", "2026-03-01 10:00:00", place, "Parking", None, None, None, None, "b", datetime.datetime(2026, 3, day))], FEED_SCHEMA)
+
+    append = daily_summary._append
+
+    def broken(rows, path, date):
+        append(rows.where("Records > 0"), path, date)
+        raise OSError("stopped before the replaced version was taken off")
+
+    daily_summary.load_delivery(delivery(2, "X"), tmp_dir)
+    monkeypatch.setattr(daily_summary, "_append", broken)
+    with pytest.raises(OSError):
+        daily_summary.load_delivery(delivery(3, "Y"), tmp_dir)
+    monkeypatch.undo()
+    daily_summary.load_delivery(delivery(3, "Y"), tmp_dir)
+    assert rows_of(daily_summary.daily_summary(spark, tmp_dir)) == [(datetime.date(2026, 3, 1), "Y", "Parking", 1)]
+
+
+def test_a_load_shuffles_few_records_of_other_violations(spark):
+    ids = lambda start, end: spark.range(start, end).select(F.concat(F.lit("id-"), "id").alias("entry"))
+    words = bloom_filter(ids(0, 4000), 1000).scalar()
+    passed = lambda rows: rows.where(may_hold(words, F.col("entry"), 1000)).count()
+    assert passed(ids(0, 4000)) == 4000
+    assert passed(ids(4000, 104_000)) < 3000
+
+
 def json_type(value):
     names = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
     return names[type(value)]
