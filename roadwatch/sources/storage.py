@@ -56,12 +56,15 @@ def landed_tables_stream(
 ) -> DataFrame:
     """A stream of the Parquet tables in ``folder`` whose names match ``glob``.
 
-    A table may be one file or, as Spark writes it, a folder of part files.
+    A table may be one file or, as Spark writes it, a folder of part files,
+    which partition columns may divide further.
     """
-    reader = spark.readStream.schema(schema)
+    # Raises if there is no such folder; a pattern that matches nothing would not.
+    # The tables there need not share their partition columns, so none are looked for.
+    spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    reader = spark.readStream.schema(schema).option("basePath", folder)  # partition columns are read from the path below it
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reader.parquet(folder)  # raises if there is no such folder; a pattern that matches nothing would not
     return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 

@@ -210,6 +210,17 @@ def test_tables_in_several_files_are_streamed_whole(spark, small_dir, tmp_dir, n
     assert rows_of(streamed.select(expected.columns)) == rows_of(expected) != []
 
 
+@pytest.mark.parametrize("name", ["stream_hotspots"])
+def test_partitioned_tables_are_streamed_whole(spark, small_dir, tmp_dir, name):
+    feed = spark.read.parquet(os.path.join(small_dir, "violation_records.parquet"))
+    feed.withColumn("month", F.month("received_at")).write.partitionBy("month").parquet(f"{tmp_dir}/violation_records.parquet")
+    # Another table of the folder, made up for the test, with a partition column of its own.
+    spark.range(4).selectExpr("id", "id % 2 AS half").write.partitionBy("half").parquet(f"{tmp_dir}/other.parquet")
+    expected = STREAMED[name](spark, small_dir)
+    streamed = getattr(stream_reports, name)(spark, tmp_dir)
+    assert rows_of(streamed.select(expected.columns)) == rows_of(expected) != []
+
+
 def test_dedupe_runs_on_the_rocksdb_state_store(spark, tmp_dir):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key, None)
