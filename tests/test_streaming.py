@@ -210,7 +210,7 @@ def test_tables_in_several_files_are_streamed_whole(spark, small_dir, tmp_dir, n
     assert rows_of(streamed.select(expected.columns)) == rows_of(expected) != []
 
 
-@pytest.mark.parametrize("name", ["stream_hotspots", "stream_dedupe_ids", "stream_hourly_counts", "stream_hourly_windows", "stream_location_counts"])
+@pytest.mark.parametrize("name", ["stream_hotspots", "stream_dedupe_ids", "stream_hourly_counts", "stream_hourly_windows", "stream_location_counts", "stream_type_counts"])
 def test_partitioned_tables_are_streamed_whole(spark, small_dir, tmp_dir, name):
     feed = spark.read.parquet(os.path.join(small_dir, "violation_records.parquet"))
     feed.withColumn("month", F.month("received_at")).write.partitionBy("month").parquet(f"{tmp_dir}/violation_records.parquet")
